@@ -11,7 +11,7 @@ ordered by country then rank.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagatlas.functions.labels import pair_label
@@ -404,3 +404,50 @@ def explode_tags_parity_from_tables(spark: SparkSession, tables_dir: str) -> Dat
 def explode_tags_decoded_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tag occurrences of each valid photo line, URL-decoded after splitting."""
     return line_tags(photo_lines(spark, tables_dir), decode=True)
+
+
+
+def classic_partition(key: str, partitions: int) -> Column:
+    """Partition a classic MapReduce job assigns a text key to: (hash & 0x7fffffff) % partitions.
+
+    The key's hash runs over its UTF-8 bytes: starting from 1, each signed byte
+    b gives h = 31 * h + b in 32-bit arithmetic. It is computed modulo 2^32 in
+    64-bit integers, where masking the sign bit is the remainder by 2^31.
+    """
+    k = f"`{key}`"
+    return F.expr(
+        f"""pmod(aggregate(
+              IF(octet_length({k}) = 0, array(),
+                 transform(sequence(0, octet_length({k}) - 1),
+                           i -> CAST(conv(substr(hex(encode({k}, 'UTF-8')), 2 * i + 1, 2), 16, 10) AS INT))),
+              CAST(1 AS BIGINT),
+              (h, b) -> pmod(h * 31 + IF(b > 127, b - 256, b), 4294967296)),
+            2147483648) % {int(partitions)}"""
+    ).cast("int")
+
+
+def classic_reducer_layout(ranked: DataFrame, *, reducers: int = OUTPUT_SHARDS) -> DataFrame:
+    """Where each ranked line lands in classic reducer output: file_name, line_no, line.
+
+    Files are ``part-r-NNNNN``, one per reducer; a country goes to the reducer
+    its key hashes to; within a file lines follow the byte order of the country
+    and then the tag, as the reducer's sorted input and its ascending queue
+    deliver them. ``line_no`` counts from 1 within each file. The input holds at
+    most K rows per region, so each file's numbering window is small.
+    """
+    shard = classic_partition("country", reducers)
+    lines = ranked.select(
+        F.format_string("part-r-%05d", shard).alias("file_name"),
+        "country",
+        "tag",
+        F.concat(pair_label("country", "tag"), F.lit("\t"), F.col("n").cast("string")).alias("line"),
+    )
+    w = Window.partitionBy("file_name").orderBy("country", "tag")
+    return lines.select("file_name", F.row_number().over(w).cast("bigint").alias("line_no"), "line")
+
+
+def classic_layout_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Classic three-reducer file layout of the first-3-tags-by-tag result (empty tags kept)."""
+    ranked = top_tags(photo_lines(spark, tables_dir), country_boxes(spark, tables_dir), DEFAULT_K,
+                      order="key", keep_empty=True)
+    return classic_reducer_layout(ranked)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagatlas.sources.files import count_files
+from tagatlas.sources.files import list_files
 
 
 def pair_line(key: Column | str, value: Column | str) -> Column:
@@ -22,9 +22,18 @@ def pair_line(key: Column | str, value: Column | str) -> Column:
 
 
 def _top_up_shards(spark: SparkSession, path: str, shards: int) -> None:
-    written = count_files(spark, path, "part-*")
+    """Add empty part files until the folder holds ``shards`` of them.
+
+    Every non-empty partition wrote one non-empty file. Of the empty partitions
+    only partition 0 leaves a file (an empty one, kept for the folder's format);
+    file listings skip zero-length files, so that file is recognised by the
+    absence of a non-empty ``part-00000-`` file from the same write.
+    """
+    listed = [r["path"] for r in list_files(spark, path, "part-*").select("path").collect()]
+    first_kept = any(p.rsplit("/", 1)[-1].startswith("part-00000-") for p in listed)
+    present = len(listed) + (0 if first_kept else 1)
     empty = spark.createDataFrame([], "value STRING")
-    for _ in range(shards - written):
+    for _ in range(shards - present):
         empty.coalesce(1).write.mode("append").text(path)
 
 

@@ -54,7 +54,22 @@ def split_keep_inner_empty(c: Column | str, pattern: str) -> Column:
     return F.when(col == "", F.array(F.lit(""))).otherwise(F.slice(parts, 1, _last_nonempty(parts)))
 
 
-def split_width(c: Column | str, pattern: str = TAB) -> Column:
-    """Number of pieces under ``split_keep_inner_empty``: an empty line has 1, only separators 0."""
+def split_width(c: Column | str, sep: str = "\t") -> Column:
+    """Number of pieces under ``split_keep_inner_empty`` for a one-byte literal separator.
+
+    An empty value has 1 piece, a value made only of separators 0. Computed
+    from byte lengths (separators counted, trailing ones trimmed), so record
+    validation runs in generated code with no regex and no array per row.
+    """
+    if len(sep.encode("utf-8")) != 1:
+        raise ValueError("split_width needs a one-byte separator")
     col = _as_col(c)
-    return F.when(col == "", F.lit(1)).otherwise(_last_nonempty(F.split(col, pattern, -1))).cast("int")
+    size = F.octet_length(col)
+    seps = size - F.octet_length(F.replace(col, F.lit(sep), F.lit("")))
+    trailing = size - F.octet_length(F.rtrim(col, F.lit(sep)))
+    return (
+        F.when(col == "", F.lit(1))
+        .when(trailing == size, F.lit(0))
+        .otherwise(seps - trailing + 1)
+        .cast("int")
+    )

@@ -6,17 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Rows of a dimension-like table we are willing to copy to every executor.
-DEFAULT_MAX_BROADCAST_ROWS = 500_000
+DEFAULT_MAX_BROADCAST_ROWS = 200_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+    """A broadcast copy of ``df`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
 
-    The count is an action over ``df`` itself, so only call this on tables that
-    are small by design (region boxes, code lists); the caller keeps a
-    shuffle-join path for the other case.
+    At most ``max_rows + 1`` rows are fetched, so the check itself is bounded.
+    A broadcast join gathers its build side on the driver in any case; fetching
+    it here once, in the same step that proves its size, turns it into a local
+    table that the planner broadcasts without another job. Beyond the bound the
+    caller's join stays a shuffle join, which adaptive execution can split
+    when keys are skewed.
     """
-    n = df.count()
-    if n <= max_rows:
-        return F.broadcast(df), True
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) <= max_rows:
+        local = df.sparkSession.createDataFrame(rows, df.schema)
+        return F.broadcast(local), True
     return df, False

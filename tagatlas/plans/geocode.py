@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tagatlas.functions.numbers import finite_or_null
 from tagatlas.operators.geo import ambiguous_points, assign_region, containing_regions, locate
 from tagatlas.plans.photos import VALID_PHOTO_LINES_SQL, photo_lines
-from tagatlas.session import table_path
+from tagatlas.session import read_table, table_path
 from tagatlas.sources.photos import select_photo_fields
 
 KEY = ["file_name", "line_offset", "photo_id"]
@@ -193,7 +193,7 @@ def unlocated_breakdown_from_tables(spark: SparkSession, tables_dir: str) -> Dat
 
 def geocode_typed_photos_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Region of every row of the typed photo export."""
-    meta = spark.read.parquet(table_path(tables_dir, "photo_meta"))
+    meta = read_table(spark, tables_dir, "photo_meta")
     return geocode_typed_photos(meta, country_boxes(spark, tables_dir))
 
 

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tagatlas.schemas import PHOTO_FIELD_COUNT, TYPED_PHOTO_SCHEMA
-from tagatlas.session import new_run_dir, table_path
+from tagatlas.session import new_run_dir, read_table, table_path
 from tagatlas.sources.photos import (
     MalformedRecordError,
     malformed_lines,
     parse_photo_lines,
     record_width_audit,
 )
-from tagatlas.functions.split import TAB, split_width
+from tagatlas.functions.split import split_width
 
 # Shared SQL: the valid photo lines typed field by field (23 fields after trailing empty ones are dropped).
 _WS = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
@@ -69,7 +69,7 @@ PARSE_COORDINATES_SQL = f"SELECT file_name, line_offset, photo_id, lat, lon FROM
 
 def photo_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw photo line table of a table folder: file_name, line_offset, line."""
-    return spark.read.parquet(table_path(tables_dir, "photo_lines")).select("file_name", "line_offset", "line")
+    return read_table(spark, tables_dir, "photo_lines").select("file_name", "line_offset", "line")
 
 
 @dataclass
@@ -102,7 +102,7 @@ def photo_ingest_job(
         malformed = 0
     elif on_malformed == "drop":
         obs = Observation("photo_ingest")
-        width = split_width(F.col("line"), TAB)
+        width = split_width(F.col("line"))
         observed = lines.observe(obs, F.sum(F.when(width != PHOTO_FIELD_COUNT, 1).otherwise(0)).alias("malformed"))
         parse_photo_lines(observed, on_malformed="drop").write.mode("errorifexists").parquet(out_path)
         malformed = int(obs.get.get("malformed") or 0)

@@ -17,7 +17,7 @@ from tagatlas.operators.ranking import check_k, top_k, with_label
 from tagatlas.plans.geocode import country_boxes
 from tagatlas.plans.photos import photo_lines
 from tagatlas.plans.tags import DEFAULT_K, TAG_COUNTS_PER_COUNTRY_SQL, tag_counts_per_country
-from tagatlas.session import new_run_dir, table_path
+from tagatlas.session import new_run_dir, read_table, table_path
 from tagatlas.sources.counts import (
     append_batch,
     input_fingerprint,
@@ -66,7 +66,7 @@ TAG_COUNTS_STORE_RELOAD_SQL = MERGE_PARTIAL_COUNTS_SQL
 
 
 def tag_count_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, "tag_count_batches")).select("batch_id", "country", "tag", "n")
+    return read_table(spark, tables_dir, "tag_count_batches").select("batch_id", "country", "tag", "n")
 
 
 def merge_partial_counts(batches: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from tagatlas.operators.sketches import approx_top_k
 from tagatlas.operators.tokens import explode_tags
 from tagatlas.plans.geocode import REVERSE_GEOCODE_SQL, TYPED_GEOCODED_SQL, country_boxes, typed_points
 from tagatlas.plans.photos import VALID_PHOTO_LINES_SQL, photo_lines
-from tagatlas.session import new_run_dir, shared_dir, table_path
+from tagatlas.session import new_run_dir, read_table, shared_dir, table_path
 from tagatlas.sources.counts import read_counts, write_counts
 from tagatlas.sources.files import is_committed
 from tagatlas.sources.photos import select_photo_fields
@@ -323,13 +323,13 @@ def top_tags_staged_job_from_tables(spark: SparkSession, tables_dir: str) -> Dat
 
 def top_tags_typed_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top 3 tags per region over the typed photo export."""
-    meta = spark.read.parquet(table_path(tables_dir, "photo_meta"))
+    meta = read_table(spark, tables_dir, "photo_meta")
     return top_tags_typed(meta, country_boxes(spark, tables_dir))
 
 
 def tag_counts_typed_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tag counts per region over the typed photo export."""
-    meta = spark.read.parquet(table_path(tables_dir, "photo_meta"))
+    meta = read_table(spark, tables_dir, "photo_meta")
     return typed_tag_counts(meta, country_boxes(spark, tables_dir))
 
 

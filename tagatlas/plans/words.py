@@ -15,7 +15,7 @@ from tagatlas.operators.counts import merge_counts, word_count
 from tagatlas.operators.ranking import check_k, top_k
 from tagatlas.operators.sketches import heavy_hitters
 from tagatlas.operators.tokens import explode_words
-from tagatlas.session import new_run_dir, table_path
+from tagatlas.session import new_run_dir, read_table, table_path
 from tagatlas.sources.sinks import pair_line, read_pairs, write_pairs, write_sharded
 
 # SQL: white space runs as the word separator, spelled out (\s in some engines omits \x0B).
@@ -73,11 +73,11 @@ KEY_VALUE_TEXT_SINK_SQL = f"SELECT word AS key, CAST(n AS VARCHAR) AS value FROM
 
 
 def text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, "text_lines"))
+    return read_table(spark, tables_dir, "text_lines")
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, "documents"))
+    return read_table(spark, tables_dir, "documents")
 
 
 def word_count_job(spark: SparkSession, lines: DataFrame, out_dir: str, *, col: str = "value") -> DataFrame:

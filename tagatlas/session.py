@@ -39,3 +39,22 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 def table_path(tables_dir: str, name: str) -> str:
     """Path of a Parquet table called ``name`` inside a folder of tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
+def spread_input(df, min_partitions: int | None = None):
+    """Repartition a scan that yields fewer splits than the cluster has task slots.
+
+    A small table stored as one file and one row group is read by a single
+    task, which then also runs every narrow step after the scan. Large inputs
+    already have many splits and are returned unchanged, so this never adds a
+    shuffle where the data is big.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def read_table(spark: SparkSession, tables_dir: str, name: str):
+    """A Parquet table of a table folder, spread over the task slots when it is under-split."""
+    return spread_input(spark.read.parquet(table_path(tables_dir, name)))

@@ -41,7 +41,7 @@ def _typed_field(parts: Column, index: int, dtype: str) -> Column:
 
 def with_record_width(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``n_fields``: tab-separated fields after trailing empty ones are removed."""
-    return lines.withColumn("n_fields", split_width(F.col(line_col), TAB))
+    return lines.withColumn("n_fields", split_width(F.col(line_col)))
 
 
 def _fail_unless_valid(width: Column, columns: list[str]) -> Column:
@@ -62,7 +62,7 @@ def validate_records(lines: DataFrame, *, line_col: str = "line", on_malformed:
     and ``line_offset`` are quoted in the error when present.
     """
     _check_mode(on_malformed)
-    width = split_width(F.col(line_col), TAB)
+    width = split_width(F.col(line_col))
     if on_malformed == "drop":
         return lines.filter(width == PHOTO_FIELD_COUNT)
     return lines.filter(_fail_unless_valid(width, lines.columns))
@@ -110,7 +110,7 @@ def malformed_lines(lines: DataFrame, *, line_col: str = "line") -> DataFrame:
 def record_width_audit(lines: DataFrame, *, line_col: str = "line") -> DataFrame:
     """Lines per field count: n_fields, n, valid. One partial aggregate per task, then a tiny shuffle."""
     return (
-        lines.groupBy(split_width(F.col(line_col), TAB).alias("n_fields"))
+        lines.groupBy(split_width(F.col(line_col)).alias("n_fields"))
         .agg(F.count(F.lit(1)).alias("n"))
         .withColumn("valid", F.col("n_fields") == PHOTO_FIELD_COUNT)
     )

@@ -103,3 +103,17 @@ def test_located_only_computes_lookup_once(spark):
     plan = plan_text(locate(pts, regions_df(spark)), "extended").split("== Optimized Logical Plan ==")[1]
     plan = plan.split("== Physical Plan ==")[0]
     assert plan.count("array_min") == 1
+
+
+def test_shuffle_join_path_equals_broadcast_path(spark):
+    from tagatlas.operators.geo import with_candidates
+
+    pts = points_df(spark, [(p, lat, lon) for p, lon, lat, _, _ in PHOTOS] + [(2, 5.0, 7.0)])
+    reg = regions_df(spark)
+    small = with_candidates(pts, reg, max_broadcast_rows=1)
+    assert "BroadcastHashJoin" not in plan_text(small)
+    big = assign_region(pts, reg)
+    from pyspark.sql import functions as F
+
+    got = {(r["pid"], r["c"]) for r in small.select("pid", F.array_min("_tg_candidates")["code"].alias("c")).collect()}
+    assert got == {(r["pid"], r["country"]) for r in big.collect()}

@@ -64,10 +64,10 @@ def test_tag_split_rules(spark, text, classic, default):
 
 
 def test_record_width(spark):
-    rows = ["", "\t\t", "a", "a\tb", "a\t\tb\t\t", "\ta"]
+    rows = ["", "\t\t", "a", "a\tb", "a\t\tb\t\t", "\ta", "a\t\r", "a\t\t\n", "\t\r\t"]
     got = [r[0] for r in spark.createDataFrame([(r,) for r in rows], "v string")
-           .select(split_width("v", TAB)).collect()]
-    assert got == [1, 0, 1, 2, 3, 2]
+           .select(split_width("v")).collect()]
+    assert got == [1, 0, 1, 2, 3, 2, 2, 3, 2]
 
 
 def test_decimal_parsing(spark):

@@ -213,3 +213,8 @@ def with_region_id(
     lookup, _ = bounded_broadcast(lookup, max_broadcast_rows)
     joined = df.join(lookup, df[code_col] == lookup["_tg_code"], "left")
     return joined.drop("_tg_code")
+
+
+def only_located(geocoded: DataFrame, *, code_col: str = "country") -> DataFrame:
+    """Rows of an already geocoded table that some box contains."""
+    return geocoded.filter(F.col(code_col).isNotNull())

@@ -109,12 +109,13 @@ def word_count_partial_merge(
 ) -> DataFrame:
     """Count words per ``batch_col`` value, store those partial counts, then merge them by word.
 
-    The stored table is partitioned by batch, so one batch can be recounted or
-    replaced alone; the merge adds partial counts by weight and equals a single
-    count over all lines, whatever the grouping into batches.
+    The stored table keeps ``batch_col`` as a plain column (not one folder per
+    value, which would mean millions of folders for millions of files); the
+    merge adds partial counts by weight and equals a single count over all
+    lines, whatever the grouping into batches.
     """
     partial = word_count(lines, col, by=[batch_col])
-    partial.write.mode("errorifexists").partitionBy(batch_col).parquet(store_dir)
+    partial.write.mode("errorifexists").parquet(store_dir)
     stored = spark.read.parquet(store_dir)
     return merge_counts(stored, keys=["word"])
 

@@ -119,3 +119,35 @@ def record_width_audit(lines: DataFrame, *, line_col: str = "line") -> DataFrame
 def read_photo_files(spark: SparkSession, path: str) -> DataFrame:
     """Raw photo TSV files as ``file_name, line`` rows, ready for ``parse_photo_lines``."""
     return read_lines(spark, path, with_file=True).withColumnRenamed("value", "line")
+
+
+def read_photos(spark: SparkSession, path: str, *, on_malformed: str = "fail") -> DataFrame:
+    """Typed photo records of every TSV file under ``path``: file_name plus the 23 fields."""
+    return parse_photo_lines(read_photo_files(spark, path), keep=("file_name",), on_malformed=on_malformed)
+
+
+COORDINATE_MODES = ("null", "fail")
+
+
+def with_coordinates(
+    df: DataFrame,
+    *,
+    lat_text: str = "lat_text",
+    lon_text: str = "lon_text",
+    on_bad_coord: str = "null",
+) -> DataFrame:
+    """Add ``lat`` and ``lon`` as doubles parsed from raw text columns.
+
+    A value that is not a finite decimal after trimming white space becomes
+    null (the row is then unlocated); with ``on_bad_coord='fail'`` any such
+    value, empty ones included, raises when the plan runs. No range check.
+    """
+    if on_bad_coord not in COORDINATE_MODES:
+        raise ValueError(f"on_bad_coord must be one of {COORDINATE_MODES}, got {on_bad_coord!r}")
+    out = df.withColumns({"lat": parse_decimal(F.col(lat_text)), "lon": parse_decimal(F.col(lon_text))})
+    if on_bad_coord == "fail":
+        ok = F.col("lat").isNotNull() & F.col("lon").isNotNull()
+        message = F.concat(F.lit("unusable coordinates: lat="), F.coalesce(F.col(lat_text), F.lit("null")),
+                           F.lit(" lon="), F.coalesce(F.col(lon_text), F.lit("null")))
+        out = out.filter(F.when(ok, F.lit(True)).otherwise(F.raise_error(message)))
+    return out

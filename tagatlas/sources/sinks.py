@@ -37,6 +37,13 @@ def _top_up_shards(spark: SparkSession, path: str, shards: int) -> None:
         empty.coalesce(1).write.mode("append").text(path)
 
 
+def shard_sorted(df: DataFrame, *, shards: int, by: list[str], order: list[Column | str]) -> DataFrame:
+    """``df`` hash-partitioned on ``by`` into ``shards`` partitions, each sorted by ``order``."""
+    if shards < 1:
+        raise ValueError(f"shards must be at least 1, got {shards}")
+    return df.repartition(shards, *by).sortWithinPartitions(*order)
+
+
 def write_sharded(
     df: DataFrame,
     path: str,
@@ -63,13 +70,9 @@ def write_sharded(
         ordered = df.orderBy(*order).select(line.alias("value")).checkpoint()
         ordered.coalesce(1).write.mode("errorifexists").text(path)
     else:
-        (
-            df.repartition(shards, *by)
-            .sortWithinPartitions(*order)
-            .select(line.alias("value"))
-            .write.mode("errorifexists")
-            .text(path)
-        )
+        shard_sorted(df, shards=shards, by=by, order=order).select(line.alias("value")).write.mode(
+            "errorifexists"
+        ).text(path)
     _top_up_shards(spark, path, shards)
 
 

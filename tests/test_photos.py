@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 
 from tagatlas.plans.photos import photo_ingest_job, photo_ingest_quarantine_job
 from tagatlas.sources.photos import (
+    read_photos,
     MalformedRecordError,
     malformed_lines,
     parse_photo_lines,
@@ -97,3 +98,24 @@ def test_quarantine_holds_each_line_once(spark, scratch, small_dir):
     assert not keys_typed & keys_bad
     assert keys_typed | keys_bad == keys_all
     assert res.valid_rows + res.quarantine.count() == lines.count()
+
+
+def test_coordinates_from_text(spark):
+    from tagatlas.sources.photos import with_coordinates
+
+    df = spark.createDataFrame([("5", " 2.5"), ("east", "1"), ("", "")], "lat_text string, lon_text string")
+    got = [(r["lat"], r["lon"]) for r in with_coordinates(df).collect()]
+    assert got == [(5.0, 2.5), (None, 1.0), (None, None)]
+    with pytest.raises(PySparkException, match="unusable coordinates"):
+        with_coordinates(df, on_bad_coord="fail").collect()
+    assert with_coordinates(df.limit(1), on_bad_coord="fail").count() == 1
+
+
+def test_read_photos_from_files(spark, scratch):
+    path = os.path.join(scratch, "photos")
+    os.makedirs(path)
+    with open(os.path.join(path, "a.tsv"), "w", encoding="utf-8") as fh:
+        fh.write(record() + "\n" + record(f0="2") + "\t\t\n")
+    rows = read_photos(spark, path).collect()
+    assert sorted(r["photo_id"] for r in rows) == [1, 2]
+    assert rows[0]["file_name"].endswith("a.tsv")

@@ -48,26 +48,35 @@ def _summaries(group_cols: list[str], item: str, m: int, with_total: bool = Fals
     With ``with_total`` one extra row (``_tg_total`` true, null item) carries the
     task's row count, so the exact total comes out of the same pass.
     """
+    keys = group_cols + [item]
+
+    def shrink(local: pd.DataFrame) -> pd.DataFrame:
+        if group_cols:
+            parts = [_reduce_counts(g, item, m) for _, g in local.groupby(group_cols, dropna=False, sort=False)]
+            return pd.concat(parts) if parts else local.iloc[0:0]
+        return _reduce_counts(local, item, m)
+
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         local = None
         rows = 0
+        limit = 4 * m
         for pdf in batches:
             rows += len(pdf)
             if pdf.empty:
                 continue
-            part = pdf.groupby(group_cols + [item], dropna=False, sort=False).size().rename("est").reset_index()
+            part = pdf.groupby(keys, dropna=False, sort=False).size().rename("est").reset_index()
             local = part if local is None else (
-                pd.concat([local, part]).groupby(group_cols + [item], dropna=False, sort=False)["est"]
-                .sum().reset_index()
+                pd.concat([local, part]).groupby(keys, dropna=False, sort=False)["est"].sum().reset_index()
             )
-        out = []
+            # Reducing along the way keeps a task near m counters per group; the
+            # error bound holds however often the reduction runs.
+            if len(local) > limit:
+                local = shrink(local)
+                limit = max(4 * m, 2 * len(local))
         if local is not None:
-            if group_cols:
-                out = [_reduce_counts(g, item, m) for _, g in local.groupby(group_cols, dropna=False, sort=False)]
-            else:
-                out = [_reduce_counts(local, item, m)]
-        frame = pd.concat(out) if out else pd.DataFrame(columns=group_cols + [item, "est"])
-        frame = frame[group_cols + [item, "est"]]
+            frame = shrink(local)[keys + ["est"]]
+        else:
+            frame = pd.DataFrame(columns=keys + ["est"])
         if with_total:
             frame = frame.assign(_tg_total=False)
             total = pd.DataFrame({**{c: [None] for c in group_cols + [item]}, "est": [rows], "_tg_total": [True]})

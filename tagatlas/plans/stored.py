@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tagatlas.operators.counts import compact_batches, merge_counts
 from tagatlas.operators.geo import code_to_region_id, with_region_id
+from tagatlas.operators.joins import bounded_broadcast
 from tagatlas.operators.ranking import check_k, top_k, with_label
 from tagatlas.plans.geocode import country_boxes
 from tagatlas.plans.photos import photo_lines
@@ -116,8 +117,8 @@ def stale_codes(batches: DataFrame, regions: DataFrame) -> DataFrame:
     per_code = batches.groupBy("country").agg(
         F.count(F.lit(1)).alias("n_rows"), F.sum("n").cast("bigint").alias("n_total")
     )
-    known = code_to_region_id(regions).select(F.col("code").alias("country"))
-    return per_code.join(F.broadcast(known), "country", "left_anti")
+    known, _ = bounded_broadcast(code_to_region_id(regions).select(F.col("code").alias("country")))
+    return per_code.join(known, "country", "left_anti")
 
 
 def store_and_reload(spark: SparkSession, counts: DataFrame, path: str) -> DataFrame:

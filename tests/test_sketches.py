@@ -62,3 +62,19 @@ def test_approx_top_k_bounds_per_group(spark):
                 assert item not in reported
         for item, e in reported.items():
             assert abs(e - exact[item]) <= eps * total
+
+
+def test_bounds_hold_with_many_reductions_in_one_task(spark):
+    # One partition and many Arrow batches force repeated reductions within a task.
+    items = skewed_items(30000, seed=2)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
+    try:
+        df = spark.createDataFrame([(w,) for w in items], "w string").coalesce(1)
+        eps = 0.005
+        est = {r["w"]: r["est"] for r in frequent_items(df, "w", eps=eps).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    exact = Counter(items)
+    assert len(est) <= 200
+    for w, n in exact.items():
+        assert n - eps * len(items) <= est.get(w, 0) <= n

@@ -34,6 +34,9 @@ _CANDS = "_tg_candidates"
 _CELL_LAT = "_tg_cell_lat"
 _CELL_LON = "_tg_cell_lon"
 _BOXES = "_tg_boxes"
+# Cell keys for unusable points in a shuffle join: below every real cell, spread over many values.
+_NO_CELL = -(10**9)
+_NO_CELL_SPREAD = 4096
 
 
 def _cell(value: Column, cell_deg: float, limit: float) -> Column:
@@ -89,13 +92,20 @@ def with_candidates(
     empty when no box contains the point.
     """
     grid = region_grid(regions, cell_deg)
-    grid, _ = bounded_broadcast(grid, max_broadcast_rows)
+    grid, broadcast = bounded_broadcast(grid, max_broadcast_rows)
     plat, plon = F.col(lat), F.col(lon)
     ok = _finite(plat) & _finite(plon)
+    if broadcast:
+        no_cell_lat, no_cell_lon = F.lit(None).cast("bigint"), F.lit(None).cast("bigint")
+    else:
+        # Shuffle join: rows without a usable point would all share the null key
+        # and land in one task, so they are spread over cell keys outside the grid.
+        no_cell_lat = F.lit(_NO_CELL).cast("bigint")
+        no_cell_lon = F.lit(_NO_CELL) - F.pmod(F.xxhash64(*points.columns), F.lit(_NO_CELL_SPREAD))
     keyed = points.withColumns(
         {
-            _CELL_LAT: F.when(ok, _cell(plat, cell_deg, 90.0)),
-            _CELL_LON: F.when(ok, _cell(plon, cell_deg, 180.0)),
+            _CELL_LAT: F.when(ok, _cell(plat, cell_deg, 90.0)).otherwise(no_cell_lat),
+            _CELL_LON: F.when(ok, _cell(plon, cell_deg, 180.0)).otherwise(no_cell_lon),
         }
     )
     joined = keyed.join(grid, [_CELL_LAT, _CELL_LON], "left")

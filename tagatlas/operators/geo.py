@@ -23,6 +23,7 @@ is still tested exactly.
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -77,9 +78,31 @@ def region_grid(regions: DataFrame, cell_deg: float = DEFAULT_CELL_DEG) -> DataF
     return per_cell.groupBy(_CELL_LAT, _CELL_LON).agg(F.collect_list("box").alias(_BOXES))
 
 
+@dataclass(frozen=True)
+class RegionIndex:
+    """Boxes prepared for lookups: the cell grid, already size-checked (and broadcast when small).
+
+    Build it once with ``prepare_regions`` when the same boxes serve many
+    lookups, such as every micro-batch of a stream.
+    """
+
+    grid: DataFrame
+    broadcast: bool
+    cell_deg: float
+
+
+def prepare_regions(
+    regions: DataFrame,
+    cell_deg: float = DEFAULT_CELL_DEG,
+    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+) -> RegionIndex:
+    grid, broadcast = bounded_broadcast(region_grid(regions, cell_deg), max_broadcast_rows)
+    return RegionIndex(grid, broadcast, cell_deg)
+
+
 def with_candidates(
     points: DataFrame,
-    regions: DataFrame,
+    regions: DataFrame | RegionIndex,
     *,
     lat: str = "lat",
     lon: str = "lon",
@@ -89,10 +112,11 @@ def with_candidates(
     """``points`` plus a hidden array of containing boxes as ``struct(dist, region_id, code)``.
 
     Internal building block of the public operators below; the array is null or
-    empty when no box contains the point.
+    empty when no box contains the point. ``regions`` is a box table or a
+    prepared ``RegionIndex``.
     """
-    grid = region_grid(regions, cell_deg)
-    grid, broadcast = bounded_broadcast(grid, max_broadcast_rows)
+    index = regions if isinstance(regions, RegionIndex) else prepare_regions(regions, cell_deg, max_broadcast_rows)
+    grid, broadcast, cell_deg = index.grid, index.broadcast, index.cell_deg
     plat, plon = F.col(lat), F.col(lon)
     ok = _finite(plat) & _finite(plon)
     if broadcast:
@@ -128,7 +152,7 @@ def with_candidates(
 
 def assign_region(
     points: DataFrame,
-    regions: DataFrame,
+    regions: DataFrame | RegionIndex,
     *,
     lat: str = "lat",
     lon: str = "lon",
@@ -146,7 +170,7 @@ def assign_region(
 
 def locate(
     points: DataFrame,
-    regions: DataFrame,
+    regions: DataFrame | RegionIndex,
     *,
     lat: str = "lat",
     lon: str = "lon",
@@ -168,7 +192,7 @@ def locate(
 
 def containing_regions(
     points: DataFrame,
-    regions: DataFrame,
+    regions: DataFrame | RegionIndex,
     *,
     lat: str = "lat",
     lon: str = "lon",
@@ -183,7 +207,7 @@ def containing_regions(
 
 def ambiguous_points(
     points: DataFrame,
-    regions: DataFrame,
+    regions: DataFrame | RegionIndex,
     *,
     lat: str = "lat",
     lon: str = "lon",

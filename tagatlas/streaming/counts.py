@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tagatlas.operators.counts import merge_counts, word_count
+from tagatlas.operators.geo import prepare_regions
 from tagatlas.plans.tags import tag_counts_per_country
 from tagatlas.schemas import PHOTO_LINE_SCHEMA, TEXT_LINE_SCHEMA
 from tagatlas.streaming.common import epoch_path, read_epochs, read_stream, start
@@ -30,9 +31,10 @@ def start_tag_counts(
 ) -> StreamingQuery:
     """Count tags per region of arriving photo lines (malformed lines skipped) into ``store_dir``."""
     stream = read_stream(spark, source_dir, PHOTO_LINE_SCHEMA, max_files_per_trigger=max_files_per_trigger)
+    index = prepare_regions(regions)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        counts = tag_counts_per_country(batch, regions)
+        counts = tag_counts_per_country(batch, index)
         counts.write.mode("overwrite").parquet(epoch_path(store_dir, epoch_id))
 
     return start(stream, handle, checkpoint_dir, name="tag_counts", available_now=available_now)

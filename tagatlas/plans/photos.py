@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tagatlas.schemas import PHOTO_FIELD_COUNT, TYPED_PHOTO_SCHEMA
 from tagatlas.session import new_run_dir, read_table, table_path
 from tagatlas.sources.photos import (
-    MalformedRecordError,
+    check_records,
     malformed_lines,
     parse_photo_lines,
     record_width_audit,
@@ -90,13 +90,7 @@ def photo_ingest_job(
     lines with an observation on that same pass.
     """
     if on_malformed == "fail":
-        bad = malformed_lines(lines).select("file_name", "line_offset", "n_fields").limit(1).collect()
-        if bad:
-            b = bad[0]
-            raise MalformedRecordError(
-                f"malformed photo line {b['file_name']}:{b['line_offset']} has {b['n_fields']} fields, "
-                f"expected {PHOTO_FIELD_COUNT}"
-            )
+        check_records(lines)
         typed = parse_photo_lines(lines, on_malformed="drop")
         typed.write.mode("errorifexists").parquet(out_path)
         malformed = 0
@@ -143,9 +137,16 @@ def parse_photo_lines_from_tables(spark: SparkSession, tables_dir: str) -> DataF
     return parse_photo_lines(photo_lines(spark, tables_dir))
 
 
+def invalid_photo_lines(lines: DataFrame, *, on_malformed: str = "drop") -> DataFrame:
+    """Every line that is not a 23-field record; with ``on_malformed='fail'`` any such line raises instead."""
+    if on_malformed == "fail":
+        check_records(lines)
+    return malformed_lines(lines)
+
+
 def invalid_photo_lines_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every photo line that is not a 23-field record."""
-    return malformed_lines(photo_lines(spark, tables_dir))
+    return invalid_photo_lines(photo_lines(spark, tables_dir))
 
 
 def record_width_audit_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

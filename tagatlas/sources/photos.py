@@ -107,6 +107,20 @@ def malformed_lines(lines: DataFrame, *, line_col: str = "line") -> DataFrame:
     )
 
 
+def check_records(lines: DataFrame, *, line_col: str = "line") -> None:
+    """Raise ``MalformedRecordError`` naming the first malformed line, if there is one.
+
+    The scan stops as soon as one is found; a clean input is read once.
+    """
+    bad = malformed_lines(lines, line_col=line_col).select("file_name", "line_offset", "n_fields").limit(1).collect()
+    if bad:
+        b = bad[0]
+        raise MalformedRecordError(
+            f"malformed photo line {b['file_name']}:{b['line_offset']} has {b['n_fields']} fields, "
+            f"expected {PHOTO_FIELD_COUNT}"
+        )
+
+
 def record_width_audit(lines: DataFrame, *, line_col: str = "line") -> DataFrame:
     """Lines per field count: n_fields, n, valid. One partial aggregate per task, then a tiny shuffle."""
     return (

@@ -119,3 +119,14 @@ def test_read_photos_from_files(spark, scratch):
     rows = read_photos(spark, path).collect()
     assert sorted(r["photo_id"] for r in rows) == [1, 2]
     assert rows[0]["file_name"].endswith("a.tsv")
+
+
+def test_invalid_lines_fail_mode(spark):
+    from tagatlas.plans.photos import invalid_photo_lines
+
+    clean = lines_df(spark, [record(), record() + "\t"])
+    assert invalid_photo_lines(clean, on_malformed="fail").count() == 0
+    dirty = lines_df(spark, [record(), "x\ty"])
+    assert invalid_photo_lines(dirty).count() == 1
+    with pytest.raises(MalformedRecordError, match="f.tsv:1 has 2 fields"):
+        invalid_photo_lines(dirty, on_malformed="fail")

@@ -16,7 +16,9 @@ from tagatlas.operators.counts import merge_counts, word_count
 from tagatlas.operators.geo import prepare_regions
 from tagatlas.plans.tags import tag_counts_per_country
 from tagatlas.schemas import PHOTO_LINE_SCHEMA, TEXT_LINE_SCHEMA
-from tagatlas.streaming.common import epoch_path, read_epochs, read_stream, start
+from tagatlas.streaming.common import EPOCH_COL, epoch_path, read_stream, start
+
+BASE_COL = "upto"
 
 
 def start_tag_counts(
@@ -40,12 +42,74 @@ def start_tag_counts(
     return start(stream, handle, checkpoint_dir, name="tag_counts", available_now=available_now)
 
 
-def current_tag_counts(spark: SparkSession, store_dir: str) -> DataFrame:
+def _latest_base(spark: SparkSession, base_dir: str | None, columns: list[str]) -> tuple[DataFrame | None, int]:
+    """The newest compacted snapshot and the last epoch it covers (-1 when there is none)."""
+    from pyspark.errors import AnalysisException
+
+    if not base_dir:
+        return None, -1
+    try:
+        snaps = spark.read.parquet(base_dir)
+    except AnalysisException:
+        return None, -1
+    upto = snaps.agg(F.max(BASE_COL)).first()[0]
+    if upto is None:
+        return None, -1
+    return snaps.filter(F.col(BASE_COL) == upto).select(*columns), int(upto)
+
+
+def current_counts(
+    spark: SparkSession, store_dir: str, keys: list[str], *, base_dir: str | None = None
+) -> DataFrame | None:
+    """Counts over everything processed: the newest compacted snapshot plus the epochs after it.
+
+    Epoch folders are a partition column, so the ones a snapshot already covers
+    are pruned from the scan and reading cost stays bounded by the epochs since
+    the last compaction.
+    """
+    columns = [*keys, "n"]
+    base, upto = _latest_base(spark, base_dir, columns)
+    from pyspark.errors import AnalysisException
+
+    try:
+        epochs = spark.read.parquet(store_dir).filter(F.col(EPOCH_COL) > upto).select(*columns)
+    except AnalysisException:
+        epochs = None
+    parts = [p for p in (base, epochs) if p is not None]
+    if not parts:
+        return None
+    return merge_counts(*parts, keys=keys)
+
+
+def compact_counts(spark: SparkSession, store_dir: str, base_dir: str, keys: list[str]) -> int | None:
+    """Fold every epoch written so far into a new snapshot ``base_dir/upto=<last epoch>``.
+
+    Rerunning for the same last epoch rewrites the same snapshot; epochs written
+    meanwhile by the running stream are left for the next compaction. Returns
+    the last epoch covered, or None when there is nothing to compact.
+    """
+    from pyspark.errors import AnalysisException
+
+    try:
+        last = spark.read.parquet(store_dir).agg(F.max(EPOCH_COL)).first()[0]
+    except AnalysisException:
+        return None
+    if last is None:
+        return None
+    columns = [*keys, "n"]
+    base, upto = _latest_base(spark, base_dir, columns)
+    epochs = spark.read.parquet(store_dir).filter(
+        (F.col(EPOCH_COL) > upto) & (F.col(EPOCH_COL) <= last)
+    ).select(*columns)
+    parts = [p for p in (base, epochs) if p is not None]
+    merge_counts(*parts, keys=keys).write.mode("overwrite").parquet(f"{base_dir.rstrip('/')}/{BASE_COL}={int(last)}")
+    return int(last)
+
+
+def current_tag_counts(spark: SparkSession, store_dir: str, base_dir: str | None = None) -> DataFrame:
     """``country, tag, n``: the counts of everything processed so far."""
-    parts = read_epochs(spark, store_dir, ["country", "tag", "n"])
-    if parts is None:
-        return spark.createDataFrame([], "country STRING, tag STRING, n BIGINT")
-    return merge_counts(parts)
+    out = current_counts(spark, store_dir, ["country", "tag"], base_dir=base_dir)
+    return out if out is not None else spark.createDataFrame([], "country STRING, tag STRING, n BIGINT")
 
 
 def start_word_count(
@@ -66,9 +130,7 @@ def start_word_count(
     return start(stream, handle, checkpoint_dir, name="word_count", available_now=available_now)
 
 
-def current_word_counts(spark: SparkSession, store_dir: str) -> DataFrame:
+def current_word_counts(spark: SparkSession, store_dir: str, base_dir: str | None = None) -> DataFrame:
     """``word, n``: the counts of everything processed so far."""
-    parts = read_epochs(spark, store_dir, ["word", "n"])
-    if parts is None:
-        return spark.createDataFrame([], "word STRING, n BIGINT")
-    return merge_counts(parts, keys=["word"]).select("word", F.col("n"))
+    out = current_counts(spark, store_dir, ["word"], base_dir=base_dir)
+    return out if out is not None else spark.createDataFrame([], "word STRING, n BIGINT")

@@ -90,3 +90,21 @@ def test_word_counts_survive_restart(spark, scratch):
     start().awaitTermination()
     assert as_multiset(counts.current_word_counts(spark, f"{scratch}/store").collect()) == as_multiset(
         word_count(df).collect())
+
+
+def test_compacted_counts_equal_uncompacted(spark, scratch):
+    rows = [("t.txt", i, v) for i, v in enumerate(["a b a", "c", "a", "b b", "d a"])]
+    df = spark.createDataFrame(rows, "file_name string, line_offset bigint, value string")
+    store, base = f"{scratch}/store", f"{scratch}/base"
+    start = lambda: counts.start_word_count(spark, f"{scratch}/in", store, f"{scratch}/ck", max_files_per_trigger=1)
+    arrive(df, f"{scratch}/in", ["line_offset < 2", "line_offset = 2"])
+    start().awaitTermination()
+    assert counts.compact_counts(spark, store, base, ["word"]) == 1
+    assert counts.compact_counts(spark, store, base, ["word"]) == 1
+    arrive(df, f"{scratch}/in", ["line_offset > 2"])
+    start().awaitTermination()
+    want = as_multiset(word_count(df).collect())
+    assert as_multiset(counts.current_word_counts(spark, store, base).collect()) == want
+    assert as_multiset(counts.current_word_counts(spark, store).collect()) == want
+    counts.compact_counts(spark, store, base, ["word"])
+    assert as_multiset(counts.current_word_counts(spark, store, base).collect()) == want

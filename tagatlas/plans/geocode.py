@@ -214,3 +214,57 @@ def region_box_audit_from_tables(spark: SparkSession, tables_dir: str) -> DataFr
     from tagatlas.sources.regions import region_box_audit
 
     return region_box_audit(country_boxes(spark, tables_dir))
+
+
+# SQL: per source file, lines, valid records, located records and tag occurrences of located records.
+INGEST_QUALITY_PER_FILE_SQL = f"""
+WITH g AS ({REVERSE_GEOCODE_SQL}),
+v AS ({VALID_PHOTO_LINES_SQL}),
+lines AS (SELECT file_name, count(*) AS n_lines FROM photo_lines GROUP BY file_name),
+valid AS (
+  SELECT g.file_name, count(*) AS n_valid, count(g.country) AS n_located,
+         sum(CASE WHEN g.country IS NULL THEN 0
+                  ELSE len(list_filter(string_split(v.user_tags, ','), lambda x: x <> '')) END) AS n_tags
+  FROM g JOIN v ON g.file_name = v.file_name AND g.line_offset = v.line_offset
+  GROUP BY g.file_name
+)
+SELECT lines.file_name, lines.n_lines, coalesce(valid.n_valid, 0) AS n_valid,
+       coalesce(valid.n_located, 0) AS n_located, CAST(coalesce(valid.n_tags, 0) AS BIGINT) AS n_tags
+FROM lines LEFT JOIN valid ON lines.file_name = valid.file_name
+"""
+
+
+def ingest_quality_per_file(lines: DataFrame, regions: DataFrame) -> DataFrame:
+    """Per source file: lines, valid records, located records and tag occurrences on located records.
+
+    One pass over the lines: validity is a column rather than a filter, only
+    valid lines are geocoded, and everything is summed per file with partial
+    aggregation, so a file holding most of the lines costs one partial row per
+    task.
+    """
+    from tagatlas.functions.split import COMMA, split_nonempty, split_width
+    from tagatlas.schemas import PHOTO_FIELD_COUNT
+
+    marked = lines.select("file_name", "line_offset", "line",
+                          (split_width(F.col("line")) == PHOTO_FIELD_COUNT).alias("_valid"))
+    fields = select_photo_fields(marked.filter("_valid"), ["lat", "lon", "user_tags"], keep=("file_name",))
+    located = assign_region(fields, regions).select(
+        "file_name",
+        F.col("country").isNotNull().alias("_located"),
+        F.when(F.col("country").isNotNull(), F.size(split_nonempty("user_tags", COMMA))).otherwise(0).alias("_tags"),
+    )
+    valid = located.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("n_valid"),
+        F.count(F.when(F.col("_located"), 1)).alias("n_located"),
+        F.sum("_tags").cast("bigint").alias("n_tags"),
+    )
+    per_file = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_lines"))
+    return per_file.join(valid, "file_name", "left").select(
+        "file_name", "n_lines",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("n_valid", "n_located", "n_tags")],
+    )
+
+
+def ingest_quality_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, valid and located records, and tag occurrences per photo source file."""
+    return ingest_quality_per_file(photo_lines(spark, tables_dir), country_boxes(spark, tables_dir))

@@ -40,6 +40,7 @@ CHECKS = {
     "unlocated_breakdown": (geocode.unlocated_breakdown_from_tables, geocode.UNLOCATED_BREAKDOWN_SQL),
     "geocode_typed_photos": (geocode.geocode_typed_photos_from_tables, geocode.GEOCODE_TYPED_PHOTOS_SQL),
     "region_box_audit": (geocode.region_box_audit_from_tables, geocode.REGION_BOX_AUDIT_SQL),
+    "ingest_quality_per_file": (geocode.ingest_quality_from_tables, geocode.INGEST_QUALITY_PER_FILE_SQL),
     "word_count": (words.word_count_from_tables, words.WORD_COUNT_SQL),
     "word_count_parity": (words.word_count_parity_from_tables, words.WORD_COUNT_PARITY_SQL),
     "explode_words": (words.explode_words_from_tables, words.EXPLODE_WORDS_SQL),

@@ -46,3 +46,24 @@ def read_epochs(spark: SparkSession, table_dir: str, columns: list[str]) -> Data
         return spark.read.parquet(table_dir).select(*columns)
     except AnalysisException:
         return None
+
+
+def latest_partition(spark: SparkSession, table_dir: str, column: str, below: int | None = None) -> int | None:
+    """Largest integer value of a ``column=<n>`` folder under ``table_dir`` (optionally below a bound).
+
+    Read from the file listing the scan would make anyway, so no Spark job runs
+    and no file footer is opened.
+    """
+    import re
+
+    from pyspark.errors import AnalysisException
+
+    try:
+        files = spark.read.parquet(table_dir).inputFiles()
+    except AnalysisException:
+        return None
+    pattern = re.compile(rf"/{re.escape(column)}=(-?\d+)/")
+    values = {int(m.group(1)) for f in files for m in [pattern.search(f)] if m}
+    if below is not None:
+        values = {v for v in values if v < below}
+    return max(values) if values else None

@@ -16,7 +16,7 @@ from tagatlas.operators.counts import merge_counts, word_count
 from tagatlas.operators.geo import prepare_regions
 from tagatlas.plans.tags import tag_counts_per_country
 from tagatlas.schemas import PHOTO_LINE_SCHEMA, TEXT_LINE_SCHEMA
-from tagatlas.streaming.common import EPOCH_COL, epoch_path, read_stream, start
+from tagatlas.streaming.common import EPOCH_COL, epoch_path, latest_partition, read_stream, start
 
 BASE_COL = "upto"
 
@@ -44,18 +44,12 @@ def start_tag_counts(
 
 def _latest_base(spark: SparkSession, base_dir: str | None, columns: list[str]) -> tuple[DataFrame | None, int]:
     """The newest compacted snapshot and the last epoch it covers (-1 when there is none)."""
-    from pyspark.errors import AnalysisException
-
     if not base_dir:
         return None, -1
-    try:
-        snaps = spark.read.parquet(base_dir)
-    except AnalysisException:
-        return None, -1
-    upto = snaps.agg(F.max(BASE_COL)).first()[0]
+    upto = latest_partition(spark, base_dir, BASE_COL)
     if upto is None:
         return None, -1
-    return snaps.filter(F.col(BASE_COL) == upto).select(*columns), int(upto)
+    return spark.read.parquet(base_dir).filter(F.col(BASE_COL) == upto).select(*columns), upto
 
 
 def current_counts(
@@ -88,12 +82,7 @@ def compact_counts(spark: SparkSession, store_dir: str, base_dir: str, keys: lis
     meanwhile by the running stream are left for the next compaction. Returns
     the last epoch covered, or None when there is nothing to compact.
     """
-    from pyspark.errors import AnalysisException
-
-    try:
-        last = spark.read.parquet(store_dir).agg(F.max(EPOCH_COL)).first()[0]
-    except AnalysisException:
-        return None
+    last = latest_partition(spark, store_dir, EPOCH_COL)
     if last is None:
         return None
     columns = [*keys, "n"]

@@ -21,24 +21,16 @@ from tagatlas.operators.ranking import check_k, top_k
 from tagatlas.operators.tokens import explode_tags
 from tagatlas.plans.tags import located_tag_lines
 from tagatlas.schemas import PHOTO_LINE_SCHEMA
-from tagatlas.streaming.common import EPOCH_COL, epoch_path, read_stream, start
+from tagatlas.streaming.common import EPOCH_COL, epoch_path, latest_partition, read_stream, start
 
 RANKED_COLUMNS = ["country", "tag", "n", "pos"]
 
 
 def _snapshot_before(spark: SparkSession, topk_dir: str, epoch_id: int | None) -> DataFrame | None:
-    from pyspark.errors import AnalysisException
-
-    try:
-        snaps = spark.read.parquet(topk_dir)
-    except AnalysisException:
-        return None
-    if epoch_id is not None:
-        snaps = snaps.filter(F.col(EPOCH_COL) < epoch_id)
-    last = snaps.agg(F.max(EPOCH_COL)).first()[0]
+    last = latest_partition(spark, topk_dir, EPOCH_COL, below=epoch_id)
     if last is None:
         return None
-    return snaps.filter(F.col(EPOCH_COL) == last).select(*RANKED_COLUMNS)
+    return spark.read.parquet(topk_dir).filter(F.col(EPOCH_COL) == last).select(*RANKED_COLUMNS)
 
 
 def start_top_tags(

@@ -22,7 +22,7 @@ from tagatlas.operators.sketches import approx_top_k
 from tagatlas.operators.tokens import explode_tags
 from tagatlas.plans.geocode import REVERSE_GEOCODE_SQL, TYPED_GEOCODED_SQL, country_boxes, typed_points
 from tagatlas.plans.photos import VALID_PHOTO_LINES_SQL, photo_lines
-from tagatlas.session import new_run_dir, read_table, shared_dir, table_path
+from tagatlas.session import new_run_dir, read_table, table_path
 from tagatlas.sources.counts import read_counts, write_counts
 from tagatlas.sources.files import is_committed
 from tagatlas.sources.photos import select_photo_fields
@@ -158,13 +158,16 @@ def write_ranked(ranked: DataFrame, out_dir: str, *, shards: int = OUTPUT_SHARDS
 
 
 def _ranked_then_written(ranked: DataFrame, out_dir: str, shards: int) -> DataFrame:
-    """Compute the ranking once into the checkpoint folder, then write it; return the stored result.
+    """Store the ranking once as a table in the shared folder, then write the text shards from it.
 
-    The ranking is tiny next to the input, and materializing it first means a
-    malformed line in fail mode stops the job before any output folder exists.
+    The ranking is tiny next to the input; storing it first computes it exactly
+    once, cuts the lineage, and means a malformed line in fail mode stops the
+    job before any output folder exists.
     """
-    shared_dir(ranked.sparkSession)
-    result = ranked.checkpoint()
+    spark = ranked.sparkSession
+    stage = new_run_dir(spark, "ranked")
+    ranked.write.parquet(stage)
+    result = spark.read.schema("country STRING, tag STRING, n BIGINT, pos BIGINT").parquet(stage)
     write_ranked(result, out_dir, shards=shards)
     return result
 

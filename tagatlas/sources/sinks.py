@@ -64,11 +64,19 @@ def write_sharded(
         raise ValueError(f"shards must be at least 1, got {shards}")
     spark = df.sparkSession
     if shards == 1:
+        from pyspark import StorageLevel
+
         from tagatlas.session import shared_dir
 
         shared_dir(spark)
-        ordered = df.orderBy(*order).select(line.alias("value")).checkpoint()
-        ordered.coalesce(1).write.mode("errorifexists").text(path)
+        # Persisting first lets the checkpoint write reuse the sorted blocks
+        # instead of running the sort a second time.
+        sorted_lines = df.orderBy(*order).select(line.alias("value")).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            ordered = sorted_lines.checkpoint()
+            ordered.coalesce(1).write.mode("errorifexists").text(path)
+        finally:
+            sorted_lines.unpersist()
     else:
         shard_sorted(df, shards=shards, by=by, order=order).select(line.alias("value")).write.mode(
             "errorifexists"

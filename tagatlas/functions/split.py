@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 # White space between words: space, tab, line feed, vertical tab, form feed,
 # carriage return (Java's \s class). Other Unicode spaces belong to words.
 WHITESPACE_RUN = "[ \\t\\n\\x0B\\f\\r]+"
-WHITESPACE_CHARS = " \t\n\x0b\f\r"
 TAB = "\\t"
 COMMA = ","
 

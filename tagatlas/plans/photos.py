@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tagatlas.schemas import PHOTO_FIELD_COUNT, TYPED_PHOTO_SCHEMA
-from tagatlas.session import new_run_dir, read_table, table_path
+from tagatlas.session import new_run_dir, read_table
 from tagatlas.sources.photos import (
     check_records,
     malformed_lines,

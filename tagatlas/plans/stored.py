@@ -18,7 +18,7 @@ from tagatlas.operators.ranking import check_k, top_k, with_label
 from tagatlas.plans.geocode import country_boxes
 from tagatlas.plans.photos import photo_lines
 from tagatlas.plans.tags import DEFAULT_K, TAG_COUNTS_PER_COUNTRY_SQL, tag_counts_per_country
-from tagatlas.session import new_run_dir, read_table, table_path
+from tagatlas.session import new_run_dir, read_table
 from tagatlas.sources.counts import (
     append_batch,
     input_fingerprint,

@@ -22,7 +22,7 @@ from tagatlas.operators.sketches import approx_top_k
 from tagatlas.operators.tokens import explode_tags
 from tagatlas.plans.geocode import REVERSE_GEOCODE_SQL, TYPED_GEOCODED_SQL, country_boxes, typed_points
 from tagatlas.plans.photos import VALID_PHOTO_LINES_SQL, photo_lines
-from tagatlas.session import new_run_dir, read_table, table_path
+from tagatlas.session import new_run_dir, read_table
 from tagatlas.sources.counts import read_counts, write_counts
 from tagatlas.sources.files import is_committed
 from tagatlas.sources.photos import select_photo_fields

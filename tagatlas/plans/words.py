@@ -15,7 +15,7 @@ from tagatlas.operators.counts import merge_counts, word_count
 from tagatlas.operators.ranking import check_k, top_k
 from tagatlas.operators.sketches import heavy_hitters
 from tagatlas.operators.tokens import explode_words
-from tagatlas.session import new_run_dir, read_table, table_path
+from tagatlas.session import new_run_dir, read_table
 from tagatlas.sources.sinks import pair_line, read_pairs, write_pairs, write_sharded
 
 # SQL: white space runs as the word separator, spelled out (\s in some engines omits \x0B).

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def list_files(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
-    """One row per data file under ``path`` (hidden ``_``/``.`` files excluded): path, length.
+    """One row per non-empty data file under ``path`` (hidden ``_``/``.`` files excluded): path, length.
 
     Only file metadata is read; file contents are never loaded.
     """
@@ -18,26 +17,6 @@ def list_files(spark: SparkSession, path: str, glob: str | None = None) -> DataF
     return reader.load(path).select("path", "length")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists and holds at least one visible file."""
-    try:
-        return list_files(spark, path).limit(1).count() > 0
-    except AnalysisException:
-        return False
-
-
-def count_files(spark: SparkSession, path: str, glob: str | None = None) -> int:
-    try:
-        return list_files(spark, path, glob).count()
-    except AnalysisException:
-        return 0
-
-
-def file_names(df: DataFrame) -> DataFrame:
-    """Source file of each row (``_metadata.file_path``) next to the row's columns."""
-    return df.select("*", F.col("_metadata.file_path").alias("_source_file"))
-
-
 def is_committed(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to ``path`` finished: its ``_SUCCESS`` marker exists.
 

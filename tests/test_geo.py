@@ -117,3 +117,11 @@ def test_shuffle_join_path_equals_broadcast_path(spark):
 
     got = {(r["pid"], r["c"]) for r in small.select("pid", F.array_min("_tg_candidates")["code"].alias("c")).collect()}
     assert got == {(r["pid"], r["country"]) for r in big.collect()}
+
+
+def test_only_located_filters_geocoded_rows(spark):
+    from tagatlas.operators.geo import only_located
+
+    pts = points_df(spark, [(p, lat, lon) for p, lon, lat, _, _ in PHOTOS])
+    got = {r["pid"] for r in only_located(assign_region(pts, regions_df(spark))).collect()}
+    assert got == {p for p, _, _, _, c in PHOTOS if c is not None}

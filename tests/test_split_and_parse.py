@@ -5,10 +5,9 @@ from __future__ import annotations
 import urllib.parse
 
 import pytest
-from pyspark.sql import functions as F
 
 from tagatlas.functions.numbers import parse_decimal, parse_integer
-from tagatlas.functions.split import COMMA, TAB, WHITESPACE_RUN, split_keep_inner_empty, split_nonempty, split_width
+from tagatlas.functions.split import COMMA, WHITESPACE_RUN, split_keep_inner_empty, split_nonempty, split_width
 from tagatlas.functions.urls import url_decode_or_raw
 
 WORD_CASES = [

@@ -8,7 +8,7 @@ codes no region carries are kept as they are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tagatlas.operators.counts import compact_batches, merge_counts
@@ -21,7 +21,8 @@ from tagatlas.plans.tags import DEFAULT_K, TAG_COUNTS_PER_COUNTRY_SQL, tag_count
 from tagatlas.session import new_run_dir, read_table
 from tagatlas.sources.counts import (
     append_batch,
-    input_fingerprint,
+    fingerprint_columns,
+    fingerprint_text,
     read_counts,
     store_batches,
     write_counts,
@@ -159,12 +160,21 @@ def incremental_count_merge(
     ``stored`` holds the earlier batches (left unchanged); new batches go to
     ``store_path``. The batch key defaults to a fingerprint of the new lines'
     (file_name, line_offset) pairs, so running again for the same input, after a
-    stop or after success, adds nothing. Returns ``country, tag, n`` over all
-    batches.
+    stop or after success, adds nothing. The fingerprint is observed during the
+    counting pass itself, and the (small) counts are staged in the shared folder
+    until the key is known, so the new lines are read once. Returns
+    ``country, tag, n`` over all batches.
     """
-    key = batch_key or input_fingerprint(new_lines, ["file_name", "line_offset"])
-    new_counts = tag_counts_per_country(new_lines, regions)
-    append_batch(spark, new_counts, store_path, key, earlier=stored)
+    if batch_key is None:
+        obs = Observation("new_lines")
+        observed = new_lines.observe(obs, *fingerprint_columns(["file_name", "line_offset"]))
+        stage = new_run_dir(spark, "new_counts")
+        write_counts(tag_counts_per_country(observed, regions), stage)
+        new_counts = read_counts(spark, stage)
+        batch_key = fingerprint_text(obs.get)
+    else:
+        new_counts = tag_counts_per_country(new_lines, regions)
+    append_batch(spark, new_counts, store_path, batch_key, earlier=stored)
     return merge_counts(store_batches(spark, store_path, earlier=stored))
 
 

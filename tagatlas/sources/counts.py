@@ -92,11 +92,14 @@ def append_batch(
     return batch_id
 
 
-def input_fingerprint(df: DataFrame, key_cols: list[str]) -> str:
-    """Order-independent fingerprint of a table's rows, by a distributed sum of row hashes."""
-    row = df.agg(
+def fingerprint_columns(key_cols: list[str]) -> list:
+    """Aggregates whose values together fingerprint a set of rows, independent of order."""
+    return [
         F.count(F.lit(1)).alias("rows"),
         F.sum(F.xxhash64(*key_cols).cast("decimal(38,0)")).alias("h1"),
         F.sum(F.hash(*key_cols).cast("decimal(38,0)")).alias("h2"),
-    ).first()
-    return f"{row['rows']}-{row['h1']}-{row['h2']}"
+    ]
+
+
+def fingerprint_text(values: dict) -> str:
+    return f"{values['rows']}-{values['h1']}-{values['h2']}"

@@ -96,6 +96,7 @@ def prepare_regions(
     cell_deg: float = DEFAULT_CELL_DEG,
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
 ) -> RegionIndex:
+    """Build the cell grid of ``regions`` and decide, by its measured size, whether to broadcast it."""
     grid, broadcast = bounded_broadcast(region_grid(regions, cell_deg), max_broadcast_rows)
     return RegionIndex(grid, broadcast, cell_deg)
 

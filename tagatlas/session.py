@@ -16,17 +16,25 @@ from pyspark.sql import SparkSession
 _WORK_SUBDIR = "tagatlas-work"
 
 
+def _context(spark: SparkSession):
+    """The session's SparkContext, or None where the session has none (a remote session)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def shared_dir(spark: SparkSession) -> str:
     """Return the shared folder for intermediate data, registering it as the checkpoint dir."""
-    sc = spark.sparkContext
+    sc = _context(spark)
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        current = sc.getCheckpointDir()
+        current = sc.getCheckpointDir() if sc is not None else None
         if current:
             return current.rstrip("/")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         base = f"{warehouse.rstrip('/')}/{_WORK_SUBDIR}"
-    if sc.getCheckpointDir() is None:
+    if sc is not None and sc.getCheckpointDir() is None:
         sc.setCheckpointDir(base)
     return base.rstrip("/")
 
@@ -49,7 +57,10 @@ def spread_input(df, min_partitions: int | None = None):
     already have many splits and are returned unchanged, so this never adds a
     shuffle where the data is big.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    sc = _context(df.sparkSession)
+    if sc is None:
+        return df
+    target = min_partitions or sc.defaultParallelism
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df

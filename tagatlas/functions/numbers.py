@@ -2,8 +2,9 @@
 
 Spark's cast from string to double also accepts ``nan``, ``inf``, hexadecimal
 floats and a trailing ``d`` or ``f``, and it turns ``1e400`` into infinity. The
-photo fields need the plain decimal spelling only, so a pattern check guards the
-cast and non-finite results become null.
+photo fields need the plain decimal spelling only, so a character-set check
+guards the cast (cheaper than a regular expression on every field) and
+non-finite results become null.
 """
 
 from __future__ import annotations
@@ -11,23 +12,35 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-_EDGE_SPACE = r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$"
+# White space trimmed around a coordinate: space, tab, line feed, vertical tab, form feed, carriage return.
+EDGE_SPACE = " \t\n\x0b\f\r"
+DECIMAL_CHARS = "0123456789.+-eE"
+INTEGER_CHARS = "0123456789+-"
+
+
+def _only(col: Column, chars: str) -> Column:
+    """True when ``col`` is non-empty and made only of ``chars``."""
+    return (col != "") & (F.translate(col, chars, "") == "")
 
 
 def parse_decimal(c: Column | str) -> Column:
-    """Finite double spelled by the text after trimming white space, else null."""
+    """Finite double spelled by the text after trimming white space, else null.
+
+    Only digits, point, signs and exponent letters may appear; within that
+    alphabet the cast accepts exactly the plain decimal spellings (optional
+    sign, digits with an optional point, optional exponent). Overflow to
+    infinity becomes null.
+    """
     col = F.col(c) if isinstance(c, str) else c
-    text = F.regexp_replace(col, _EDGE_SPACE, "")
-    value = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+    text = F.trim(col, F.lit(EDGE_SPACE))
+    value = F.when(_only(text, DECIMAL_CHARS), text.try_cast("double"))
     return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
 def parse_integer(c: Column | str, dtype: str = "bigint") -> Column:
     """Integer spelled by the text exactly (optional sign, digits), else null; overflow is null."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.when(col.rlike(INTEGER_PATTERN), col.try_cast(dtype))
+    return F.when(_only(col, INTEGER_CHARS), col.try_cast(dtype))
 
 
 def finite_or_null(c: Column | str) -> Column:

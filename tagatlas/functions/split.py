@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 # White space between words: space, tab, line feed, vertical tab, form feed,
 # carriage return (Java's \s class). Other Unicode spaces belong to words.
 WHITESPACE_RUN = "[ \\t\\n\\x0B\\f\\r]+"
-TAB = "\\t"
+# A literal tab (not the escape sequence): single-character patterns take the fast split path.
+TAB = "\t"
 COMMA = ","
 
 
@@ -53,22 +54,20 @@ def split_keep_inner_empty(c: Column | str, pattern: str) -> Column:
     return F.when(col == "", F.array(F.lit(""))).otherwise(F.slice(parts, 1, _last_nonempty(parts)))
 
 
-def split_width(c: Column | str, sep: str = "\t") -> Column:
-    """Number of pieces under ``split_keep_inner_empty`` for a one-byte literal separator.
+def split_width(c: Column | str, sep: str = TAB) -> Column:
+    """Number of pieces under ``split_keep_inner_empty`` for a one-character literal separator.
 
-    An empty value has 1 piece, a value made only of separators 0. Computed
-    from byte lengths (separators counted, trailing ones trimmed), so record
-    validation runs in generated code with no regex and no array per row.
+    An empty value has 1 piece, a value made only of separators 0. Trailing
+    separators are trimmed and the rest is split on the literal character,
+    which Spark does without a regular expression.
     """
-    if len(sep.encode("utf-8")) != 1:
-        raise ValueError("split_width needs a one-byte separator")
+    if len(sep) != 1 or sep in ".$|()[{^?*+\\":
+        raise ValueError("split_width needs a one-character separator that is not a regex metacharacter")
     col = _as_col(c)
-    size = F.octet_length(col)
-    seps = size - F.octet_length(F.replace(col, F.lit(sep), F.lit("")))
-    trailing = size - F.octet_length(F.rtrim(col, F.lit(sep)))
+    trimmed = F.rtrim(col, F.lit(sep))
     return (
         F.when(col == "", F.lit(1))
-        .when(trailing == size, F.lit(0))
-        .otherwise(seps - trailing + 1)
+        .when(trimmed == "", F.lit(0))
+        .otherwise(F.size(F.split(trimmed, sep, -1)))
         .cast("int")
     )

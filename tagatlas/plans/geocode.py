@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagatlas.functions.numbers import finite_or_null
+from tagatlas.functions.split import TAB
 from tagatlas.operators.geo import ambiguous_points, assign_region, containing_regions, locate
 from tagatlas.plans.photos import VALID_PHOTO_LINES_SQL, photo_lines
 from tagatlas.session import read_table, table_path
@@ -136,7 +137,7 @@ def photos_per_country(lines: DataFrame, regions: DataFrame) -> DataFrame:
 def unlocated_breakdown(lines: DataFrame, regions: DataFrame) -> DataFrame:
     """Unlocated valid lines by reason: 'missing', 'unparseable' or 'outside'."""
     fields = select_photo_fields(lines, ["photo_id", "lat", "lon"], keep=("file_name", "line_offset", "line"))
-    parts = F.split(F.col("line"), "\\t", -1)
+    parts = F.split(F.col("line"), TAB, -1)
     points = fields.select(
         "file_name", "line_offset", "photo_id", "lat", "lon",
         ((F.get(parts, 10) == "") | (F.get(parts, 11) == "")).alias("_missing"),

@@ -108,3 +108,39 @@ def test_geocode_matches_on_generated_points(spark):
         assert got == brute_force(rows, REGIONS)
 
     check()
+
+
+_DECIMAL = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
+
+
+def _decimal_model(text: str):
+    """A finite float when the trimmed text is a plain decimal spelling, else None."""
+    import math
+
+    t = text.strip(" \t\n\x0b\f\r")
+    if not _DECIMAL.fullmatch(t):
+        return None
+    v = float(t)
+    return v if math.isfinite(v) else None
+
+
+def _integer_model(text: str, bits: int = 64):
+    if not re.fullmatch(r"[+-]?[0-9]+", text):
+        return None
+    v = int(text)
+    return v if -(2 ** (bits - 1)) <= v < 2 ** (bits - 1) else None
+
+
+NUMBER_TEXT = st.text(alphabet=st.sampled_from(list("0123456789.+-eE xn\tf")), max_size=10)
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.lists(NUMBER_TEXT, min_size=1, max_size=20))
+def test_number_parsing_matches_model(spark, texts):
+    from tagatlas.functions.numbers import parse_decimal, parse_integer
+
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    rows = df.select(parse_decimal("v").alias("d"), parse_integer("v").alias("i")).collect()
+    for text, r in zip(texts, rows):
+        assert r["d"] == _decimal_model(text), text
+        assert r["i"] == _integer_model(text), text

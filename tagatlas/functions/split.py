@@ -54,20 +54,35 @@ def split_keep_inner_empty(c: Column | str, pattern: str) -> Column:
     return F.when(col == "", F.array(F.lit(""))).otherwise(F.slice(parts, 1, _last_nonempty(parts)))
 
 
+def _check_literal(sep: str) -> None:
+    if len(sep.encode("utf-8")) != 1 or sep in ".$|()[{^?*+\\":
+        raise ValueError("need a one-byte separator that is not a regex metacharacter")
+
+
+def _trailing(col: Column, sep: str) -> Column:
+    """Number of separator characters at the end of ``col`` (one byte each)."""
+    return F.octet_length(col) - F.octet_length(F.rtrim(col, F.lit(sep)))
+
+
 def split_width(c: Column | str, sep: str = TAB) -> Column:
-    """Number of pieces under ``split_keep_inner_empty`` for a one-character literal separator.
+    """Number of pieces under ``split_keep_inner_empty`` for a one-byte literal separator.
 
-    An empty value has 1 piece, a value made only of separators 0. Trailing
-    separators are trimmed and the rest is split on the literal character,
-    which Spark does without a regular expression.
+    An empty value has 1 piece, a value made only of separators 0. The value is
+    split on the literal character (no regular expression) and the trailing
+    separators are subtracted.
     """
-    if len(sep) != 1 or sep in ".$|()[{^?*+\\":
-        raise ValueError("split_width needs a one-character separator that is not a regex metacharacter")
+    _check_literal(sep)
     col = _as_col(c)
-    trimmed = F.rtrim(col, F.lit(sep))
-    return (
-        F.when(col == "", F.lit(1))
-        .when(trimmed == "", F.lit(0))
-        .otherwise(F.size(F.split(trimmed, sep, -1)))
-        .cast("int")
-    )
+    trailing = _trailing(col, sep)
+    only_separators = (trailing == F.octet_length(col)) & (F.octet_length(col) > 0)
+    pieces = F.size(F.split(col, sep, -1)) - trailing
+    return (pieces - F.when(only_separators, F.lit(1)).otherwise(F.lit(0))).cast("int")
+
+
+def has_width(c: Column | str, width: int, sep: str = TAB) -> Column:
+    """Whether ``split_width`` equals ``width`` (at least 2); cheaper, for filters on every row."""
+    if width < 2:
+        raise ValueError("has_width needs a width of at least 2")
+    _check_literal(sep)
+    col = _as_col(c)
+    return F.size(F.split(col, sep, -1)) - _trailing(col, sep) == width

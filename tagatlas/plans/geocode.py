@@ -243,11 +243,11 @@ def ingest_quality_per_file(lines: DataFrame, regions: DataFrame) -> DataFrame:
     aggregation, so a file holding most of the lines costs one partial row per
     task.
     """
-    from tagatlas.functions.split import COMMA, split_nonempty, split_width
+    from tagatlas.functions.split import COMMA, has_width, split_nonempty
     from tagatlas.schemas import PHOTO_FIELD_COUNT
 
     marked = lines.select("file_name", "line_offset", "line",
-                          (split_width(F.col("line")) == PHOTO_FIELD_COUNT).alias("_valid"))
+                          has_width(F.col("line"), PHOTO_FIELD_COUNT).alias("_valid"))
     fields = select_photo_fields(marked.filter("_valid"), ["lat", "lon", "user_tags"], keep=("file_name",))
     located = assign_region(fields, regions).select(
         "file_name",

@@ -15,7 +15,7 @@ from tagatlas.sources.photos import (
     parse_photo_lines,
     record_width_audit,
 )
-from tagatlas.functions.split import split_width
+from tagatlas.functions.split import has_width
 
 # Shared SQL: the valid photo lines typed field by field (23 fields after trailing empty ones are dropped).
 _WS = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
@@ -96,8 +96,8 @@ def photo_ingest_job(
         malformed = 0
     elif on_malformed == "drop":
         obs = Observation("photo_ingest")
-        width = split_width(F.col("line"))
-        observed = lines.observe(obs, F.sum(F.when(width != PHOTO_FIELD_COUNT, 1).otherwise(0)).alias("malformed"))
+        valid = has_width(F.col("line"), PHOTO_FIELD_COUNT)
+        observed = lines.observe(obs, F.sum(F.when(valid, 0).otherwise(1)).alias("malformed"))
         parse_photo_lines(observed, on_malformed="drop").write.mode("errorifexists").parquet(out_path)
         malformed = int(obs.get.get("malformed") or 0)
     else:

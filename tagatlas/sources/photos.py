@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagatlas.functions.numbers import parse_decimal, parse_integer
-from tagatlas.functions.split import TAB, split_width
+from tagatlas.functions.split import TAB, has_width, split_width
 from tagatlas.schemas import PHOTO_FIELD_COUNT, PHOTO_FIELDS
 from tagatlas.sources.text import read_lines
 
@@ -44,15 +44,15 @@ def with_record_width(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return lines.withColumn("n_fields", split_width(F.col(line_col)))
 
 
-def _fail_unless_valid(width: Column, columns: list[str]) -> Column:
+def _fail_unless_valid(line: Column, columns: list[str]) -> Column:
     where = [F.lit("malformed photo line")]
     if "file_name" in columns:
         where += [F.lit(" "), F.coalesce(F.col("file_name"), F.lit("?"))]
     if "line_offset" in columns:
         where += [F.lit(":"), F.coalesce(F.col("line_offset").cast("string"), F.lit("?"))]
-    message = F.concat(*where, F.lit(" has "), width.cast("string"),
+    message = F.concat(*where, F.lit(" has "), split_width(line).cast("string"),
                        F.lit(f" fields, expected {PHOTO_FIELD_COUNT}"))
-    return F.when(width == PHOTO_FIELD_COUNT, F.lit(True)).otherwise(F.raise_error(message))
+    return F.when(has_width(line, PHOTO_FIELD_COUNT), F.lit(True)).otherwise(F.raise_error(message))
 
 
 def validate_records(lines: DataFrame, *, line_col: str = "line", on_malformed: str = "fail") -> DataFrame:
@@ -62,10 +62,9 @@ def validate_records(lines: DataFrame, *, line_col: str = "line", on_malformed:
     and ``line_offset`` are quoted in the error when present.
     """
     _check_mode(on_malformed)
-    width = split_width(F.col(line_col))
     if on_malformed == "drop":
-        return lines.filter(width == PHOTO_FIELD_COUNT)
-    return lines.filter(_fail_unless_valid(width, lines.columns))
+        return lines.filter(has_width(F.col(line_col), PHOTO_FIELD_COUNT))
+    return lines.filter(_fail_unless_valid(F.col(line_col), lines.columns))
 
 
 def parse_photo_lines(

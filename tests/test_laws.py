@@ -9,7 +9,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tagatlas.functions.split import COMMA, WHITESPACE_RUN, split_keep_inner_empty, split_nonempty, split_width
+from tagatlas.functions.split import (
+    COMMA,
+    WHITESPACE_RUN,
+    has_width,
+    split_keep_inner_empty,
+    split_nonempty,
+    split_width,
+)
 from tagatlas.operators.counts import word_count
 from tagatlas.operators.geo import assign_region
 from tagatlas.operators.tokens import explode_words
@@ -82,6 +89,7 @@ def test_split_rules_match_model(spark, texts):
         split_keep_inner_empty("v", COMMA).alias("tc"),
         split_nonempty("v", COMMA).alias("td"),
         split_width("v", ",").alias("n"),
+        has_width("v", 3, ",").alias("is3"),
     ).collect()
     for text, r in zip(texts, rows):
         ws = "[ \t\n\x0b\f\r]+"
@@ -90,6 +98,7 @@ def test_split_rules_match_model(spark, texts):
         assert r["tc"] == _classic_split(text, ",")
         assert r["td"] == [t for t in text.split(",") if t]
         assert r["n"] == len(_classic_split(text, ","))
+        assert r["is3"] == (len(_classic_split(text, ",")) == 3)
 
 
 def test_geocode_matches_on_generated_points(spark):

@@ -1,6 +1,7 @@
 """Command-line jobs over files, for ``spark-submit``.
 
-    spark-submit --py-files tagatlas.zip -m tagatlas word-count IN OUT [--shards N]
+    spark-submit --py-files tagatlas.zip tagatlas/__main__.py word-count IN OUT [--shards N]
+    python -m tagatlas word-count IN OUT [--shards N]
     python -m tagatlas top-tags IN REGIONS_CSV OUT K [--order key] [--keep-empty] [--decode] [--drop-malformed]
     python -m tagatlas top-tags-staged IN REGIONS_CSV COUNTS OUT K [--drop-malformed]
     python -m tagatlas ingest IN OUT [--drop-malformed] [--quarantine PATH]

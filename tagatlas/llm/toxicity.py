@@ -97,30 +97,33 @@ def train(texts: list[str], toxic: np.ndarray, steps: int = 20, rate: float = 5e
         always = len(toxic) and toxic[0]
         return ToxicityModel(table * 0, softmax, np.array([0, 4 if always else -4], np.float32))
     ids: dict[str, int] = {}
+    parts: list[np.ndarray] = []
     blocks, owners = [], []
+    texts_with = np.zeros((2, BUCKETS))  # clean and toxic texts that hold each n-gram
     for d, text in enumerate(texts):
-        own = np.array([ids.setdefault(w, len(ids)) for w in text.lower().split()] or [-1], np.int64)
+        words = text.lower().split()
+        for w in words:
+            if w not in ids:
+                ids[w] = len(ids)
+                parts.append(np.array(grams(w), np.int32))
+        own = np.array([ids[w] for w in words] or [-1], np.int32)
+        if words:
+            texts_with[int(toxic[d]), np.unique(np.concatenate([parts[i] for i in set(own.tolist())]))] += 1
         blocks.append(np.pad(own, (0, -len(own) % BLOCK), constant_values=-1).reshape(-1, BLOCK))
         owners.append(np.full(len(blocks[-1]), d))
+    if not parts:
+        parts = [np.zeros(1, np.int32)]
     blocks, owner = np.concatenate(blocks), np.concatenate(owners)
     first = np.searchsorted(owner, np.arange(len(texts)))
-    parts = [grams(w) for w in ids]
     sizes = np.array([len(p) for p in parts], np.float32)
-    flat, word_of = np.concatenate([np.array(p) for p in parts]), np.repeat(np.arange(len(parts)), sizes.astype(int))
+    flat, word_of = np.concatenate(parts), np.repeat(np.arange(len(parts), dtype=np.int32), sizes.astype(int))
+    del parts, ids
     starts = np.concatenate(([0], np.cumsum(sizes.astype(int))[:-1]))
     weight = np.where(toxic == 1, 0.5 / toxic.mean(), 0.5 / (1 - toxic.mean())) / len(texts)
     # Start each n-gram from how much more often toxic texts hold it, held back where few texts do.
-    pairs = np.unique(owner.repeat(BLOCK) * (len(parts) + 1) + blocks.ravel() + 1)
-    text_of, word = pairs // (len(parts) + 1), pairs % (len(parts) + 1) - 1
-    text_of, word = text_of[word >= 0], word[word >= 0]
-    runs = np.repeat(starts[word] - np.concatenate(([0], np.cumsum(sizes[word].astype(int))[:-1])),
-                     sizes[word].astype(int)) + np.arange(int(sizes[word].sum()))
-    held = np.unique(text_of.repeat(sizes[word].astype(int)) * BUCKETS + flat[runs])
-    with_toxic = np.bincount(held % BUCKETS, toxic[held // BUCKETS], BUCKETS)
-    with_clean = np.bincount(held % BUCKETS, minlength=BUCKETS) - with_toxic
+    with_clean, with_toxic = texts_with
     lean = np.log((with_toxic + 1) / (toxic.sum() + 2)) - np.log((with_clean + 1) / ((1 - toxic).sum() + 2))
-    texts_with = with_toxic + with_clean
-    lean *= texts_with / (texts_with + RARE_TEXTS)
+    lean *= texts_with.sum(0) / (texts_with.sum(0) + RARE_TEXTS)
     table += (lean[:, None] * 0.5 / DIMENSIONS).astype(np.float32)
     softmax *= 2 * START_SCALE
     seen = np.zeros((BUCKETS, 1), np.float32)

@@ -141,7 +141,8 @@ def components(edges: DataFrame) -> DataFrame:
     Alternating large and small stars: each step links a node's neighbours to
     its smallest one, until nothing changes. Hot nodes are reduced by a minimum.
     """
-    edges = edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
+    edges = _stored(edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(),
+                    "edges")
     before = None
     while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))

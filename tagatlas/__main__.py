@@ -37,6 +37,7 @@ def _parser() -> argparse.ArgumentParser:
     tt.add_argument("--keep-empty", action="store_true", help="classic split rule: inner empty tags count")
     tt.add_argument("--decode", action="store_true", help="URL-decode tags after splitting")
     tt.add_argument("--drop-malformed", action="store_true")
+    tt.add_argument("--strict-coordinates", action="store_true", help="fail on a line without usable coordinates")
 
     st = sub.add_parser("top-tags-staged", help="store full counts, then rank them")
     st.add_argument("input")
@@ -75,7 +76,7 @@ def main(argv: list[str] | None = None) -> int:
         lines = read_photo_files(spark, args.input)
         regions = read_regions(spark, args.regions)
         if args.job == "top-tags":
-            top_tags_job(spark, lines, regions, args.k, out_dir=args.output, on_malformed=mode, order=args.order,
+            top_tags_job(spark, lines, regions, args.k, out_dir=args.output, on_malformed=mode, order=args.order, on_bad_coord="fail" if args.strict_coordinates else "null",
                          keep_empty=args.keep_empty, decode=args.decode)
         else:
             top_tags_staged_job(spark, lines, regions, args.k, counts_path=args.counts, out_dir=args.output,

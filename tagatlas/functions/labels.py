@@ -6,9 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def pair_label(group: str, key: str) -> Column:
+def pair_label(group: Column | str, key: Column | str) -> Column:
     """``'(' + group + ',' + key + ')'`` with no spaces, quoting or escaping."""
-    return F.concat(F.lit("("), F.col(group), F.lit(","), F.col(key), F.lit(")"))
+    group, key = (F.col(c) if isinstance(c, str) else c for c in (group, key))
+    return F.concat(F.lit("("), group, F.lit(","), key, F.lit(")"))
 
 
 def summary_item(key: str, value: str) -> Column:

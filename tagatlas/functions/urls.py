@@ -13,4 +13,5 @@ from pyspark.sql import functions as F
 
 def url_decode_or_raw(c: Column | str) -> Column:
     col = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(F.try_url_decode(col), col)
+    # The decoder itself would accept signs as hex digits.
+    return F.when(col.rlike("%(?![0-9A-Fa-f]{2})"), col).otherwise(F.coalesce(F.try_url_decode(col), col))

@@ -51,31 +51,27 @@ def _finite(c: Column) -> Column:
     return F.abs(c) < F.lit(float("inf"))
 
 
-def region_grid(regions: DataFrame, cell_deg: float = DEFAULT_CELL_DEG) -> DataFrame:
-    """One row per grid cell: the boxes touching it, as an array of box structs."""
+def cell_boxes(regions: DataFrame, cell_deg: float = DEFAULT_CELL_DEG) -> DataFrame:
+    """One row per grid cell and box touching it; boxes that can contain no point are left out."""
     if not cell_deg > 0:
         raise ValueError(f"cell_deg must be positive, got {cell_deg}")
-    finite = F.lit(True)
-    for c in ("min_lat", "max_lat", "min_lon", "max_lon", "centre_lat", "centre_lon"):
-        finite = finite & _finite(F.col(c))
-    boxes = regions.filter(
-        finite & (F.col("min_lat") <= F.col("max_lat")) & (F.col("min_lon") <= F.col("max_lon"))
-    )
-    box = F.struct("region_id", "code", "min_lat", "max_lat", "min_lon", "max_lon", "centre_lat", "centre_lon")
-    per_lat = boxes.select(
-        box.alias("box"),
-        F.explode(F.sequence(_cell(F.col("min_lat"), cell_deg, 90.0), _cell(F.col("max_lat"), cell_deg, 90.0)))
-        .alias(_CELL_LAT),
-        F.col("min_lon"),
-        F.col("max_lon"),
-    )
-    per_cell = per_lat.select(
-        "box",
-        _CELL_LAT,
-        F.explode(F.sequence(_cell(F.col("min_lon"), cell_deg, 180.0), _cell(F.col("max_lon"), cell_deg, 180.0)))
-        .alias(_CELL_LON),
-    )
-    return per_cell.groupBy(_CELL_LAT, _CELL_LON).agg(F.collect_list("box").alias(_BOXES))
+    edges = ("min_lat", "max_lat", "min_lon", "max_lon")
+    boxes = regions.filter((F.col("min_lat") <= F.col("max_lat")) & (F.col("min_lon") <= F.col("max_lon")))
+    for c in edges:
+        boxes = boxes.filter(~F.isnan(c))
+    box = F.struct("region_id", "code", *edges, "centre_lat", "centre_lon")
+
+    def cells(axis: str, limit: float) -> Column:
+        low, high = F.col(f"min_{axis}"), F.col(f"max_{axis}")
+        return F.explode(F.sequence(_cell(low, cell_deg, limit), _cell(high, cell_deg, limit)))
+
+    per_lat = boxes.select(box.alias("box"), cells("lat", 90.0).alias(_CELL_LAT), "min_lon", "max_lon")
+    return per_lat.select("box", _CELL_LAT, cells("lon", 180.0).alias(_CELL_LON))
+
+
+def region_grid(regions: DataFrame, cell_deg: float = DEFAULT_CELL_DEG) -> DataFrame:
+    """One row per grid cell: the boxes touching it, as an array of box structs."""
+    return cell_boxes(regions, cell_deg).groupBy(_CELL_LAT, _CELL_LON).agg(F.collect_list("box").alias(_BOXES))
 
 
 @dataclass(frozen=True)
@@ -97,7 +93,9 @@ def prepare_regions(
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
 ) -> RegionIndex:
     """Build the cell grid of ``regions`` and decide, by its measured size, whether to broadcast it."""
-    grid, broadcast = bounded_broadcast(region_grid(regions, cell_deg), max_broadcast_rows)
+    grid, broadcast = bounded_broadcast(
+        region_grid(regions, cell_deg), max_broadcast_rows, measured=cell_boxes(regions, cell_deg)
+    )
     return RegionIndex(grid, broadcast, cell_deg)
 
 

@@ -9,18 +9,15 @@ from pyspark.sql import functions as F
 DEFAULT_MAX_BROADCAST_ROWS = 200_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
-    """A broadcast copy of ``df`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+def bounded_broadcast(
+    df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS, measured: DataFrame | None = None
+) -> tuple[DataFrame, bool]:
+    """``df`` marked for broadcast when ``measured`` (default: itself) has at most ``max_rows`` rows, else unchanged.
 
-    At most ``max_rows + 1`` rows are fetched, so the check itself is bounded.
-    A broadcast join gathers its build side on the driver in any case; fetching
-    it here once, in the same step that proves its size, turns it into a local
-    table that the planner broadcasts without another job. Beyond the bound the
-    caller's join stays a shuffle join, which adaptive execution can split
-    when keys are skewed.
+    ``measured`` serves tables whose rows gather others, such as arrays: pass the
+    rows before they are gathered. Counting stops at ``max_rows + 1`` and no row
+    reaches the caller. Beyond the bound the join stays a shuffle join, which
+    adaptive execution can split when keys are skewed.
     """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) <= max_rows:
-        local = df.sparkSession.createDataFrame(rows, df.schema)
-        return F.broadcast(local), True
-    return df, False
+    small = (df if measured is None else measured).limit(max_rows + 1).count() <= max_rows
+    return (F.broadcast(df) if small else df), small

@@ -269,3 +269,21 @@ def ingest_quality_per_file(lines: DataFrame, regions: DataFrame) -> DataFrame:
 def ingest_quality_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines, valid and located records, and tag occurrences per photo source file."""
     return ingest_quality_per_file(photo_lines(spark, tables_dir), country_boxes(spark, tables_dir))
+
+
+REGION_LOOKUP_POINTS_SQL = """
+SELECT p.*, b.code AS country, b.region_id
+FROM named_points p
+LEFT JOIN LATERAL (
+  SELECT code, region_id FROM country_boxes
+  WHERE p.lat BETWEEN min_lat AND max_lat AND p.lon BETWEEN min_lon AND max_lon
+  ORDER BY sqrt((centre_lat - p.lat) * (centre_lat - p.lat) + (centre_lon - p.lon) * (centre_lon - p.lon)), region_id
+  LIMIT 1
+) b ON true
+"""
+
+
+def region_lookup_points_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The region of each named point; null where no box contains it or a coordinate is missing."""
+    points = read_table(spark, tables_dir, "named_points").select("point_id", "name", "lat", "lon")
+    return assign_region(points, country_boxes(spark, tables_dir))

@@ -7,9 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tagatlas.schemas import PHOTO_FIELD_COUNT, TYPED_PHOTO_SCHEMA
+from tagatlas.schemas import PHOTO_FIELD_COUNT
 from tagatlas.session import new_run_dir, read_table
+from tagatlas.sources.files import refuse_existing
 from tagatlas.sources.photos import (
+    key_columns,
     check_records,
     malformed_lines,
     parse_photo_lines,
@@ -89,20 +91,22 @@ def photo_ingest_job(
     leaves no table. Drop mode writes in a single pass and counts the skipped
     lines with an observation on that same pass.
     """
+    refuse_existing(spark, out_path)
+    keep = key_columns(lines)
+    typed = parse_photo_lines(lines, keep=keep, on_malformed="drop")
     if on_malformed == "fail":
         check_records(lines)
-        typed = parse_photo_lines(lines, on_malformed="drop")
         typed.write.mode("errorifexists").parquet(out_path)
         malformed = 0
     elif on_malformed == "drop":
         obs = Observation("photo_ingest")
         valid = has_width(F.col("line"), PHOTO_FIELD_COUNT)
         observed = lines.observe(obs, F.sum(F.when(valid, 0).otherwise(1)).alias("malformed"))
-        parse_photo_lines(observed, on_malformed="drop").write.mode("errorifexists").parquet(out_path)
+        parse_photo_lines(observed, keep=keep, on_malformed="drop").write.mode("errorifexists").parquet(out_path)
         malformed = int(obs.get.get("malformed") or 0)
     else:
         raise ValueError(f"on_malformed must be 'fail' or 'drop', got {on_malformed!r}")
-    return IngestResult(spark.read.schema(TYPED_PHOTO_SCHEMA).parquet(out_path), malformed, out_path)
+    return IngestResult(spark.read.schema(typed.schema).parquet(out_path), malformed, out_path)
 
 
 @dataclass
@@ -118,16 +122,17 @@ def photo_ingest_quarantine_job(
     """Split lines into a typed table of valid records and a quarantine of malformed lines.
 
     Each input row lands in exactly one output: the two writes use complementary
-    predicates on the same field count. The quarantine keeps file_name,
-    line_offset, n_fields and the line unchanged.
+    predicates on the same field count. The quarantine keeps the line unchanged,
+    with its field count and where it stands.
     """
+    refuse_existing(spark, typed_path, quarantine_path)
     obs = Observation("photo_ingest_valid")
-    typed = parse_photo_lines(lines, on_malformed="drop")
+    typed, bad = parse_photo_lines(lines, keep=key_columns(lines), on_malformed="drop"), malformed_lines(lines)
     typed.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(typed_path)
-    malformed_lines(lines).write.mode("errorifexists").parquet(quarantine_path)
+    bad.write.mode("errorifexists").parquet(quarantine_path)
     return QuarantineResult(
-        spark.read.schema(TYPED_PHOTO_SCHEMA).parquet(typed_path),
-        spark.read.schema("file_name STRING, line_offset BIGINT, n_fields INT, line STRING").parquet(quarantine_path),
+        spark.read.schema(typed.schema).parquet(typed_path),
+        spark.read.schema(bad.schema).parquet(quarantine_path),
         int(obs.get.get("rows") or 0),
     )
 
@@ -172,3 +177,16 @@ def photo_quarantine_from_tables(spark: SparkSession, tables_dir: str) -> DataFr
     run = new_run_dir(spark, "photo_quarantine")
     res = photo_ingest_quarantine_job(spark, photo_lines(spark, tables_dir), f"{run}/typed", f"{run}/quarantine")
     return res.quarantine
+
+
+def unusable_coordinate_lines(lines: DataFrame) -> DataFrame:
+    """Valid lines whose lat or lon is not a finite number: where they stand, photo_id, and both as written."""
+    typed = parse_photo_lines(lines.withColumn("_raw", F.col("line")), keep=("file_name", "line_offset", "_raw"))
+    raw = F.split("_raw", "\t", -1)
+    return typed.filter(F.col("lat").isNull() | F.col("lon").isNull()).select(
+        "file_name", "line_offset", "photo_id", raw[10].alias("lon_text"), raw[11].alias("lat_text"))
+
+
+def unusable_coordinate_lines_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every valid photo line that cannot be located for want of usable coordinates."""
+    return unusable_coordinate_lines(photo_lines(spark, tables_dir))

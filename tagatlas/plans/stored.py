@@ -27,7 +27,8 @@ from tagatlas.sources.counts import (
     store_batches,
     write_counts,
 )
-from tagatlas.sources.sinks import pair_line, read_pairs, write_sharded
+from tagatlas.sources.files import refuse_existing
+from tagatlas.sources.sinks import on_one_line, pair_line, write_sharded
 from tagatlas.functions.labels import pair_label
 
 MERGE_PARTIAL_COUNTS_SQL = "SELECT country, tag, CAST(sum(n) AS BIGINT) AS n FROM tag_count_batches GROUP BY country, tag"
@@ -131,19 +132,16 @@ def store_and_reload(spark: SparkSession, counts: DataFrame, path: str) -> DataF
 def write_sharded_counts(spark: SparkSession, counts: DataFrame, out_dir: str, *, shards: int = 3) -> DataFrame:
     """``(country,tag)<TAB>n`` lines in ``shards`` files: each country in one, sorted by country then tag.
 
-    Returns the written lines parsed back into ``country, tag, n``.
+    The counts are stored once as a table; the lines are written from it, and it
+    is returned. Tabs and line breaks inside a code or tag are percent-encoded in the lines only.
     """
+    refuse_existing(spark, out_dir)
+    kept = store_and_reload(spark, counts, new_run_dir(spark, "counts"))
     write_sharded(
-        counts, out_dir, pair_line(pair_label("country", "tag"), "n"),
+        kept, out_dir, pair_line(pair_label(on_one_line("country"), on_one_line("tag")), "n"),
         shards=shards, by=["country"], order=["country", "tag"],
     )
-    back = read_pairs(spark, out_dir)
-    label = r"^\(([^,]*),(.*)\)$"
-    return back.select(
-        F.regexp_extract("key", label, 1).alias("country"),
-        F.regexp_extract("key", label, 2).alias("tag"),
-        F.col("value").cast("bigint").alias("n"),
-    )
+    return kept
 
 
 def incremental_count_merge(
@@ -159,7 +157,7 @@ def incremental_count_merge(
 
     ``stored`` holds the earlier batches (left unchanged); new batches go to
     ``store_path``. The batch key defaults to a fingerprint of the new lines'
-    (file_name, line_offset) pairs, so running again for the same input, after a
+    names, offsets and texts, so running again for the same input, after a
     stop or after success, adds nothing. The fingerprint is observed during the
     counting pass itself, and the (small) counts are staged in the shared folder
     until the key is known, so the new lines are read once. Returns
@@ -167,7 +165,7 @@ def incremental_count_merge(
     """
     if batch_key is None:
         obs = Observation("new_lines")
-        observed = new_lines.observe(obs, *fingerprint_columns(["file_name", "line_offset"]))
+        observed = new_lines.observe(obs, *fingerprint_columns(["file_name", "line_offset", "line"]))
         stage = new_run_dir(spark, "new_counts")
         write_counts(tag_counts_per_country(observed, regions), stage)
         new_counts = read_counts(spark, stage)

@@ -11,7 +11,7 @@ ordered by country then rank.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tagatlas.functions.labels import pair_label
@@ -23,10 +23,10 @@ from tagatlas.operators.tokens import explode_tags
 from tagatlas.plans.geocode import REVERSE_GEOCODE_SQL, TYPED_GEOCODED_SQL, country_boxes, typed_points
 from tagatlas.plans.photos import VALID_PHOTO_LINES_SQL, photo_lines
 from tagatlas.session import new_run_dir, read_table
-from tagatlas.sources.counts import read_counts, write_counts
-from tagatlas.sources.files import is_committed
-from tagatlas.sources.photos import select_photo_fields
-from tagatlas.sources.sinks import pair_line, write_sharded
+from tagatlas.sources.counts import fingerprint_columns, fingerprint_text, read_counts, write_counts
+from tagatlas.sources.files import is_committed, refuse_existing
+from tagatlas.sources.photos import COORDINATE_MODES, select_photo_fields
+from tagatlas.sources.sinks import on_one_line, pair_line, write_sharded
 
 DEFAULT_K = 3
 OUTPUT_SHARDS = 3
@@ -106,9 +106,19 @@ def located_tag_lines(
     *,
     col: str = "user_tags",
     on_malformed: str = "drop",
+    on_bad_coord: str = "null",
 ) -> DataFrame:
-    """Valid lines some box contains: country plus the raw tag field ``col``."""
+    """Valid lines some box contains: country plus the raw tag field ``col``.
+
+    Lines without usable coordinates are unlocated; with ``on_bad_coord='fail'`` any such line raises.
+    """
+    if on_bad_coord not in COORDINATE_MODES:
+        raise ValueError(f"on_bad_coord must be one of {COORDINATE_MODES}, got {on_bad_coord!r}")
     fields = select_photo_fields(lines, ["lat", "lon", col], keep=(), on_malformed=on_malformed)
+    if on_bad_coord == "fail":
+        usable = F.col("lat").isNotNull() & F.col("lon").isNotNull()
+        fields = fields.filter(F.when(usable, F.lit(True)).otherwise(
+            F.raise_error(F.lit("a photo line has unusable coordinates"))))
     return locate(fields, regions).select("country", col)
 
 
@@ -120,9 +130,10 @@ def tag_counts_per_country(
     keep_empty: bool = False,
     decode: bool = False,
     on_malformed: str = "drop",
+    on_bad_coord: str = "null",
 ) -> DataFrame:
     """``country, tag, n`` over located valid lines: occurrences, repeated tags and lines counted again."""
-    located = located_tag_lines(lines, regions, col=col, on_malformed=on_malformed)
+    located = located_tag_lines(lines, regions, col=col, on_malformed=on_malformed, on_bad_coord=on_bad_coord)
     return tag_counts(located, col, by=["country"], keep_empty=keep_empty, decode=decode)
 
 
@@ -136,21 +147,26 @@ def top_tags(
     keep_empty: bool = False,
     decode: bool = False,
     on_malformed: str = "drop",
+    on_bad_coord: str = "null",
 ) -> DataFrame:
     """``country, tag, n, pos``: the K tags per region by count (or, with order='key', the first K by tag)."""
     check_k(k)
     counts = tag_counts_per_country(
-        lines, regions, col=col, keep_empty=keep_empty, decode=decode, on_malformed=on_malformed
+        lines, regions, col=col, keep_empty=keep_empty, decode=decode, on_malformed=on_malformed,
+        on_bad_coord=on_bad_coord,
     )
     return top_k(counts, k, by=["country"], key="tag", order=order).select("country", "tag", "n", "pos")
 
 
 def write_ranked(ranked: DataFrame, out_dir: str, *, shards: int = OUTPUT_SHARDS) -> None:
-    """``(country,tag)<TAB>n`` lines in ``shards`` files, each country in one, ordered by country then pos."""
+    """``(country,tag)<TAB>n`` lines in ``shards`` files, each country in one, ordered by country then pos.
+
+    Tabs and line breaks that URL-decoding put into a tag are percent-encoded again.
+    """
     write_sharded(
         ranked,
         out_dir,
-        pair_line(pair_label("country", "tag"), "n"),
+        pair_line(pair_label("country", on_one_line("tag")), "n"),
         shards=shards,
         by=["country"],
         order=["country", "pos"],
@@ -165,6 +181,7 @@ def _ranked_then_written(ranked: DataFrame, out_dir: str, shards: int) -> DataFr
     job before any output folder exists.
     """
     spark = ranked.sparkSession
+    refuse_existing(spark, out_dir)
     stage = new_run_dir(spark, "ranked")
     ranked.write.parquet(stage)
     result = spark.read.schema("country STRING, tag STRING, n BIGINT, pos BIGINT").parquet(stage)
@@ -185,15 +202,19 @@ def top_tags_job(
     decode: bool = False,
     col: str = "user_tags",
     shards: int = OUTPUT_SHARDS,
+    on_bad_coord: str = "null",
 ) -> DataFrame:
     """Whole job: raw lines and boxes to the ranked rows, also written as labelled text shards.
 
     ``k < 1`` is rejected before any input is read; by default one malformed line
     fails the job and nothing is written; ``on_malformed='drop'`` skips them.
+    An existing output folder is refused before any work.
     """
     check_k(k)
+    refuse_existing(spark, out_dir)
     ranked = top_tags(
-        lines, regions, k, order=order, col=col, keep_empty=keep_empty, decode=decode, on_malformed=on_malformed
+        lines, regions, k, order=order, col=col, keep_empty=keep_empty, decode=decode, on_malformed=on_malformed,
+        on_bad_coord=on_bad_coord,
     )
     return _ranked_then_written(ranked, out_dir, shards)
 
@@ -207,19 +228,12 @@ def top_tags_parity_job(spark: SparkSession, lines: DataFrame, regions: DataFram
 
 def top_tags_combined_job(spark: SparkSession, lines: DataFrame, regions: DataFrame, k: int = DEFAULT_K, *,
                           out_dir: str, on_malformed: str = "fail") -> DataFrame:
-    """The one-pass job with each task's partial counts added by weight before they meet.
+    """The one-pass job whose partial counts are combined inside each task.
 
-    Tag occurrences carry a weight of 1; each task sums weights per (country,
-    tag) and the shuffle merges those partial sums by adding them, so the
-    counts do not depend on how the input is split or how often partial sums
-    are combined. The rows and written lines equal ``top_tags_job``'s.
+    Spark adds up a task's occurrences before the shuffle and merges the partial
+    counts by adding them, so this is ``top_tags_job`` itself.
     """
-    check_k(k)
-    located = located_tag_lines(lines, regions, on_malformed=on_malformed)
-    tags = explode_tags(located, "user_tags", keep=["country"], with_pos=False).withColumn("w", F.lit(1).cast("bigint"))
-    counts = tags.groupBy("country", "tag").agg(F.sum("w").alias("n"))
-    ranked = top_k(counts, k, by=["country"], key="tag").select("country", "tag", "n", "pos")
-    return _ranked_then_written(ranked, out_dir, OUTPUT_SHARDS)
+    return top_tags_job(spark, lines, regions, k, out_dir=out_dir, on_malformed=on_malformed)
 
 
 def top_tags_staged_job(
@@ -234,16 +248,27 @@ def top_tags_staged_job(
 ) -> DataFrame:
     """Two stages: store the full per-region counts, then rank them from storage only.
 
-    Stage one is skipped when ``counts_path`` already holds a complete count
-    table (its commit marker exists), so a rerun after a stop in stage two
-    reuses it; an incomplete earlier attempt is replaced. If stage one fails,
-    stage two never starts and no output folder is created. Every (country,
-    tag) is stored once, so one tag never fills two places.
+    Beside the counts lies a key of the lines, the regions and the options. Stage
+    one is skipped when ``counts_path`` holds the counts of the same input, so a
+    rerun after a stop in stage two reuses them. Any other existing folder, also
+    an unfinished one, is left untouched and raises. If stage one fails, stage
+    two never starts and no output folder is created.
     """
     check_k(k)
-    if not is_committed(spark, counts_path):
-        counts = tag_counts_per_country(lines, regions, on_malformed=on_malformed)
-        write_counts(counts, counts_path, mode="overwrite")
+    refuse_existing(spark, out_dir)
+    columns = fingerprint_columns(lines.columns)
+    boxes = fingerprint_text(regions.agg(*fingerprint_columns(regions.columns)).first().asDict())
+    key_path = f"{counts_path.rstrip('/')}/_input"
+    if is_committed(spark, counts_path) and is_committed(spark, key_path):
+        key = f"{fingerprint_text(lines.agg(*columns).first().asDict())} {boxes} {on_malformed}"
+        if spark.read.text(key_path).first()[0] != key:
+            raise ValueError(f"{counts_path} holds the counts of another input")
+    else:
+        refuse_existing(spark, counts_path)
+        seen = Observation("lines")
+        write_counts(tag_counts_per_country(lines.observe(seen, *columns), regions, on_malformed=on_malformed), counts_path)
+        key = f"{fingerprint_text(seen.get)} {boxes} {on_malformed}"
+        spark.createDataFrame([(key,)], "value string").coalesce(1).write.text(key_path)
     stored = read_counts(spark, counts_path)
     ranked = top_k(stored, k, by=["country"], key="tag").select("country", "tag", "n", "pos")
     return _ranked_then_written(ranked, out_dir, OUTPUT_SHARDS)
@@ -408,49 +433,3 @@ def explode_tags_decoded_from_tables(spark: SparkSession, tables_dir: str) -> Da
     """Tag occurrences of each valid photo line, URL-decoded after splitting."""
     return line_tags(photo_lines(spark, tables_dir), decode=True)
 
-
-
-def classic_partition(key: str, partitions: int) -> Column:
-    """Partition a classic MapReduce job assigns a text key to: (hash & 0x7fffffff) % partitions.
-
-    The key's hash runs over its UTF-8 bytes: starting from 1, each signed byte
-    b gives h = 31 * h + b in 32-bit arithmetic. It is computed modulo 2^32 in
-    64-bit integers, where masking the sign bit is the remainder by 2^31.
-    """
-    k = f"`{key}`"
-    return F.expr(
-        f"""pmod(aggregate(
-              IF(octet_length({k}) = 0, array(),
-                 transform(sequence(0, octet_length({k}) - 1),
-                           i -> CAST(conv(substr(hex(encode({k}, 'UTF-8')), 2 * i + 1, 2), 16, 10) AS INT))),
-              CAST(1 AS BIGINT),
-              (h, b) -> pmod(h * 31 + IF(b > 127, b - 256, b), 4294967296)),
-            2147483648) % {int(partitions)}"""
-    ).cast("int")
-
-
-def classic_reducer_layout(ranked: DataFrame, *, reducers: int = OUTPUT_SHARDS) -> DataFrame:
-    """Where each ranked line lands in classic reducer output: file_name, line_no, line.
-
-    Files are ``part-r-NNNNN``, one per reducer; a country goes to the reducer
-    its key hashes to; within a file lines follow the byte order of the country
-    and then the tag, as the reducer's sorted input and its ascending queue
-    deliver them. ``line_no`` counts from 1 within each file. The input holds at
-    most K rows per region, so each file's numbering window is small.
-    """
-    shard = classic_partition("country", reducers)
-    lines = ranked.select(
-        F.format_string("part-r-%05d", shard).alias("file_name"),
-        "country",
-        "tag",
-        F.concat(pair_label("country", "tag"), F.lit("\t"), F.col("n").cast("string")).alias("line"),
-    )
-    w = Window.partitionBy("file_name").orderBy("country", "tag")
-    return lines.select("file_name", F.row_number().over(w).cast("bigint").alias("line_no"), "line")
-
-
-def classic_layout_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Classic three-reducer file layout of the first-3-tags-by-tag result (empty tags kept)."""
-    ranked = top_tags(photo_lines(spark, tables_dir), country_boxes(spark, tables_dir), DEFAULT_K,
-                      order="key", keep_empty=True)
-    return classic_reducer_layout(ranked)

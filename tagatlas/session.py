@@ -32,6 +32,8 @@ def shared_dir(spark: SparkSession) -> str:
         current = sc.getCheckpointDir() if sc is not None else None
         if current:
             return current.rstrip("/")
+        if sc is not None and not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         base = f"{warehouse.rstrip('/')}/{_WORK_SUBDIR}"
     if sc is not None and sc.getCheckpointDir() is None:
@@ -49,23 +51,6 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread_input(df, min_partitions: int | None = None):
-    """Repartition a scan that yields fewer splits than the cluster has task slots.
-
-    A small table stored as one file and one row group is read by a single
-    task, which then also runs every narrow step after the scan. Large inputs
-    already have many splits and are returned unchanged, so this never adds a
-    shuffle where the data is big.
-    """
-    sc = _context(df.sparkSession)
-    if sc is None:
-        return df
-    target = min_partitions or sc.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def read_table(spark: SparkSession, tables_dir: str, name: str):
-    """A Parquet table of a table folder, spread over the task slots when it is under-split."""
-    return spread_input(spark.read.parquet(table_path(tables_dir, name)))
+    """A Parquet table of a table folder."""
+    return spark.read.parquet(table_path(tables_dir, name))

@@ -13,12 +13,13 @@ Two layouts:
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagatlas.schemas import COUNT_SCHEMA
+from tagatlas.sources.files import committed_folders, matching_folders
 
+BATCH_FOLDERS = "batch_id=*"
 BATCH_ROW_SCHEMA = "country STRING, tag STRING, n BIGINT, batch_key STRING"
 
 
@@ -33,11 +34,11 @@ def read_counts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_batches(spark: SparkSession, store_path: str) -> DataFrame | None:
-    """All batches of a store as ``batch_id, country, tag, n, batch_key``; None when the store is empty."""
-    try:
-        df = spark.read.parquet(store_path)
-    except AnalysisException:
+    """All finished batches of a store as ``batch_id, country, tag, n, batch_key``; None when the store is empty."""
+    folders = committed_folders(spark, f"{store_path.rstrip('/')}/{BATCH_FOLDERS}")
+    if not folders:
         return None
+    df = spark.read.option("basePath", store_path).parquet(*folders)
     return df.select(F.col("batch_id").cast("bigint").alias("batch_id"), "country", "tag",
                      F.col("n").cast("bigint").alias("n"), "batch_key")
 
@@ -64,29 +65,23 @@ def append_batch(
 ) -> int:
     """Append ``counts`` (country, tag, n) as one new batch unless ``batch_key`` is already stored.
 
-    Returns the batch id used. A new id is one above every id in the store and in
-    ``earlier``; it is chosen before writing, so a write stopped before its commit
-    leaves no visible rows and the rerun picks the same id and replaces the
-    partial files. The batch folder is written with Spark's commit protocol, so
-    readers see either the whole batch or none of it.
+    Returns the batch id used. A new id is one above every id in ``earlier`` and
+    every folder of the store, so an unfinished batch is neither read nor touched.
     """
     own = read_batches(spark, store_path)
     if own is not None:
         seen = own.filter(F.col("batch_key") == batch_key).select("batch_id").limit(1).collect()
         if seen:
             return int(seen[0]["batch_id"])
-    ids = [d.select("batch_id") for d in (earlier, own) if d is not None]
-    top = None
-    if ids:
-        allids = ids[0]
-        for d in ids[1:]:
-            allids = allids.unionByName(d)
-        top = allids.agg(F.max("batch_id")).first()[0]
-    batch_id = 0 if top is None else int(top) + 1
+    folders = matching_folders(spark, f"{store_path.rstrip('/')}/{BATCH_FOLDERS}")
+    ids = [int(f.rsplit("=", 1)[1]) for f in folders]
+    if earlier is not None and (top := earlier.agg(F.max("batch_id")).first()[0]) is not None:
+        ids.append(int(top))
+    batch_id = max(ids, default=-1) + 1
     (
         counts.select("country", "tag", F.col("n").cast("bigint").alias("n"))
         .withColumn("batch_key", F.lit(batch_key))
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .parquet(f"{store_path.rstrip('/')}/batch_id={batch_id}")
     )
     return batch_id

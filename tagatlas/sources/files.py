@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -17,14 +16,30 @@ def list_files(spark: SparkSession, path: str, glob: str | None = None) -> DataF
     return reader.load(path).select("path", "length")
 
 
-def is_committed(spark: SparkSession, path: str) -> bool:
-    """Whether a Spark write to ``path`` finished: its ``_SUCCESS`` marker exists.
+def matching_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob pattern on the cluster's file system."""
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(path)
+    return [status.getPath().toString() for status in found or []]
+
 
-    The marker is written last, after every data file has been committed, so a
-    write stopped midway is never mistaken for a complete table.
+def committed_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders matching ``pattern`` whose Spark write has finished.
+
+    The ``_SUCCESS`` marker is written last, after every data file has been
+    committed, so a write stopped midway is never mistaken for a complete table.
     """
-    try:
-        spark.read.text(f"{path.rstrip('/')}/_SUCCESS")
-        return True
-    except AnalysisException:
-        return False
+    return [p.rsplit("/", 1)[0] for p in matching_folders(spark, f"{pattern.rstrip('/')}/_SUCCESS")]
+
+
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to ``path`` finished."""
+    return bool(committed_folders(spark, path))
+
+
+def refuse_existing(spark: SparkSession, *paths: str) -> None:
+    """Raise before any work is done if an output path exists already."""
+    for path in paths:
+        if matching_folders(spark, path.rstrip("/")):
+            raise FileExistsError(f"output path already exists: {path}")

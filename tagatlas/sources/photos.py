@@ -97,12 +97,17 @@ def select_photo_fields(lines: DataFrame, fields: list[str], *, line_col: str =
     return with_parts.select(*keep, *[_typed_field(parts, *index[f]).alias(f) for f in fields])
 
 
+def key_columns(lines: DataFrame) -> tuple[str, ...]:
+    """The columns saying where a line stands that ``lines`` has: files read as text carry no offsets."""
+    return tuple(c for c in ("file_name", "line_offset") if c in lines.columns)
+
+
 def malformed_lines(lines: DataFrame, *, line_col: str = "line") -> DataFrame:
-    """Every line that is not a 23-field record: file_name, line_offset, n_fields, line."""
+    """Every line that is not a 23-field record: its key columns, n_fields, line."""
     return (
         with_record_width(lines, line_col)
         .filter(F.col("n_fields") != PHOTO_FIELD_COUNT)
-        .select("file_name", "line_offset", "n_fields", F.col(line_col).alias("line"))
+        .select(*key_columns(lines), "n_fields", F.col(line_col).alias("line"))
     )
 
 
@@ -111,11 +116,12 @@ def check_records(lines: DataFrame, *, line_col: str = "line") -> None:
 
     The scan stops as soon as one is found; a clean input is read once.
     """
-    bad = malformed_lines(lines, line_col=line_col).select("file_name", "line_offset", "n_fields").limit(1).collect()
+    bad = malformed_lines(lines, line_col=line_col).drop("line").limit(1).collect()
     if bad:
-        b = bad[0]
+        b = bad[0].asDict()
+        place = ":".join(str(b[c]) for c in key_columns(lines))
         raise MalformedRecordError(
-            f"malformed photo line {b['file_name']}:{b['line_offset']} has {b['n_fields']} fields, "
+            f"malformed photo line {place} has {b['n_fields']} fields, "
             f"expected {PHOTO_FIELD_COUNT}"
         )
 

@@ -41,7 +41,8 @@ def read_regions(spark: SparkSession, path: str) -> DataFrame:
 
 def write_regions(regions: DataFrame, path: str) -> None:
     """Write boxes as headed CSV, the format ``read_regions`` loads."""
-    regions.select(*REGION_COLUMNS).coalesce(1).write.mode("errorifexists").option("header", "true").csv(path)
+    regions.select(*REGION_COLUMNS).coalesce(1).write.mode("errorifexists").option("header", "true").option(
+        "ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path)
 
 
 def region_box_audit(regions: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagatlas.sources.files import list_files
+from tagatlas.sources.files import list_files, refuse_existing
 
 
 def pair_line(key: Column | str, value: Column | str) -> Column:
@@ -21,6 +21,14 @@ def pair_line(key: Column | str, value: Column | str) -> Column:
     return F.concat(k, F.lit("\t"), v.cast("string"))
 
 
+def on_one_line(c: Column | str) -> Column:
+    """Text with its tabs and line breaks percent-encoded, so that it cannot split a written line."""
+    out = F.col(c) if isinstance(c, str) else c
+    for char, code in (("\t", "%09"), ("\n", "%0A"), ("\r", "%0D")):
+        out = F.replace(out, F.lit(char), F.lit(code))
+    return out
+
+
 def _top_up_shards(spark: SparkSession, path: str, shards: int) -> None:
     """Add empty part files until the folder holds ``shards`` of them.
 
@@ -63,6 +71,7 @@ def write_sharded(
     if shards < 1:
         raise ValueError(f"shards must be at least 1, got {shards}")
     spark = df.sparkSession
+    refuse_existing(spark, path)
     if shards == 1:
         from pyspark import StorageLevel
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tagatlas.sources.files import committed_folders, matching_folders
+
 EPOCH_COL = "epoch"
 
 
@@ -51,19 +53,13 @@ def read_epochs(spark: SparkSession, table_dir: str, columns: list[str]) -> Data
 def latest_partition(spark: SparkSession, table_dir: str, column: str, below: int | None = None) -> int | None:
     """Largest integer value of a ``column=<n>`` folder under ``table_dir`` (optionally below a bound).
 
-    Read from the file listing the scan would make anyway, so no Spark job runs
-    and no file footer is opened.
+    Only folder names are listed: no Spark job runs and no file is opened.
     """
-    import re
+    values = [n for n in partition_values(spark, table_dir, column) if below is None or n < below]
+    return max(values, default=None)
 
-    from pyspark.errors import AnalysisException
 
-    try:
-        files = spark.read.parquet(table_dir).inputFiles()
-    except AnalysisException:
-        return None
-    pattern = re.compile(rf"/{re.escape(column)}=(-?\d+)/")
-    values = {int(m.group(1)) for f in files for m in [pattern.search(f)] if m}
-    if below is not None:
-        values = {v for v in values if v < below}
-    return max(values) if values else None
+def partition_values(spark: SparkSession, table_dir: str, column: str, finished: bool = False) -> list[int]:
+    """The numbers of all ``column=<n>`` folders under ``table_dir``, or of those whose write has finished."""
+    find = committed_folders if finished else matching_folders
+    return [int(f.rsplit("=", 1)[1]) for f in find(spark, f"{table_dir.rstrip('/')}/{column}=*")]

@@ -16,7 +16,7 @@ from tagatlas.operators.counts import merge_counts, word_count
 from tagatlas.operators.geo import prepare_regions
 from tagatlas.plans.tags import tag_counts_per_country
 from tagatlas.schemas import PHOTO_LINE_SCHEMA, TEXT_LINE_SCHEMA
-from tagatlas.streaming.common import EPOCH_COL, epoch_path, latest_partition, read_stream, start
+from tagatlas.streaming.common import EPOCH_COL, epoch_path, latest_partition, partition_values, read_stream, start
 
 BASE_COL = "upto"
 
@@ -76,13 +76,16 @@ def current_counts(
 
 
 def compact_counts(spark: SparkSession, store_dir: str, base_dir: str, keys: list[str]) -> int | None:
-    """Fold every epoch written so far into a new snapshot ``base_dir/upto=<last epoch>``.
+    """Fold the finished epochs into a new snapshot ``base_dir/upto=<last epoch>``.
 
-    Rerunning for the same last epoch rewrites the same snapshot; epochs written
+    An epoch still being written ends the fold, so that no later read takes it
+    for covered. Rerunning for the same last epoch rewrites the same snapshot; epochs written
     meanwhile by the running stream are left for the next compaction. Returns
     the last epoch covered, or None when there is nothing to compact.
     """
-    last = latest_partition(spark, store_dir, EPOCH_COL)
+    finished = set(partition_values(spark, store_dir, EPOCH_COL, finished=True))
+    unfinished = set(partition_values(spark, store_dir, EPOCH_COL)) - finished
+    last = max((e for e in finished if e < min(unfinished, default=e + 1)), default=None)
     if last is None:
         return None
     columns = [*keys, "n"]

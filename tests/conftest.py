@@ -13,7 +13,8 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["photo_lines", "photo_meta", "country_boxes", "text_lines", "tag_count_batches", "documents"]
+TABLES = ["photo_lines", "photo_meta", "country_boxes", "text_lines", "tag_count_batches", "documents",
+          "named_points"]
 
 
 @pytest.fixture(scope="session")

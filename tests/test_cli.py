@@ -46,3 +46,19 @@ def test_top_tags_cli(spark, scratch):
     assert main(["top-tags", src, regions, parity, "2", "--order", "key", "--keep-empty"]) == 0
     assert "(WEST,art)\t1" in lines_of(parity)
     assert main(["top-tags", src, regions, os.path.join(scratch, "never"), "0"]) == 2
+
+
+def test_ingest_cli(spark, scratch):
+    src = os.path.join(scratch, "photos")
+    os.makedirs(src)
+    with open(os.path.join(src, "p.tsv"), "w", encoding="utf-8") as fh:
+        fh.write(photo_line(1, 2.0, 5.0, "zoo") + "\n")
+    assert main(["ingest", src, os.path.join(scratch, "strict")]) == 0
+    with open(os.path.join(src, "q.tsv"), "w", encoding="utf-8") as fh:
+        fh.write("not a record\n")
+    assert main(["ingest", src, os.path.join(scratch, "dropped"), "--drop-malformed"]) == 0
+    bad = os.path.join(scratch, "bad")
+    assert main(["ingest", src, os.path.join(scratch, "split"), "--quarantine", bad]) == 0
+    for name in ("strict", "dropped", "split"):
+        assert [r["photo_id"] for r in spark.read.parquet(os.path.join(scratch, name)).collect()] == [1]
+    assert [r["line"] for r in spark.read.parquet(bad).collect()] == ["not a record"]

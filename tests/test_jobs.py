@@ -19,7 +19,7 @@ from tagatlas.plans.tags import (
 )
 from tagatlas.plans.words import word_count_job, word_count_sharded_job, write_word_pairs
 from tagatlas.operators.counts import word_count
-from tests.fixtures import photo_lines_df, regions_df
+from tests.fixtures import photo_line, photo_lines_df, regions_df
 
 
 def part_files(folder):
@@ -68,7 +68,7 @@ def test_existing_output_folder_is_refused(spark, scratch, tables):
     lines, boxes = tables
     out = f"{scratch}/out"
     os.makedirs(out)
-    with pytest.raises(PySparkException):
+    with pytest.raises(FileExistsError):
         top_tags_job(spark, lines, boxes, 3, out_dir=out, on_malformed="drop")
 
 
@@ -111,10 +111,38 @@ def test_staged_rerun_reuses_stored_counts(spark, scratch, tables):
     counts = f"{scratch}/counts"
     first = {tuple(r) for r in top_tags_staged_job(spark, lines, boxes, 3, counts_path=counts,
                                                    out_dir=f"{scratch}/o1", on_malformed="drop").collect()}
-    broken = spark.createDataFrame([("x", 0, "not a record")], "file_name string, line_offset bigint, line string")
-    again = {tuple(r) for r in top_tags_staged_job(spark, broken, boxes, 3, counts_path=counts,
-                                                   out_dir=f"{scratch}/o2").collect()}
+    again = {tuple(r) for r in top_tags_staged_job(spark, lines, boxes, 3, counts_path=counts,
+                                                   out_dir=f"{scratch}/o2", on_malformed="drop").collect()}
     assert first == again
+    with pytest.raises(ValueError):  # another input
+        top_tags_staged_job(spark, lines.limit(5), boxes, 3, counts_path=counts, out_dir=f"{scratch}/o3",
+                            on_malformed="drop")
+    with pytest.raises(ValueError):  # another option
+        top_tags_staged_job(spark, lines, boxes, 3, counts_path=counts, out_dir=f"{scratch}/o3")
+
+
+def test_staged_job_leaves_foreign_folder_alone(spark, scratch):
+    os.makedirs(f"{scratch}/counts")
+    with open(f"{scratch}/counts/notes.txt", "w") as f:
+        f.write("keep")
+    with pytest.raises(FileExistsError):
+        top_tags_staged_job(spark, photo_lines_df(spark), regions_df(spark), 2, counts_path=f"{scratch}/counts",
+                            out_dir=f"{scratch}/out")
+    assert os.listdir(f"{scratch}/counts") == ["notes.txt"]
+
+
+def test_decoded_line_break_stays_on_one_line(spark, scratch):
+    lines = photo_lines_df(spark).limit(0).union(spark.createDataFrame(
+        [("f", 0, photo_line(1, 2.0, 5.0, "a%0Ab"))], "file_name string, line_offset bigint, line string"))
+    rows = top_tags_job(spark, lines, regions_df(spark), 3, out_dir=f"{scratch}/out", decode=True).collect()
+    assert [r["tag"] for r in rows] == ["a\nb"]
+    assert [r["value"] for r in spark.read.text(f"{scratch}/out").collect()] == ["(WEST,a%0Ab)\t1"]
+
+
+def test_strict_coordinates_fail_and_leave_no_output(spark, scratch):
+    with pytest.raises(PySparkException):
+        top_tags_job(spark, photo_lines_df(spark), regions_df(spark), 3, out_dir=f"{scratch}/out", on_bad_coord="fail")
+    assert not os.path.exists(f"{scratch}/out")
 
 
 def test_staged_first_stage_failure_leaves_no_output(spark, scratch):

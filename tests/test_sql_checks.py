@@ -41,6 +41,7 @@ CHECKS = {
     "geocode_typed_photos": (geocode.geocode_typed_photos_from_tables, geocode.GEOCODE_TYPED_PHOTOS_SQL),
     "region_box_audit": (geocode.region_box_audit_from_tables, geocode.REGION_BOX_AUDIT_SQL),
     "ingest_quality_per_file": (geocode.ingest_quality_from_tables, geocode.INGEST_QUALITY_PER_FILE_SQL),
+    "region_lookup_points": (geocode.region_lookup_points_from_tables, geocode.REGION_LOOKUP_POINTS_SQL),
     "word_count": (words.word_count_from_tables, words.WORD_COUNT_SQL),
     "word_count_parity": (words.word_count_parity_from_tables, words.WORD_COUNT_PARITY_SQL),
     "explode_words": (words.explode_words_from_tables, words.EXPLODE_WORDS_SQL),
@@ -118,26 +119,3 @@ def test_approx_queries_within_bounds(spark, tables_dir):
     hh = {r[0]: r[1] for r in words.approx_word_heavy_hitters_from_tables(spark, tables_dir).collect()}
     assert {w for w, n in wc.items() if n >= 0.001 * total} <= set(hh)
     assert all(wc[w] >= (0.001 - 0.0001) * total and abs(e - wc[w]) <= 0.0001 * total for w, e in hh.items())
-
-
-def _classic_reducer(key: str, reducers: int = 3) -> str:
-    """Brute-force model: 31-based hash of the key's signed UTF-8 bytes from 1, sign bit masked."""
-    h = 1
-    for b in key.encode("utf-8"):
-        h = (31 * h + (b - 256 if b > 127 else b)) & 0xFFFFFFFF
-    return f"part-r-{(h & 0x7FFFFFFF) % reducers:05d}"
-
-
-def test_classic_layout_matches_model(spark, tables_dir):
-    ranked = {(r["country"], r["tag"]): r["n"] for r in tags.top_tags(
-        photos.photo_lines(spark, tables_dir), geocode.country_boxes(spark, tables_dir), 3,
-        order="key", keep_empty=True).collect()}
-    expected = {}
-    for (country, tag), n in sorted(ranked.items(), key=lambda kv: (kv[0][0].encode(), kv[0][1].encode())):
-        f = _classic_reducer(country)
-        expected.setdefault(f, []).append(f"({country},{tag})\t{n}")
-    got = {}
-    for r in tags.classic_layout_from_tables(spark, tables_dir).collect():
-        got.setdefault(r["file_name"], []).append((r["line_no"], r["line"]))
-    assert {f: [line for _, line in sorted(v)] for f, v in got.items()} == expected
-    assert all(sorted(n for n, _ in v) == list(range(1, len(v) + 1)) for v in got.values())

@@ -189,7 +189,9 @@ def _cross_pairs(members: DataFrame, rows: int, percent: int) -> DataFrame:
     spread = (members.withColumn("block", F.pmod(F.xxhash64("rep"), F.col("n_blocks")).cast("int"))
               .withColumn("other", F.explode(blocks))
               .withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other")))
-    return spread.groupBy("bucket", "i", "j").applyInPandas(compare, "a bigint, b bigint").distinct()
+    # Few bytes but much work: a stated number of partitions keeps them from being merged into a few tasks.
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return spread.repartition(tasks, "bucket", "i", "j").groupBy("bucket", "i", "j").applyInPandas(compare, "a bigint, b bigint").distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:

@@ -7,8 +7,8 @@ bands, and documents that agree on a band are candidates.
 
 Candidates are never expanded into all pairs of a group. Documents with equal
 shingle sets count once. In each band every document is first compared with one
-leader; only documents that this leaves in different components are compared
-with each other, block by block.
+leader; only documents that this leaves outside the largest component of their
+band are compared with all others there, block by block.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from functools import lru_cache
 from hashlib import blake2b
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +28,8 @@ from tagatlas.session import new_run_dir
 
 BANDS = 32
 MISSED = 1e-5  # highest chance that a pair right at the threshold shares no band
-BLOCK = 1000  # documents of a bucket that one task compares with as many others
+BLOCK = 1000  # documents of a bucket that one task compares with as many others,
+BLOCK_SHINGLES = 1_000_000  # or fewer if these are long
 _TILE = 2048
 
 
@@ -80,30 +80,29 @@ def signature(shingles: np.ndarray, length: int) -> np.ndarray:
 
 
 def describe_sets(docs: DataFrame, shingle_words: int, rows: int) -> DataFrame:
-    """Per document: n_shingles, set_key (equal for equal sets), bands and sketch; the last three null if empty."""
+    """Per document: n_shingles, set_key (equal for equal sets) and bands; the last two null if empty."""
 
     def measure():
         shingle = Shingler(shingle_words)
 
         def find(texts: list[str]) -> dict:
-            n, keys, bands, sketches = [], [], [], []
+            n, keys, bands = [], [], []
             for t in texts:
                 s = shingle(t)
                 n.append(len(s))
                 if not len(s):
-                    keys.append(None), bands.append(None), sketches.append(None)
+                    keys.append(None), bands.append(None)
                     continue
                 sig = signature(s, BANDS * rows)
                 keys.append(blake2b(s.tobytes(), digest_size=16).digest())
                 bands.append([xxhash.xxh3_64_intdigest(b.tobytes(), i) - 2**63
                               for i, b in enumerate(sig.reshape(BANDS, rows))])
-                sketches.append(sig.astype(np.uint8).tobytes())
             return {"n_shingles": np.array(n, np.int64), "set_key": pa.array(keys, pa.binary()),
-                    "bands": pa.array(bands, pa.list_(pa.int64())), "sketch": pa.array(sketches, pa.binary())}
+                    "bands": pa.array(bands, pa.list_(pa.int64()))}
 
         return find
 
-    return map_texts(docs, measure, "n_shingles bigint, set_key binary, bands array<bigint>, sketch binary")
+    return map_texts(docs, measure, "n_shingles bigint, set_key binary, bands array<bigint>")
 
 
 def _stored(df: DataFrame, name: str) -> DataFrame:
@@ -159,39 +158,69 @@ def components(edges: DataFrame) -> DataFrame:
         before = state
 
 
-def _cross_pairs(members: DataFrame, rows: int, percent: int) -> DataFrame:
-    """Pairs of documents that share a bucket but no component, and may be similar enough by size and sketch.
-
-    Large buckets are cut into blocks, and each task compares two of them. The
-    sketch bounds the similarity from a signature, five standard deviations wide.
+class _LinkFinder:
+    """Links between components among the documents of one group, at most one for each pair of components joined."""
+
+    def __init__(self, sets: list[np.ndarray], component: list[int], percent: int):
+        names, self.names = np.unique(component, return_inverse=True)
+        self.root = np.arange(len(names))
+        self.sizes, self.percent = np.array([len(s) for s in sets]), percent
+        self.starts = np.concatenate(([0], np.cumsum(self.sizes)[:-1]))
+        different, self.shingles = np.unique(np.concatenate(sets), return_inverse=True)
+        self.marked = np.zeros(len(different), bool)
+
+    def partners(self, k: int) -> np.ndarray:
+        """One similar enough document of every component that is not yet joined to that of document ``k``."""
+        own = self.shingles[self.starts[k]:self.starts[k] + self.sizes[k]]
+        self.marked[own] = True
+        common = np.add.reduceat(self.marked[self.shingles], self.starts, dtype=np.int64)
+        self.marked[own] = False
+        joined = self.root[self.names]
+        similar = np.flatnonzero((100 * common >= self.percent * (self.sizes + self.sizes[k] - common))
+                                 & (joined != joined[k]))
+        others, first = np.unique(joined[similar], return_index=True)
+        self.root[np.isin(self.root, others)] = joined[k]
+        return similar[first]
+
+
+def _links_between_components(placed: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Links (a, b) that join the components of documents sharing a bucket, confirmed on full sets.
+
+    In each bucket the largest component is at home. A missing link has an end
+    outside it, so only the other documents are compared with all. Both sides of a
+    large bucket are cut into blocks, and each task compares one block with another.
     """
-    length = BANDS * rows
-    least = percent / 100 - 5 * (percent / 100 * (1 - percent / 100) / length) ** 0.5
-
-    def compare(rows_in: pd.DataFrame) -> pd.DataFrame:
-        first, second = int(rows_in["i"].iloc[0]), int(rows_in["j"].iloc[0])
-        band = int(rows_in["band"].iloc[0])
-        x, y = rows_in[rows_in["block"] == first], rows_in[rows_in["block"] == second]
-        ids_x, ids_y = x["rep"].to_numpy(), y["rep"].to_numpy()
-        sketch_x, sketch_y = (np.frombuffer(b"".join(z["sketch"]), np.uint8).reshape(len(z), length) for z in (x, y))
-        n_y, comp_y = y["n_shingles"].to_numpy(), y["component"].to_numpy()
-        found = []
-        for k, (rep, n, comp) in enumerate(zip(ids_x, x["n_shingles"], x["component"])):
-            other = np.flatnonzero((comp_y != comp) & (100 * np.minimum(n_y, n) >= percent * np.maximum(n_y, n))
-                                   & ((ids_y > rep) if first == second else True))
-            same = sketch_y[other] == sketch_x[k]
-            # A pair that shares several bands is reported by the first of them.
-            first_band = same.reshape(len(other), BANDS, rows).all(2).argmax(1) == band
-            found += [(min(rep, o), max(rep, o)) for o in ids_y[other[(same.mean(1) >= least) & first_band]]]
-        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
-
-    blocks = F.sequence(F.lit(0), F.col("n_blocks") - 1)
-    spread = (members.withColumn("block", F.pmod(F.xxhash64("rep"), F.col("n_blocks")).cast("int"))
-              .withColumn("other", F.explode(blocks))
-              .withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other")))
+    def blocks(documents: str, shingles: str):
+        return F.ceil(F.greatest(F.col(documents) / BLOCK, F.col(shingles) / BLOCK_SHINGLES)).cast("int")
+
+    size = F.struct(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"), "component")
+    buckets = (placed.groupBy("bucket", "component").agg(size.alias("size")).groupBy("bucket")
+               .agg(F.max("size").alias("home"), F.sum("size.n").alias("n"), F.sum("size.shingles").alias("shingles"))
+               .where("n > home.n")
+               .select("bucket", F.col("home.component").alias("home"), blocks("n", "shingles").alias("blocks"),
+                       (F.col("n") - F.col("home.n")).alias("out"), (F.col("shingles") - F.col("home.shingles")).alias("out_shingles"))
+               .withColumn("out_blocks", blocks("out", "out_shingles")).drop("out", "out_shingles"))
+    own = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")
+    own_out = F.pmod(F.xxhash64("rep", F.lit(1)), F.col("out_blocks")).cast("int")
+    as_member = F.transform(F.sequence(F.lit(0), F.col("out_blocks") - 1), lambda o: F.struct(own.alias("i"), o.alias("j")))
+    as_outsider = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: F.struct(i.alias("i"), own_out.alias("j")))
+    places = F.when(F.col("component") == F.col("home"), as_member).otherwise(F.array_union(as_member, as_outsider))
     # Few bytes but much work: a stated number of partitions keeps them from being merged into a few tasks.
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return spread.repartition(tasks, "bucket", "i", "j").groupBy("bucket", "i", "j").applyInPandas(compare, "a bigint, b bigint").distinct()
+    tasks = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = (placed.join(buckets, "bucket").select("bucket", "rep", "component", "home", F.explode(places).alias("at"))
+              .select("bucket", "at.i", "at.j", "rep", "component", "home")
+              .join(texts.withColumnRenamed("doc_id", "rep"), "rep").repartition(tasks, "bucket", "i", "j"))
+
+    def compare(group: pa.Table) -> pa.Table:
+        rep, component, home = (group.column(name).to_numpy() for name in ("rep", "component", "home"))
+        links = []
+        if (component != component[0]).any():
+            finder = _LinkFinder([*map(Shingler(shingle_words), group.column("text").to_pylist())], component, percent)
+            for k in np.flatnonzero(component != home):
+                links += [(rep[k], rep[other]) for other in finder.partners(k)]
+        return pa.table(dict(zip("ab", np.array(links, np.int64).reshape(-1, 2).T)))
+
+    return spread.groupBy("bucket", "i", "j").applyInArrow(compare, "a bigint, b bigint").distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -205,28 +234,26 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     rows = rows_per_band(percent)
     sets = _stored(describe_sets(docs, shingle_words, rows), "shingle-sets")
     usable = sets.where("set_key is not null and doc_id is not null")
-    copies = usable.groupBy("set_key").agg(F.min("doc_id").alias("rep"))
-    reps = (usable.join(copies, "set_key").where("doc_id = rep").dropDuplicates(["set_key"])
-            .select("rep", "n_shingles", "bands", "sketch"))
-    in_bands = reps.select("rep", "n_shingles", F.posexplode("bands").alias("band", "bucket"))
-    leaders = in_bands.groupBy("bucket").agg(F.min(F.struct("rep", "n_shingles")).alias("lead"), F.count("*").alias("n"))
-    shared = _stored(in_bands.join(leaders.where("n > 1"), "bucket"), "shared-buckets")
-    pairs = shared.where(f"rep <> lead.rep and 100 * least(n_shingles, lead.n_shingles) >= "
-                         f"{percent} * greatest(n_shingles, lead.n_shingles)").select(
-        F.col("lead.rep").alias("a"), F.col("rep").alias("b")).distinct()
+    # Equal sets have equal sizes and bands, so any row of a set stands for all.
+    reps = usable.groupBy("set_key").agg(F.min("doc_id").alias("rep"), F.first("n_shingles").alias("n_shingles"),
+                                         F.first("bands").alias("bands"))
+    in_bands = reps.select("rep", "n_shingles", F.explode("bands").alias("bucket"))
+    leaders = in_bands.groupBy("bucket").agg(F.min("rep").alias("lead"), F.count("*").alias("n")).where("n > 1").drop("n")
+    shared = _stored(in_bands.join(leaders, "bucket"), "shared-buckets")
+    lead_sizes = shared.where("rep = lead").select("lead", F.col("n_shingles").alias("n_lead")).distinct()
+    pairs = (shared.where("rep <> lead").select("lead", "rep", "n_shingles").distinct().join(lead_sizes, "lead")
+             .where(f"100 * least(n_shingles, n_lead) >= {percent} * greatest(n_shingles, n_lead)")
+             .select(F.col("lead").alias("a"), F.col("rep").alias("b")))
     needed = shared.select(F.col("rep").alias("doc_id")).distinct()
     texts = _stored(docs.select("doc_id", "text").join(needed, "doc_id"), "candidate-texts")
     links = _stored(verify_pairs(pairs, texts, shingle_words, percent), "links")
 
     found = components(links).withColumnRenamed("node", "rep")
-    placed = shared.select("bucket", "band", "rep", "n").join(found, "rep", "left").withColumn(
+    placed = shared.select("bucket", "rep", "n_shingles").join(found, "rep", "left").withColumn(
         "component", F.coalesce("component", "rep"))
-    open_buckets = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    members = (placed.join(open_buckets.select("bucket"), "bucket").join(reps.select("rep", "n_shingles", "sketch"), "rep")
-               .withColumn("n_blocks", F.ceil(F.col("n") / BLOCK).cast("int")))
-    more = verify_pairs(_cross_pairs(members, rows, percent), texts, shingle_words, percent)
+    more = _links_between_components(placed, texts, shingle_words, percent)
 
-    same_set = usable.join(copies, "set_key").where("doc_id <> rep").select(F.col("rep").alias("a"), F.col("doc_id").alias("b"))
+    same_set = usable.join(reps.select("set_key", "rep"), "set_key").where("doc_id <> rep").select(F.col("rep").alias("a"), F.col("doc_id").alias("b"))
     final = components(links.unionByName(more).unionByName(same_set)).withColumnRenamed("node", "doc_id")
     return (sets.select("doc_id", "n_shingles").join(final, "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))

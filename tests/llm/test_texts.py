@@ -102,7 +102,8 @@ def test_grammar_decodes_any_range():
         assert stored.ids(a, b).tolist() == ids[a:b].tolist()
 
 
-def test_near_duplicates_equal_brute_force(spark):
+def test_near_duplicates_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "BLOCK", 20)  # so that the copies below fill several blocks
     rng = random.Random(4)
     base = [str(rng.randrange(10**6)) for _ in range(200)]
     texts = ["", None, "one two", "ONE  two", *(prose(rng, 60) for _ in range(10))]

@@ -200,6 +200,7 @@ def _links_between_components(placed: DataFrame, texts: DataFrame, shingle_words
                .select("bucket", F.col("home.component").alias("home"), blocks("n", "shingles").alias("blocks"),
                        (F.col("n") - F.col("home.n")).alias("out"), (F.col("shingles") - F.col("home.shingles")).alias("out_shingles"))
                .withColumn("out_blocks", blocks("out", "out_shingles")).drop("out", "out_shingles"))
+    buckets = _stored(buckets, "open-buckets")  # for the same reason as the leaders
     own = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")
     own_out = F.pmod(F.xxhash64("rep", F.lit(1)), F.col("out_blocks")).cast("int")
     as_member = F.transform(F.sequence(F.lit(0), F.col("out_blocks") - 1), lambda o: F.struct(own.alias("i"), o.alias("j")))
@@ -235,10 +236,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     sets = _stored(describe_sets(docs, shingle_words, rows), "shingle-sets")
     usable = sets.where("set_key is not null and doc_id is not null")
     # Equal sets have equal sizes and bands, so any row of a set stands for all.
-    reps = usable.groupBy("set_key").agg(F.min("doc_id").alias("rep"), F.first("n_shingles").alias("n_shingles"),
-                                         F.first("bands").alias("bands"))
+    reps = _stored(usable.groupBy("set_key").agg(F.min("doc_id").alias("rep"), F.first("n_shingles").alias("n_shingles"),
+                                                 F.first("bands").alias("bands")), "distinct-sets")
     in_bands = reps.select("rep", "n_shingles", F.explode("bands").alias("bucket"))
-    leaders = in_bands.groupBy("bucket").agg(F.min("rep").alias("lead"), F.count("*").alias("n")).where("n > 1").drop("n")
+    # Stored, so that the join is free to split a bucket that holds a large share of all documents.
+    leaders = _stored(in_bands.groupBy("bucket").agg(F.min("rep").alias("lead"), F.count("*").alias("n"))
+                      .where("n > 1").drop("n"), "leaders")
     shared = _stored(in_bands.join(leaders, "bucket"), "shared-buckets")
     lead_sizes = shared.where("rep = lead").select("lead", F.col("n_shingles").alias("n_lead")).distinct()
     pairs = (shared.where("rep <> lead").select("lead", "rep", "n_shingles").distinct().join(lead_sizes, "lead")

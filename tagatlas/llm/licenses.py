@@ -1,7 +1,9 @@
 """License notices in documents: fixed phrases, and text blocks that contain most of a notice template.
 
-The second part is an exact set-similarity join of text lines with templates.
-Template words are ordered from rare to frequent in the corpus. A line that holds
+The second part is an exact set-similarity join of text blocks with templates. A
+block is a run of consecutive words, whatever line breaks and punctuation stand
+between them, and one starts at every template word, so no notice is ever cut.
+Template words are ordered from rare to frequent in the corpus. A block that holds
 at least THRESHOLD of a template's words must hold one of the template's first
 few in that order (prefix filter), must have enough template words at all (length
 filter), and must still be able to reach the threshold from where the first
@@ -74,22 +76,39 @@ def word_order(docs: DataFrame, templates: dict[str, str]) -> list[str]:
     return sorted(words, key=lambda w: (often.get(w, 0), w))
 
 
-def _contained(line: Column, template: str, order: list[str], threshold: float) -> Column:
-    """The share of a template's words that a line holds, or 0 where a filter rules the line out.
-
-    ``line`` is the array of the line's distinct template words in corpus order.
-    """
+def _prefix(template: str, order: list[str], threshold: float) -> tuple[list[str], int, list[str]]:
+    """A template's distinct words in corpus order, how many are needed, and the first few of which one must occur."""
     words = sorted(set(template.split()), key=order.index)
     need = ceil(threshold * len(words) - 1e-9)
-    prefix = words[:len(words) - need + 1]
-    common = F.array_intersect(line, F.array(*map(F.lit, words)))
+    return words, need, words[:len(words) - need + 1]
+
+
+def _blocks(words: Column, order: list[str], rare: list[str], width: int) -> Column:
+    """The distinct template words, in corpus order, of each run of ``width`` words that holds one of ``rare``.
+
+    Runs start at template words only: any other run holds no more than the next of these.
+    """
+    known, places = F.array(*map(F.lit, order)), F.array(*map(F.lit, range(width)))
+    # Single places are read, because slice() copies the whole array each time.
+    runs = F.transform(words, lambda word, at: F.when(F.array_contains(known, word), F.array_intersect(
+        known, F.transform(places, lambda place: F.get(words, at + place)))))
+    return F.filter(runs, lambda run: F.arrays_overlap(run, F.array(*map(F.lit, rare))))
+
+
+def _contained(block: Column, template: str, order: list[str], threshold: float) -> Column:
+    """The share of a template's words that a block holds, or 0 where a filter rules the block out.
+
+    ``block`` is the array of the block's distinct template words in corpus order.
+    """
+    words, need, prefix = _prefix(template, order, threshold)
+    common = F.array_intersect(block, F.array(*map(F.lit, words)))
     share = F.size(common) / F.lit(float(len(words)))
-    # After the first common word, at place i of the template and j of the line, only the rest can still match.
+    # After the first common word, at place i of the template and j of the block, only the rest can still match.
     reachable = F.lit(False)
     for i, word in enumerate(prefix):
-        j = F.array_position(line, word)
-        reachable = reachable | ((j > 0) & (F.least(F.lit(len(words) - i), F.size(line) - j + 1) >= need))
-    return F.when((F.size(line) >= need) & reachable & (F.size(common) >= need), share).otherwise(F.lit(0.0))
+        j = F.array_position(block, word)
+        reachable = reachable | ((j > 0) & (F.least(F.lit(len(words) - i), F.size(block) - j + 1) >= need))
+    return F.when((F.size(block) >= need) & reachable & (F.size(common) >= need), share).otherwise(F.lit(0.0))
 
 
 def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, phrases: dict[str, str] | None = None,
@@ -99,8 +118,9 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, phra
     - ``n_base`` counts the places where a phrase's words stand consecutively,
       ``first_word`` and ``last_word`` are the lowest and highest of their word
       numbers (from 0; null without a place), ``base_labels`` their labels.
-    - ``labels`` adds those of every template of which some sentence or line holds
-      at least ``threshold`` of the words. Both lists are distinct, sorted and joined by commas.
+    - ``labels`` adds those of every template of which some block of consecutive words, twice
+      as long as the longest template, holds at least ``threshold`` of the words. Line breaks and
+      punctuation do not matter. Both lists are distinct, sorted and joined by commas.
     - ``score`` is 1 where a phrase stands, else the largest share of a template found, else 0.
 
     A null text counts as empty. Every row is returned, whatever its doc_id.
@@ -110,14 +130,14 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, phra
     known = F.array(*map(F.lit, order))
     spaced = F.col("__spaced")
 
-    base = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("__text")).withColumn(
-        "__spaced", spaced_words(F.col("__text")))
-    held = F.array_intersect(known, F.split(spaced, " "))
+    base = docs.select("doc_id", spaced_words(F.coalesce("text", F.lit(""))).alias("__spaced")).withColumn(
+        "__words", F.split(spaced, " "))
+    held = F.array_intersect(known, F.col("__words"))
     words_of = [sorted(set(t.split())) for t in templates]
     possible = [F.size(F.array_intersect(F.col("__held"), F.array(*map(F.lit, w)))) >= ceil(threshold * len(w) - 1e-9)
                 for w in words_of]
-    sentences = F.split("__text", r"\n|(?<=[.!?;])\s+")
-    lines = F.transform(sentences, lambda s: F.array_intersect(known, F.split(spaced_words(s), " ")))
+    rare = sorted({w for t in templates for w in _prefix(t, order, threshold)[2]})
+    blocks = _blocks(F.col("__words"), order, rare, 2 * max(len(t.split()) for t in templates))
     places = [_starts(spaced, f" {p} ") for p in phrases]
     found = base.withColumn("__held", held).select(
         "doc_id",
@@ -128,11 +148,11 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, phra
         F.greatest(*(b for _, b in places)).alias("last_word"),
         F.array_compact(F.array(*(F.when(spaced.contains(f" {p} "), F.lit(v)) for p, v in phrases.items()))).alias(
             "__base"),
-        # Lines are only cut where the whole document holds enough of some template.
-        F.when(F.exists(F.array(*possible), lambda p: p), lines).alias("__lines"))
+        # Blocks are only formed where the whole document holds enough of some template.
+        F.when(F.exists(F.array(*possible), lambda p: p), blocks).alias("__blocks"))
 
     def largest_share(template: str) -> Column:
-        found_in = F.transform("__lines", lambda line: _contained(line, template, order, threshold))
+        found_in = F.transform("__blocks", lambda block: _contained(block, template, order, threshold))
         return F.coalesce(F.array_max(found_in), F.lit(0.0))
 
     shares = F.array(*map(largest_share, templates))

@@ -149,6 +149,19 @@ def test_license_phrases_and_notices(spark):
                     5: (3, 1, 0, 0, "reserved", "reserved")}
 
 
+def test_license_notices_across_line_breaks_and_punctuation(spark):
+    # Made-up files that carry notices in their usual layout.
+    bsd = ("# Redistribution and use in source and binary forms, with or without\n"
+           "# modification, are permitted provided that")
+    gpl = "This program is free software; you can redistribute it and/or modify\nit under the terms"
+    filler = "\n".join(["a quiet mill. "] * 50)
+    far = "released under the old bridge\n" + filler + "the mit license"
+    texts = [bsd, gpl, *(f"{'x ' * n}{filler}{bsd}\n{filler}{gpl}" for n in range(3)), far]
+    got = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    assert {r["doc_id"]: (r["labels"], r["score"]) for r in got} == {
+        0: ("bsd", 1.0), 1: ("gpl", 1.0), 2: ("bsd,gpl", 1.0), 3: ("bsd,gpl", 1.0), 4: ("bsd,gpl", 1.0), 5: ("", 0.0)}
+
+
 def test_classifiers_on_held_out_texts():
     rng = random.Random(6)
     clean = [prose(rng, rng.randint(30, 200)) for _ in range(160)]

@@ -26,7 +26,6 @@ CLASSES, PER_CLASS, HIDDEN = 40, 50, 24
 REST = CLASSES * PER_CLASS  # the id of every word outside the classes
 END = b"\n"  # no word can contain white space
 LISTED = 200_000  # most frequent words sent to every task; the counts of the others are joined
-TRAINING_SHARE = 8  # one training text in so many also trains the network
 WINDOW, STREAMS = 16, 64
 _FLUSH = 500_000
 _SHAPES = {"x": (REST + 1, 3 * HIDDEN), "u": (HIDDEN, 3 * HIDDEN), "wc": (HIDDEN, CLASSES + 1), "bc": (CLASSES + 1,),
@@ -116,23 +115,27 @@ class RecurrentModel:
         prob = _softmax(states @ p["wc"] + p["bc"])
         rows = np.arange(len(targets))
         out = np.log(prob[rows, group] + 1e-30)
+        # Words in order of their class, so that all but the products is done for all classes at once.
+        order = np.argsort(group, kind="stable")
+        borders = np.searchsorted(group[order], np.arange(CLASSES + 1)).tolist()
+        order = order[:borders[-1]]
+        parts = [(c, slice(a, b)) for c, (a, b) in enumerate(zip(borders, borders[1:])) if b > a]
+        ordered, inner = states[order], p["bw"][group[order]]
+        for c, at in parts:
+            inner[at] += ordered[at] @ p["ww"][c]
+        inner, own = _softmax(inner), (np.arange(len(order)), targets[order] % PER_CLASS)
+        out[order] += np.log(inner[own] + 1e-30)
         slope = None
         if grads is not None:
             prob[rows, group] -= 1
+            inner[own] -= 1
             grads["wc"], grads["bc"] = states.T @ prob, prob.sum(0)
             grads["ww"], grads["bw"] = np.zeros_like(p["ww"]), np.zeros_like(p["bw"])
-            slope = prob @ p["wc"].T
-        order = np.argsort(group, kind="stable")
-        borders = np.searchsorted(group[order], np.arange(CLASSES + 1))
-        for c in range(CLASSES):
-            at = order[borders[c]:borders[c + 1]]
-            if len(at):
-                inner, slot = _softmax(states[at] @ p["ww"][c] + p["bw"][c]), targets[at] % PER_CLASS
-                out[at] += np.log(inner[np.arange(len(at)), slot] + 1e-30)
-                if grads is not None:
-                    inner[np.arange(len(at)), slot] -= 1
-                    grads["ww"][c], grads["bw"][c] = states[at].T @ inner, inner.sum(0)
-                    slope[at] += inner @ p["ww"][c].T
+            slope, back = prob @ p["wc"].T, np.empty_like(ordered)
+            for c, at in parts:
+                grads["ww"][c], grads["bw"][c] = ordered[at].T @ inner[at], inner[at].sum(0)
+                back[at] = inner[at] @ p["ww"][c].T
+            slope[order] += back
         return out, slope
 
     def train(self, ids: np.ndarray, rate: float = 0.01) -> None:
@@ -148,25 +151,36 @@ class RecurrentModel:
             states, last = self.run(x, h, kept)
             _, slope = self.log_likelihood(states.reshape(-1, k), y.T.ravel(), grads)
             slope = slope.reshape(WINDOW, streams, k)
-            grads["u"], by_input = np.zeros_like(self.p["u"]), np.empty((WINDOW, streams, 3 * k), np.float32)
-            carry = np.zeros_like(h)
+            before, z, r, new, gn = map(np.stack, zip(*kept))
+            to_z, to_new, to_r = (before - new) * z * (1 - z), (1 - z) * (1 - new * new), gn * r * (1 - r)
+            dg, dn, carry = np.empty((WINDOW, streams, 3 * k), np.float32), np.empty_like(z), np.zeros_like(h)
             for t in range(WINDOW - 1, -1, -1):
-                before, z, r, new, gn = kept[t]
                 d = slope[t] + carry
-                dn = d * (1 - z) * (1 - new * new)
-                dg = np.concatenate((d * (before - new) * z * (1 - z), dn * gn * r * (1 - r), dn * r), 1)
-                by_input[t] = np.concatenate((dg[:, :2 * k], dn), 1)
-                grads["u"] += before.T @ dg
-                carry = d * z + dg @ self.p["u"].T
+                np.multiply(d, to_new[t], out=dn[t])
+                np.multiply(d, to_z[t], out=dg[t, :, :k])
+                np.multiply(dn[t], to_r[t], out=dg[t, :, k:2 * k])
+                np.multiply(dn[t], r[t], out=dg[t, :, 2 * k:])
+                carry = d * z[t] + dg[t] @ self.p["u"].T
+            grads["u"] = before.reshape(-1, k).T @ dg.reshape(-1, 3 * k)
+            dg[:, :, 2 * k:] = dn
+            order = np.argsort(x.T.ravel(), kind="stable")
+            inputs, starts = np.unique(x.T.ravel()[order], return_index=True)
             grads["x"] = np.zeros_like(self.p["x"])
-            np.add.at(grads["x"], x.T.ravel(), by_input.reshape(-1, 3 * k))
+            grads["x"][inputs] = np.add.reduceat(dg.reshape(-1, 3 * k)[order], starts, axis=0)
             h = last
-            for n, g in grads.items():
+            for n, g in grads.items():  # Adam, in place
                 m, v = moments[n]
-                g /= x.size
-                m += 0.1 * (g - m)
-                v += 0.01 * (g * g - v)
-                self.p[n] -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-4)
+                g *= 0.1 / x.size
+                m *= 0.9
+                m += g
+                v *= 0.99
+                v += np.square(g, out=g)
+                np.sqrt(v, out=g)
+                g *= (1 - 0.99**step)**-0.5
+                g += 1e-4
+                np.divide(m, g, out=g)
+                g *= rate / (1 - 0.9**step)
+                self.p[n] -= g
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
         """Natural log probability of each text, given as ids that end with END."""
@@ -241,7 +255,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     def teach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, model, seen = _Words(shared.value[0]), RecurrentModel({k: v.copy() for k, v in first.value.items()}), 0
         for batch in batches:
-            ids = np.array([words[w] for t in batch.column(0).to_pylist() for w in tokens(t or "")], np.int64)
+            ids = np.fromiter((words[w] for t in batch.column(0).to_pylist() for w in tokens(t or "")), np.int64)
             ids[(ids < 0) | (ids > REST)] = REST
             model.train(ids)
             seen += len(ids)
@@ -250,8 +264,8 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
                 "n": pa.array([seen], pa.int64()),
                 "weights": pa.array([np.concatenate([model.p[k].ravel() for k in _SHAPES])], pa.list_(pa.float32()))})
 
-    share = learn.where(F.pmod(F.xxhash64("doc_id"), F.lit(TRAINING_SHARE)) == 0).select("text")
-    params = spark.sparkContext.broadcast(_average(share.mapInArrow(teach, "n bigint, weights array<float>")) or start.p)
+    copies = learn.select("text").mapInArrow(teach, "n bigint, weights array<float>")
+    params = spark.sparkContext.broadcast(_average(copies) or start.p)
 
     def measure():
         (keys, n), model = shared.value, RecurrentModel(params.value)

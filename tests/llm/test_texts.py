@@ -191,6 +191,12 @@ def test_language_model_base_scores(docs):
     assert all(r["train_tokens"] == total and np.isfinite(r["score"]) and r["score"] < 0 for r in got)
 
 
+def test_language_model_learns_from_every_training_text(spark):
+    docs = spark.createDataFrame([(1, "tick tock " * 30_000)], "doc_id bigint, text string")
+    row = recurrent.score_texts(docs, F.lit(True)).first()
+    assert row["score"] > 0.8 * row["base_score"]  # the order of the words is learned, not only their counts
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(7)
     rows = [(i, v.tolist()) for i, v in enumerate(rng.standard_normal((400, 8)))]

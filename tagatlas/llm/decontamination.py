@@ -3,7 +3,8 @@
 If an item occurs in a document with at most k edits and is cut into k + 1
 pieces, one piece occurs unchanged (pigeonhole). An Aho-Corasick automaton finds
 all pieces of all items in one pass over each text, and only around a hit does
-Myers' bit-parallel algorithm compute the edit distance.
+Myers' bit-parallel algorithm compute the edit distance. Short items are only
+found unchanged and as whole words, since they resemble much clean text.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tagatlas.llm.rows import filter_by_text, read_texts, sliced
 
 EDIT_SHARE = 0.08  # edits allowed per character of an item
-SHORTEST_ITEM = 20  # shorter items occur by chance in clean text and are skipped
+SHORTEST_EDITED = 20  # items of fewer characters must occur unchanged, between word borders
 BLOCK_CHARS = 20_000_000  # characters of items that one pass over the documents searches for
 
 Item = tuple[int, str]
@@ -48,11 +49,17 @@ def distance_within(item: str, text: str, most: int) -> tuple[int, int] | None:
     return best
 
 
+def whole_words(text: str, start: int, end: int) -> bool:
+    """Whether text[start:end] neither begins nor ends inside a run of letters and digits."""
+    return not any(0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum() for at in (start, end))
+
+
 class ItemFinder:
-    """Finds every given item in a text within its error budget."""
+    """Finds every given item in a text within its error budget; items without any characters are left out."""
 
     def __init__(self, items: list[Item], edit_share: float = EDIT_SHARE):
-        self.items = [(i, p, int(len(p) * edit_share)) for i, t in items if len(p := plain(t)) >= SHORTEST_ITEM]
+        self.items = [(i, p, int(len(p) * edit_share) if len(p) >= SHORTEST_EDITED else 0)
+                      for i, t in items if (p := plain(t))]
         pieces: dict[str, list[tuple[int, int]]] = {}
         for n, (_, text, budget) in enumerate(self.items):
             cuts = np.linspace(0, len(text), budget + 2).astype(int).tolist()
@@ -77,6 +84,8 @@ class ItemFinder:
                 if exact.get(n):
                     continue
                 start = end + 1 - size - offset
+                if len(item) < SHORTEST_EDITED and not whole_words(text, start, end + 1):
+                    continue
                 if start >= 0 and text.startswith(item, start):
                     best[n], exact[n] = (0, start + len(item)), True
                     continue
@@ -113,8 +122,9 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and benchmark item found in it: doc_id, item_id, edits, end.
 
     ``edits`` is the edit distance after lower-casing and joining white space,
-    at most EDIT_SHARE of the item's length; ``end`` is where the occurrence ends
-    in the text treated likewise. Clean documents give no row. Null texts hold
+    at most EDIT_SHARE of the item's length, and 0 for items under SHORTEST_EDITED
+    characters, which only count as whole words; ``end`` is where the occurrence
+    ends in the text treated likewise. Clean documents give no row. Null texts hold
     nothing. Each block of items takes one pass over the documents.
     """
     schema = "doc_id bigint, item_id bigint, edits int, end bigint"

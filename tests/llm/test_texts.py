@@ -139,6 +139,15 @@ def test_benchmark_items_are_found_with_edits(spark):
     assert {r["doc_id"] for r in decontamination.drop_contaminated(docs, items).collect()} == {3, 4}
 
 
+def test_short_benchmark_items_are_found_as_whole_words(spark):
+    texts = ["Q: who  built\nthe mill? A:", "who built the mills", "who built the mil", "xwho built the mill", "who built the mill",
+             "who built the mills, who built the mill"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    items = spark.createDataFrame([(7, "Who built the mill")], "item_id bigint, text string")
+    found = {tuple(r) for r in decontamination.find_items(docs, items).collect()}
+    assert found == {(0, 7, 0, 21), (4, 7, 0, 18), (5, 7, 0, 39)}
+
+
 def test_license_phrases_and_notices(spark):
     texts = ["CC-BY, cc by cc by", "This is under the GNU General  Public\nLicense", None, "Released under the MIT License.",
              "released license the", "All rights reserved"]

@@ -76,14 +76,16 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, training: Co
 
     ``training`` says which doc_ids may be learned from. The rows are the ones
     whose id hashes lowest, so the choice does not depend on file order; texts
-    over ``max_chars`` characters are not used for fitting. Only ids are
-    chosen from the labels table, then one scan fetches the texts.
+    over ``max_chars`` characters are not used for fitting. The choice is among
+    the labelled ids whose text is in ``docs`` and short enough, so a class is
+    only short of rows if ``docs`` is. One scan finds these ids, another the texts.
     """
-    usable = labels.where(training & F.col(label).isin(0, 1)).select("doc_id", F.col(label).alias("__label")).distinct()
+    docs = docs.where(F.length("text") <= max_chars).select("doc_id", "text")
+    usable = (labels.where(training & F.col(label).isin(0, 1)).select("doc_id", F.col(label).alias("__label")).distinct()
+              .join(docs.select("doc_id"), "doc_id", "left_semi"))
     order = F.xxhash64("doc_id")
     chosen = [usable.where(F.col("__label") == c).orderBy(order, "doc_id").limit(rows_per_class) for c in (0, 1)]
     ids = chosen[0].unionByName(chosen[1])
-    found = (docs.where(F.length("text") <= max_chars).select("doc_id", "text")
-             .join(F.broadcast(ids), "doc_id").collect())
+    found = docs.join(F.broadcast(ids), "doc_id").collect()
     found.sort(key=lambda r: (r["doc_id"], r["text"]))
     return [r["text"] for r in found], np.array([r["__label"] for r in found], np.float32)

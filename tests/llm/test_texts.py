@@ -26,7 +26,7 @@ from tagatlas.llm import (
     token_counts,
     toxicity,
 )
-from tagatlas.llm.rows import read_vocabulary
+from tagatlas.llm.rows import labelled_sample, read_vocabulary
 
 WORDS = "the river ran past a quiet mill where old stones kept count of every passing boat and bird".split()
 # Made up for the tests: white space of all kinds, marker strings, control characters, one endless word.
@@ -171,6 +171,13 @@ def test_license_notices_across_line_breaks_and_punctuation(spark):
         0: ("bsd", 1.0), 1: ("gpl", 1.0), 2: ("bsd,gpl", 1.0), 3: ("bsd,gpl", 1.0), 4: ("bsd,gpl", 1.0), 5: ("", 0.0)}
 
 
+def test_training_sample_is_full_when_most_labelled_texts_are_absent(spark):
+    docs = spark.createDataFrame([(i, "long " * 9 if i < 20 else "short") for i in range(40)], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(5000)], "doc_id bigint, quality int")
+    texts, found = labelled_sample(docs, labels, "quality", F.lit(True), 8, 10)
+    assert texts == ["short"] * 16 and found.sum() == 8
+
+
 def test_classifiers_on_held_out_texts():
     rng = random.Random(6)
     clean = [prose(rng, rng.randint(30, 200)) for _ in range(160)]

@@ -18,12 +18,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagatlas.llm.rows import read_texts
+from tagatlas.llm.rows import read_texts, sliced
 from tagatlas.session import new_run_dir
 
 BREAKS = b".,;:!?\n\x0b\x0c\r"  # phrases do not reach across these
 GAPS = b" \t"
-CHUNK_WORDS = 3_000_000  # words whose stripes are built at once
+SLICE_TEXTS, CHUNK_WORDS = 2000, 1_000_000  # what a task splits, and builds stripes from, at once
 # The stripes of the words used most are cut into parts, so that no task gets such a stripe whole.
 BUSY_WORDS, BUSY_PARTS = 256, 64
 SAMPLE_SHARE = 0.01
@@ -104,7 +104,7 @@ def phrase_counts(docs: DataFrame, min_count: int, max_words: int = 3) -> DataFr
     busy = dict.fromkeys(busy_words(docs), BUSY_PARTS)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in sliced(whole, SLICE_TEXTS)):
             words, piece, text = _find_words(batch.column(1))
             coded = batch.column(0).dictionary_encode()
             langs, lang = coded.dictionary, coded.indices.to_numpy()[text].astype(np.int64)

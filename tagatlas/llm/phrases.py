@@ -23,7 +23,7 @@ from tagatlas.session import new_run_dir
 
 BREAKS = b".,;:!?\n\x0b\x0c\r"  # phrases do not reach across these
 GAPS = b" \t"
-SLICE_TEXTS, CHUNK_WORDS = 2000, 1_000_000  # what a task splits, and builds stripes from, at once
+SLICE_TEXTS, CHUNK_WORDS = 500, 250_000  # what a task splits, and builds stripes from, at once
 # The stripes of the words used most are cut into parts, so that no task gets such a stripe whole.
 BUSY_WORDS, BUSY_PARTS = 256, 64
 SAMPLE_SHARE = 0.01

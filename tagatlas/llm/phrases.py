@@ -31,8 +31,8 @@ RANK_BUCKETS = 64
 
 _KIND = np.zeros(256, np.uint8)
 _KIND[list(GAPS)], _KIND[list(BREAKS)] = 1, 2
-_SPACE = pa.scalar(" ", pa.large_string())
-_STRIPE = "lang string, word string, part int, next array<string>, n array<bigint>"
+_NOTHING = pa.scalar("", pa.large_string())
+_STRIPE = "lang string, word string, part int, outline string, n binary"
 
 
 def _find_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -52,15 +52,20 @@ def _find_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 def _stripes(words: pa.Array, piece: np.ndarray, lang: np.ndarray, langs: pa.Array, first: int, max_words: int,
              busy: dict[str, int]) -> pa.RecordBatch:
-    """The stripes of the phrases that begin at the first ``first`` words."""
+    """The stripes of the phrases that begin at the first ``first`` words.
+
+    A stripe lists its continuations as an outline, one line for each: a word that
+    follows the one above is indented by one space more. The first line is empty and
+    stands for the prefix alone.
+    """
     coded = words.dictionary_encode()
     spelled, word = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
     size, names = len(spelled), spelled.to_pylist()
-    hashes = np.fromiter((zlib.crc32(w.encode()) for w in names), np.uint64, size)
     at = np.arange(first)
     prefix, group, n = np.unique(lang[:first] * size + word[:first], return_inverse=True, return_counts=True)
-    following, mixed, owner = pa.array([""] * len(prefix), pa.large_string()), np.zeros(len(prefix), np.uint64), np.arange(len(prefix))
-    found = [(owner, following, mixed, n)]
+    lines, counts, above = [pa.array([""] * len(prefix), pa.large_string())], [n], [[]]
+    parts = np.zeros(len(prefix), np.int64)
+    level_parts = [parts]
     for length in range(2, max_words + 1):
         last = at + length - 1
         fits = last < len(word)
@@ -68,24 +73,88 @@ def _stripes(words: pa.Array, piece: np.ndarray, lang: np.ndarray, langs: pa.Arr
         at, last, group = at[fits], last[fits], group[fits]
         codes, group, n = np.unique(group * size + word[last], return_inverse=True, return_counts=True)
         before, added = codes // size, codes % size
-        next_word = spelled.take(pa.array(added))
-        following = next_word if length == 2 else pc.binary_join_element_wise(following.take(pa.array(before)), next_word, _SPACE)
-        mixed, owner = mixed[before] * np.uint64(1_000_003) + hashes[added], owner[before]
-        found.append((owner, following, mixed, n))
-    owner, mixed, n = (np.concatenate([f[i] for f in found]) for i in (0, 2, 3))
-    parts = np.fromiter((busy.get(w, 1) for w in names), np.int64, size)[prefix % size][owner]
-    part = (mixed % np.uint64(BUSY_PARTS)).astype(np.int64) % parts
-    order = np.argsort(owner * BUSY_PARTS + part, kind="stable")
-    key = (owner * BUSY_PARTS + part)[order]
+        following = spelled.take(pa.array(added))
+        if length == 2:
+            split = np.fromiter((busy.get(w, 1) for w in names), np.int64, size)[prefix % size][before]
+            hashes = np.fromiter((zlib.crc32(w.encode()) for w in names), np.int64, size)
+            level_parts.append(hashes[added] % split)
+        else:
+            following = pc.binary_join_element_wise(pa.scalar(" " * (length - 2), pa.large_string()), following, _NOTHING)
+            level_parts.append(level_parts[-1][before])
+        lines.append(following)
+        counts.append(n)
+        above.append([line[before] for line in above[-1]] + [before])
+    # Every level is in order, so the place of a line follows from what stands before it on each level.
+    places = [np.arange(len(n)) + sum(line + 1 for line in own)
+              + sum(np.searchsorted(deeper[level], np.arange(len(n))) for deeper in above[level + 1:])
+              for level, (n, own) in enumerate(zip(counts, above))]
+    order = np.empty(sum(map(len, counts)), np.int64)
+    order[np.concatenate(places)] = np.arange(len(order))
+    owner = np.concatenate([own[0] if own else np.arange(len(prefix)) for own in above])
+    key = (owner * BUSY_PARTS + np.concatenate(level_parts))[order]
+    if busy:
+        by_part = np.argsort(key, kind="stable")
+        order, key = order[by_part], key[by_part]
     heads = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1]))) if len(key) else key
-    bounds = pa.array(np.append(heads, len(key)), pa.int32())
-    following = pa.chunked_array([f[1] for f in found]).combine_chunks().take(pa.array(order))
+    bounds = np.append(heads, len(key)).astype(np.int32)
+    outline = pa.chunked_array(lines).combine_chunks().cast(pa.string()).take(pa.array(order))
+    n = np.concatenate(counts)[order].astype("<u4")
     whose = prefix[key[heads] // BUSY_PARTS]
     return pa.RecordBatch.from_pydict({
         "lang": langs.take(pa.array(whose // size)), "word": spelled.take(pa.array(whose % size)).cast(pa.string()),
         "part": pa.array(key[heads] % BUSY_PARTS, pa.int32()),
-        "next": pa.ListArray.from_arrays(bounds, following.cast(pa.string())),
-        "n": pa.ListArray.from_arrays(bounds, pa.array(n[order], pa.int64()))})
+        "outline": pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds), outline), "\n"),
+        "n": pa.BinaryArray.from_buffers(pa.binary(), len(heads), [None, pa.py_buffer(bounds * 4), pa.py_buffer(n)])})
+
+
+def _read_outlines(stripes: pa.RecordBatch, max_words: int) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """Of every line of every stripe: the stripe's row, the continuation in full, and its count."""
+    lists = pc.split_pattern(stripes.column(3), "\n")
+    row, following = pc.list_parent_indices(lists).to_numpy(), pc.list_flatten(lists)
+    depth = np.zeros(len(following), np.int64)
+    for spaces in range(1, max_words - 1):
+        depth += pc.starts_with(following, " " * spaces).to_numpy(zero_copy_only=False)
+    place = np.arange(len(following))
+    for level in range(1, max_words - 1):
+        inner = np.flatnonzero(depth == level)
+        parent = np.maximum.accumulate(np.where(depth == level - 1, place, 0))[inner]
+        full = pc.binary_join_element_wise(following.take(pa.array(parent)), pc.ascii_ltrim(following.take(pa.array(inner)), " "), " ")
+        following = pc.replace_with_mask(following, pa.array(depth == level), full)
+    return row, following, np.frombuffer(b"".join(stripes.column(4).to_pylist()), "<u4").astype(np.int64)
+
+
+def _add_up(batches: Iterator[pa.RecordBatch], min_count: int, max_words: int) -> Iterator[pa.RecordBatch]:
+    """Merge stripes, which arrive ordered by prefix and part, and give the continuations that are frequent.
+
+    The merged stripe at the end of a batch is kept, since the next batch may go on with it.
+    """
+    def frequent(heads: pa.Table, merged: pa.Table) -> pa.RecordBatch:
+        lone = pc.equal(merged["next"], "")  # a language's number of words stands in such a row
+        merged = merged.filter(pc.or_(pc.greater_equal(merged["n_sum"], min_count), lone))
+        found = heads.take(merged["key"])
+        return pa.RecordBatch.from_pydict({name: column.combine_chunks() for name, column in (
+            ("lang", found["lang"]), ("word", found["word"]), ("next", merged["next"]), ("n", merged["n_sum"]))})
+
+    head = rest = None
+    for batch in filter(len, batches):
+        heads = pa.Table.from_batches([batch.select(["lang", "word", "part"])])
+        row, following, n = _read_outlines(batch, max_words)
+        if rest is not None:
+            heads = pa.concat_tables([head, heads])
+            row = np.concatenate((np.zeros(len(rest), np.int64), row + 1))
+            following = pa.chunked_array([*rest["next"].chunks, following])
+            n = np.concatenate((rest["n_sum"].to_numpy(), n))
+        other = np.zeros(len(heads), bool)
+        for column in heads.columns:
+            other[1:] |= pc.not_equal(column[1:], column[:-1]).to_numpy()
+        key = np.cumsum(other)
+        heads = heads.take(pa.array(np.flatnonzero(other | (np.arange(len(heads)) == 0))))
+        merged = pa.table({"key": key[row], "next": following, "n": n}).group_by(["key", "next"]).aggregate([("n", "sum")])
+        going_on = pc.equal(merged["key"], len(heads) - 1)
+        yield frequent(heads, merged.filter(pc.invert(going_on)))
+        head, rest = heads[-1:], merged.filter(going_on)
+    if rest is not None:
+        yield frequent(head, rest.set_column(rest.column_names.index("key"), "key", pa.array(np.zeros(len(rest), np.int64))))
 
 
 def busy_words(docs: DataFrame) -> list[str]:
@@ -108,10 +177,10 @@ def phrase_counts(docs: DataFrame, min_count: int, max_words: int = 3) -> DataFr
             words, piece, text = _find_words(batch.column(1))
             coded = batch.column(0).dictionary_encode()
             langs, lang = coded.dictionary, coded.indices.to_numpy()[text].astype(np.int64)
-            totals = np.bincount(lang, minlength=len(langs))
+            totals = np.bincount(lang, minlength=len(langs)).astype("<u4")
             yield pa.RecordBatch.from_pydict({
                 "lang": langs, "word": pa.array([""] * len(langs)), "part": pa.array([0] * len(langs), pa.int32()),
-                "next": pa.array([[""]] * len(langs)), "n": pa.array(totals[:, None].tolist(), pa.list_(pa.int64()))})
+                "outline": pa.array([""] * len(langs)), "n": pa.array([t.tobytes() for t in totals])})
             for start in range(0, len(words), CHUNK_WORDS):
                 # The last phrases of a chunk reach into the words after it.
                 seen = slice(start, start + CHUNK_WORDS + max_words - 1)
@@ -119,10 +188,10 @@ def phrase_counts(docs: DataFrame, min_count: int, max_words: int = 3) -> DataFr
                                max_words, busy)
 
     stripes = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").mapInArrow(build, _STRIPE)
-    # Grouping by more than the exchange's columns needs no further exchange.
-    merged = (stripes.repartition("lang", "word", "part").select("lang", "word", "part", F.inline(F.arrays_zip("next", "n")))
-              .groupBy("lang", "word", "part", "next").agg(F.sum("n").alias("n")))
-    return merged.where((F.col("n") >= min_count) | (F.col("word") == "")).select("lang", "word", "next", "n")
+    return (stripes.repartition("lang", "word", "part").sortWithinPartitions("lang", "word", "part")
+            .mapInArrow(lambda batches: _add_up(batches, min_count, max_words),
+                        "lang string, word string, next string, n bigint")
+            .where((F.col("n") >= min_count) | (F.col("word") == "")))
 
 
 def mine_phrases(docs: DataFrame, *, min_count: int = 10, max_words: int = 3, subsumed_percent: int = 50,

@@ -79,8 +79,9 @@ def test_chunks_of_a_batch_share_their_border_words():
         seen = slice(start, start + 4)
         part = phrases._stripes(words[seen], piece[seen], np.zeros(len(words[seen]), np.int64), pa.array(["en"]),
                                 min(2, len(words) - start), 3, {})
-        for row in part.to_pylist():
-            found.update({(row["word"], follows): n for follows, n in zip(row["next"], row["n"])})
+        row, following, n = phrases._read_outlines(part, 3)
+        for i, follows, count in zip(row, following.to_pylist(), n):
+            found[part["word"][i].as_py(), follows] += count
     assert found == Counter({("a", ""): 4, ("b", ""): 4, ("c", ""): 3, ("a", "b"): 3, ("b", "c"): 3, ("c", "a"): 2,
                              ("a", "b c"): 2, ("b", "c a"): 2, ("c", "a b"): 1})
 

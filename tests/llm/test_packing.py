@@ -15,7 +15,8 @@ from tagatlas.llm.rows import read_vocabulary
 
 # Made up for the tests: marker strings, control characters, odd white space, an endless word.
 ODD = [None, "", " \n\t ", "A<|endoftext|>b <|startoftext|>", "x\x00y \x00 z", "é ́a ÉTÉ", "c d\u0085e\x1cf",
-       "don't CAN'T 'LL 123,456!!", "İΣ ΣΣ", "q" * 3000, "\U0001f600" * 9, "same text", "same text"]
+       "don't CAN'T 'LL 123,456!!", "İΣ ΣΣ", "q" * 3000, "\U0001f600" * 9, "same text", "same text",
+       "Straße, été. ÉTÉ! ÿ; naïve?! œuvre, a÷b, c×d. don't. <|ENDOFTEXT|> <|EndOfText|>", "<|ENDOFTEXT|>. The END."]
 
 
 @pytest.fixture(scope="module")

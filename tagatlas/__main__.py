@@ -3,7 +3,7 @@
     spark-submit --py-files tagatlas.zip tagatlas/__main__.py word-count IN OUT [--shards N]
     python -m tagatlas word-count IN OUT [--shards N]
     python -m tagatlas top-tags IN REGIONS_CSV OUT K [--order key] [--keep-empty] [--decode] [--drop-malformed]
-    python -m tagatlas top-tags-staged IN REGIONS_CSV COUNTS OUT K [--drop-malformed]
+    python -m tagatlas top-tags-staged IN REGIONS_CSV COUNTS OUT K [--drop-malformed] [--strict-coordinates]
     python -m tagatlas ingest IN OUT [--drop-malformed] [--quarantine PATH]
 
 IN is a folder of text files (photo TSV records or plain text), REGIONS_CSV a
@@ -46,6 +46,7 @@ def _parser() -> argparse.ArgumentParser:
     st.add_argument("output")
     st.add_argument("k", type=int)
     st.add_argument("--drop-malformed", action="store_true")
+    st.add_argument("--strict-coordinates", action="store_true", help="fail on a line without usable coordinates")
 
     ing = sub.add_parser("ingest", help="validate photo TSV files into a typed Parquet table")
     ing.add_argument("input")
@@ -75,12 +76,13 @@ def main(argv: list[str] | None = None) -> int:
 
         lines = read_photo_files(spark, args.input)
         regions = read_regions(spark, args.regions)
+        coordinates = "fail" if args.strict_coordinates else "null"
         if args.job == "top-tags":
-            top_tags_job(spark, lines, regions, args.k, out_dir=args.output, on_malformed=mode, order=args.order, on_bad_coord="fail" if args.strict_coordinates else "null",
-                         keep_empty=args.keep_empty, decode=args.decode)
+            top_tags_job(spark, lines, regions, args.k, out_dir=args.output, on_malformed=mode, order=args.order,
+                         on_bad_coord=coordinates, keep_empty=args.keep_empty, decode=args.decode)
         else:
             top_tags_staged_job(spark, lines, regions, args.k, counts_path=args.counts, out_dir=args.output,
-                                on_malformed=mode)
+                                on_malformed=mode, on_bad_coord=coordinates)
     elif args.job == "ingest":
         from tagatlas.plans.photos import photo_ingest_job, photo_ingest_quarantine_job
         from tagatlas.sources.photos import read_photo_files

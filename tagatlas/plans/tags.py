@@ -24,12 +24,13 @@ from tagatlas.plans.geocode import REVERSE_GEOCODE_SQL, TYPED_GEOCODED_SQL, coun
 from tagatlas.plans.photos import VALID_PHOTO_LINES_SQL, photo_lines
 from tagatlas.session import new_run_dir, read_table
 from tagatlas.sources.counts import fingerprint_columns, fingerprint_text, read_counts, write_counts
-from tagatlas.sources.files import is_committed, refuse_existing
+from tagatlas.sources.files import committed_folders, matching_folders, new_folder, refuse_existing
 from tagatlas.sources.photos import COORDINATE_MODES, select_photo_fields
 from tagatlas.sources.sinks import on_one_line, pair_line, write_sharded
 
 DEFAULT_K = 3
 OUTPUT_SHARDS = 3
+COUNTED_INPUT = "input="
 
 # SQL: valid lines with their winning region (null when unlocated) and raw tag fields.
 _GEOCODED_TAG_LINES_SQL = f"""
@@ -220,20 +221,20 @@ def top_tags_job(
 
 
 def top_tags_parity_job(spark: SparkSession, lines: DataFrame, regions: DataFrame, k: int = DEFAULT_K, *,
-                        out_dir: str, on_malformed: str = "fail") -> DataFrame:
+                        out_dir: str, on_malformed: str = "fail", on_bad_coord: str = "null") -> DataFrame:
     """The K alphabetically first tags per region with exact counts, empty tags kept (classic output)."""
     return top_tags_job(spark, lines, regions, k, out_dir=out_dir, on_malformed=on_malformed,
-                        order="key", keep_empty=True)
+                        on_bad_coord=on_bad_coord, order="key", keep_empty=True)
 
 
 def top_tags_combined_job(spark: SparkSession, lines: DataFrame, regions: DataFrame, k: int = DEFAULT_K, *,
-                          out_dir: str, on_malformed: str = "fail") -> DataFrame:
+                          out_dir: str, on_malformed: str = "fail", on_bad_coord: str = "null") -> DataFrame:
     """The one-pass job whose partial counts are combined inside each task.
 
     Spark adds up a task's occurrences before the shuffle and merges the partial
     counts by adding them, so this is ``top_tags_job`` itself.
     """
-    return top_tags_job(spark, lines, regions, k, out_dir=out_dir, on_malformed=on_malformed)
+    return top_tags_job(spark, lines, regions, k, out_dir=out_dir, on_malformed=on_malformed, on_bad_coord=on_bad_coord)
 
 
 def top_tags_staged_job(
@@ -245,32 +246,40 @@ def top_tags_staged_job(
     counts_path: str,
     out_dir: str,
     on_malformed: str = "fail",
+    on_bad_coord: str = "null",
 ) -> DataFrame:
     """Two stages: store the full per-region counts, then rank them from storage only.
 
-    Beside the counts lies a key of the lines, the regions and the options. Stage
-    one is skipped when ``counts_path`` holds the counts of the same input, so a
-    rerun after a stop in stage two reuses them. Any other existing folder, also
-    an unfinished one, is left untouched and raises. If stage one fails, stage
-    two never starts and no output folder is created.
+    The counts lie in a folder of ``counts_path`` that is named after the lines, the
+    regions and the options they come from, so name and counts are complete together
+    or not at all. A rerun for the same input reuses complete counts, wherever the
+    last run stopped, and counts anew beside unfinished ones. Counts of another
+    input, or a folder that holds anything else, stay untouched and raise. If stage
+    one fails, stage two never starts and no output folder is created.
     """
     check_k(k)
     refuse_existing(spark, out_dir)
     columns = fingerprint_columns(lines.columns)
     boxes = fingerprint_text(regions.agg(*fingerprint_columns(regions.columns)).first().asDict())
-    key_path = f"{counts_path.rstrip('/')}/_input"
-    if is_committed(spark, counts_path) and is_committed(spark, key_path):
-        key = f"{fingerprint_text(lines.agg(*columns).first().asDict())} {boxes} {on_malformed}"
-        if spark.read.text(key_path).first()[0] != key:
+    root, options = f"{counts_path.rstrip('/')}/{COUNTED_INPUT}", f"{boxes}_{on_malformed}_{on_bad_coord}"
+    complete = committed_folders(spark, f"{root}*/*")
+    if complete:
+        counted = f"{COUNTED_INPUT}{fingerprint_text(lines.agg(*columns).first().asDict())}_{options}"
+        complete = [f for f in complete if f.rstrip("/").split("/")[-2] == counted]
+        if not complete:
             raise ValueError(f"{counts_path} holds the counts of another input")
+        folder = complete[0]
     else:
-        refuse_existing(spark, counts_path)
-        seen = Observation("lines")
-        write_counts(tag_counts_per_country(lines.observe(seen, *columns), regions, on_malformed=on_malformed), counts_path)
-        key = f"{fingerprint_text(seen.get)} {boxes} {on_malformed}"
-        spark.createDataFrame([(key,)], "value string").coalesce(1).write.text(key_path)
-    stored = read_counts(spark, counts_path)
-    ranked = top_k(stored, k, by=["country"], key="tag").select("country", "tag", "n", "pos")
+        if not matching_folders(spark, f"{root}*"):
+            refuse_existing(spark, counts_path)
+        # What was read is known only after counting, so the counts wait in the shared folder until then.
+        seen, stage = Observation("lines"), new_run_dir(spark, "counts")
+        counts = tag_counts_per_country(lines.observe(seen, *columns), regions, on_malformed=on_malformed,
+                                        on_bad_coord=on_bad_coord)
+        write_counts(counts, stage)
+        folder = new_folder(f"{root}{fingerprint_text(seen.get)}_{options}")
+        write_counts(read_counts(spark, stage), folder)
+    ranked = top_k(read_counts(spark, folder), k, by=["country"], key="tag").select("country", "tag", "n", "pos")
     return _ranked_then_written(ranked, out_dir, OUTPUT_SHARDS)
 
 

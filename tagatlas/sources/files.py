@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -38,6 +40,11 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return bool(committed_folders(spark, path))
 
 
+def new_folder(parent: str, prefix: str = "") -> str:
+    """A path under ``parent`` that no earlier write has used, finished or not."""
+    return f"{parent.rstrip('/')}/{prefix}{uuid.uuid4().hex}"
+
+
 def refuse_existing(spark: SparkSession, *paths: str) -> None:
     """Raise before any work is done if an output path exists already."""
     for path in paths:

@@ -50,8 +50,7 @@ def _fail_unless_valid(line: Column, columns: list[str]) -> Column:
         where += [F.lit(" "), F.coalesce(F.col("file_name"), F.lit("?"))]
     if "line_offset" in columns:
         where += [F.lit(":"), F.coalesce(F.col("line_offset").cast("string"), F.lit("?"))]
-    message = F.concat(*where, F.lit(" has "), split_width(line).cast("string"),
-                       F.lit(f" fields, expected {PHOTO_FIELD_COUNT}"))
+    message = F.concat(*where, F.lit(f": expected {PHOTO_FIELD_COUNT}, got "), split_width(line).cast("string"))
     return F.when(has_width(line, PHOTO_FIELD_COUNT), F.lit(True)).otherwise(F.raise_error(message))
 
 
@@ -86,6 +85,14 @@ def parse_photo_lines(
     )
 
 
+def type_all_lines(lines: DataFrame) -> DataFrame:
+    """Every line with its 23 typed fields, all of them null where the line is malformed."""
+    parts = F.when(has_width(F.col("line"), PHOTO_FIELD_COUNT), F.split("line", TAB, -1))
+    split = lines.select("file_name", "line_offset", "line", parts.alias("_parts"))
+    return split.select("file_name", "line_offset", "line", *[
+        _typed_field(F.col("_parts"), i, dtype).alias(name) for i, (name, dtype) in enumerate(PHOTO_FIELDS)])
+
+
 def select_photo_fields(lines: DataFrame, fields: list[str], *, line_col: str = "line",
                         keep: tuple[str, ...] = ("file_name", "line_offset"),
                         on_malformed: str = "drop") -> DataFrame:
@@ -121,8 +128,7 @@ def check_records(lines: DataFrame, *, line_col: str = "line") -> None:
         b = bad[0].asDict()
         place = ":".join(str(b[c]) for c in key_columns(lines))
         raise MalformedRecordError(
-            f"malformed photo line {place} has {b['n_fields']} fields, "
-            f"expected {PHOTO_FIELD_COUNT}"
+            f"malformed photo line {place}: expected {PHOTO_FIELD_COUNT}, got {b['n_fields']}"
         )
 
 

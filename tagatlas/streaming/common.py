@@ -51,11 +51,12 @@ def read_epochs(spark: SparkSession, table_dir: str, columns: list[str]) -> Data
 
 
 def latest_partition(spark: SparkSession, table_dir: str, column: str, below: int | None = None) -> int | None:
-    """Largest integer value of a ``column=<n>`` folder under ``table_dir`` (optionally below a bound).
+    """Largest number of a finished ``column=<n>`` folder under ``table_dir`` (optionally below a bound).
 
-    Only folder names are listed: no Spark job runs and no file is opened.
+    A folder whose write is under way or was stopped does not count. Only folder
+    names are listed: no Spark job runs and no file is opened.
     """
-    values = [n for n in partition_values(spark, table_dir, column) if below is None or n < below]
+    values = [n for n in partition_values(spark, table_dir, column, finished=True) if below is None or n < below]
     return max(values, default=None)
 
 

@@ -9,14 +9,14 @@ from its checkpoint alone, and the store can be compacted like any other.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tagatlas.operators.counts import merge_counts, word_count
 from tagatlas.operators.geo import prepare_regions
 from tagatlas.plans.tags import tag_counts_per_country
 from tagatlas.schemas import PHOTO_LINE_SCHEMA, TEXT_LINE_SCHEMA
-from tagatlas.streaming.common import EPOCH_COL, epoch_path, latest_partition, partition_values, read_stream, start
+from tagatlas.sources.files import committed_folders, new_folder
+from tagatlas.streaming.common import EPOCH_COL, epoch_path, partition_values, read_stream, start
 
 BASE_COL = "upto"
 
@@ -43,43 +43,39 @@ def start_tag_counts(
 
 
 def _latest_base(spark: SparkSession, base_dir: str | None, columns: list[str]) -> tuple[DataFrame | None, int]:
-    """The newest compacted snapshot and the last epoch it covers (-1 when there is none)."""
-    if not base_dir:
+    """The newest finished snapshot and the last epoch it covers (-1 when there is none)."""
+    folders = committed_folders(spark, f"{base_dir.rstrip('/')}/{BASE_COL}=*/*") if base_dir else []
+    if not folders:
         return None, -1
-    upto = latest_partition(spark, base_dir, BASE_COL)
-    if upto is None:
-        return None, -1
-    return spark.read.parquet(base_dir).filter(F.col(BASE_COL) == upto).select(*columns), upto
+    upto, newest = max((int(f.rsplit("/", 2)[1].split("=")[1]), f) for f in folders)
+    return spark.read.parquet(newest).select(*columns), upto
+
+
+def _epochs(spark: SparkSession, store_dir: str, epochs: list[int], columns: list[str]) -> DataFrame | None:
+    return spark.read.parquet(*[epoch_path(store_dir, e) for e in epochs]).select(*columns) if epochs else None
 
 
 def current_counts(
     spark: SparkSession, store_dir: str, keys: list[str], *, base_dir: str | None = None
 ) -> DataFrame | None:
-    """Counts over everything processed: the newest compacted snapshot plus the epochs after it.
+    """Counts over every finished epoch: the newest finished snapshot plus the epochs after it.
 
-    Epoch folders are a partition column, so the ones a snapshot already covers
-    are pruned from the scan and reading cost stays bounded by the epochs since
-    the last compaction.
+    Epochs that a snapshot covers are not read, so reading cost stays bounded by
+    the epochs since the last compaction.
     """
     columns = [*keys, "n"]
     base, upto = _latest_base(spark, base_dir, columns)
-    from pyspark.errors import AnalysisException
-
-    try:
-        epochs = spark.read.parquet(store_dir).filter(F.col(EPOCH_COL) > upto).select(*columns)
-    except AnalysisException:
-        epochs = None
-    parts = [p for p in (base, epochs) if p is not None]
-    if not parts:
-        return None
-    return merge_counts(*parts, keys=keys)
+    later = [e for e in partition_values(spark, store_dir, EPOCH_COL, finished=True) if e > upto]
+    parts = [p for p in (base, _epochs(spark, store_dir, later, columns)) if p is not None]
+    return merge_counts(*parts, keys=keys) if parts else None
 
 
 def compact_counts(spark: SparkSession, store_dir: str, base_dir: str, keys: list[str]) -> int | None:
-    """Fold the finished epochs into a new snapshot ``base_dir/upto=<last epoch>``.
+    """Fold the finished epochs into a new snapshot in ``base_dir/upto=<last epoch>``.
 
     An epoch still being written ends the fold, so that no later read takes it
-    for covered. Rerunning for the same last epoch rewrites the same snapshot; epochs written
+    for covered. Every snapshot gets a folder of its own and counts only once its
+    write has finished, so a stop at any point changes no total. Epochs written
     meanwhile by the running stream are left for the next compaction. Returns
     the last epoch covered, or None when there is nothing to compact.
     """
@@ -90,11 +86,10 @@ def compact_counts(spark: SparkSession, store_dir: str, base_dir: str, keys: lis
         return None
     columns = [*keys, "n"]
     base, upto = _latest_base(spark, base_dir, columns)
-    epochs = spark.read.parquet(store_dir).filter(
-        (F.col(EPOCH_COL) > upto) & (F.col(EPOCH_COL) <= last)
-    ).select(*columns)
-    parts = [p for p in (base, epochs) if p is not None]
-    merge_counts(*parts, keys=keys).write.mode("overwrite").parquet(f"{base_dir.rstrip('/')}/{BASE_COL}={int(last)}")
+    if last > upto:
+        added = _epochs(spark, store_dir, [e for e in finished if upto < e <= last], columns)
+        parts = [p for p in (base, added) if p is not None]
+        merge_counts(*parts, keys=keys).write.parquet(new_folder(f"{base_dir.rstrip('/')}/{BASE_COL}={int(last)}"))
     return int(last)
 
 

@@ -128,5 +128,5 @@ def test_invalid_lines_fail_mode(spark):
     assert invalid_photo_lines(clean, on_malformed="fail").count() == 0
     dirty = lines_df(spark, [record(), "x\ty"])
     assert invalid_photo_lines(dirty).count() == 1
-    with pytest.raises(MalformedRecordError, match="f.tsv:1 has 2 fields"):
+    with pytest.raises(MalformedRecordError, match="f.tsv:1: expected 23, got 2"):
         invalid_photo_lines(dirty, on_malformed="fail")

@@ -64,6 +64,11 @@ SELECT country, tag, n, pos FROM (
   SELECT *, row_number() OVER (PARTITION BY country ORDER BY n DESC, tag) AS pos FROM ({INCREMENTAL_COUNT_MERGE_SQL}) m
 ) r WHERE pos <= {DEFAULT_K}
 """
+STORED_COUNTS_CHECK_SQL = f"""
+SELECT country, tag, coalesce(s.n, 0) AS stored_n, coalesce(f.n, 0) AS fresh_n
+FROM ({MERGE_PARTIAL_COUNTS_SQL}) s FULL JOIN ({TAG_COUNTS_PER_COUNTRY_SQL}) f USING (country, tag)
+WHERE coalesce(s.n, 0) <> coalesce(f.n, 0)
+"""
 SHARDED_SORTED_COUNTS_SQL = MERGE_PARTIAL_COUNTS_SQL
 TAG_COUNTS_STORE_RELOAD_SQL = MERGE_PARTIAL_COUNTS_SQL
 
@@ -176,8 +181,28 @@ def incremental_count_merge(
     return merge_counts(store_batches(spark, store_path, earlier=stored))
 
 
+def check_stored_counts(batches: DataFrame, lines: DataFrame, regions: DataFrame) -> DataFrame:
+    """``country, tag, stored_n, fresh_n`` wherever the stored counts differ from a new count of the photo lines.
+
+    Both sides are added up in one aggregation, each in its own column, so neither
+    needs to be complete before they meet. A pair missing on one side counts 0 there.
+    """
+    fresh = tag_counts_per_country(lines, regions)
+    none = F.lit(0).cast("bigint")
+    sides = batches.select("country", "tag", F.col("n").alias("stored_n"), none.alias("fresh_n")).unionByName(
+        fresh.select("country", "tag", none.alias("stored_n"), F.col("n").alias("fresh_n")))
+    totals = sides.groupBy("country", "tag").agg(F.sum("stored_n").alias("stored_n"), F.sum("fresh_n").alias("fresh_n"))
+    return totals.where("stored_n <> fresh_n")
+
+
 # Runs over a folder of tables, with default options.
 
+def stored_counts_check_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the stored counts and the photo lines disagree."""
+    return check_stored_counts(tag_count_batches(spark, tables_dir), photo_lines(spark, tables_dir),
+                               country_boxes(spark, tables_dir))
+
+
 def merge_partial_counts_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Totals per (country, tag) over all stored batches."""
     return merge_partial_counts(tag_count_batches(spark, tables_dir))

@@ -7,7 +7,7 @@ import urllib.parse
 
 import pytest
 
-from tagatlas.plans import geocode, photos, stored, tags, words
+from tagatlas.plans import associations, geocode, journeys, photos, stored, tags, words
 from tests.conftest import as_multiset, duck_for
 
 CHECKS = {
@@ -64,6 +64,14 @@ CHECKS = {
     "tag_counts_store_reload": (stored.tag_counts_store_reload_from_tables, stored.TAG_COUNTS_STORE_RELOAD_SQL),
     "sharded_sorted_counts": (stored.sharded_sorted_counts_from_tables, stored.SHARDED_SORTED_COUNTS_SQL),
     "incremental_count_merge": (stored.incremental_count_merge_from_tables, stored.INCREMENTAL_COUNT_MERGE_SQL),
+    "photo_catalog_merge_job": (journeys.photo_catalog_merge_from_tables, journeys.PHOTO_CATALOG_SQL),
+    "region_moves": (journeys.region_moves_from_tables, journeys.REGION_MOVES_SQL),
+    "photo_hotspots": (journeys.photo_hotspots_from_tables, journeys.PHOTO_HOTSPOTS_SQL),
+    "related_tags": (associations.related_tags_from_tables, associations.RELATED_TAGS_SQL),
+    "distinctive_tags": (associations.distinctive_tags_from_tables, associations.DISTINCTIVE_TAGS_SQL),
+    "tag_trends": (associations.tag_trends_from_tables, associations.TAG_TRENDS_SQL),
+    "region_guess": (associations.region_guess_from_tables, associations.REGION_GUESS_SQL),
+    "stored_counts_check": (stored.stored_counts_check_from_tables, stored.STORED_COUNTS_CHECK_SQL),
     "rerank_after_increment": (stored.rerank_after_increment_from_tables, stored.RERANK_AFTER_INCREMENT_SQL),
 }
 

@@ -18,6 +18,11 @@ winner is ``array_min`` over ``struct(dist, region_id, code)``, which also gives
 the id tie-break. Cell keys are clamped to the coordinate range, so the grid is
 bounded whatever the box extents, and a far-out point meets the edge cells and
 is still tested exactly.
+
+Many boxes in one place would make that cell's row long for every point in it.
+Where a cell is crowded, boxes are therefore spread over several grids by their
+size: each lies in the finest grid whose cells are at least as large as itself, and
+so in four cells at most. Points then look into every grid in use.
 """
 
 from __future__ import annotations
@@ -31,6 +36,8 @@ from pyspark.sql import functions as F
 from tagatlas.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, bounded_broadcast
 
 DEFAULT_CELL_DEG = 10.0
+# Boxes in one cell from which on finer grids are used, each with cells that much smaller than the last.
+DEFAULT_MAX_CELL_BOXES, GRID_STEP, FINER_GRIDS = 500, 8, 6
 _CANDS = "_tg_candidates"
 _CELL_LAT = "_tg_cell_lat"
 _CELL_LON = "_tg_cell_lon"
@@ -74,29 +81,54 @@ def region_grid(regions: DataFrame, cell_deg: float = DEFAULT_CELL_DEG) -> DataF
     return cell_boxes(regions, cell_deg).groupBy(_CELL_LAT, _CELL_LON).agg(F.collect_list("box").alias(_BOXES))
 
 
+@dataclass(frozen=True)
+class Grid:
+    """Boxes by cell, broadcast when small."""
+
+    cells: DataFrame
+    broadcast: bool
+    cell_deg: float
+
+
 @dataclass(frozen=True)
 class RegionIndex:
-    """Boxes prepared for lookups: the cell grid, already size-checked (and broadcast when small).
+    """Boxes prepared for lookups, already size-checked.
 
     Build it once with ``prepare_regions`` when the same boxes serve many
     lookups, such as every micro-batch of a stream.
     """
 
-    grid: DataFrame
-    broadcast: bool
-    cell_deg: float
+    grids: tuple[Grid, ...]
+
+    @property
+    def broadcast(self) -> bool:
+        return all(grid.broadcast for grid in self.grids)
 
 
 def prepare_regions(
     regions: DataFrame,
     cell_deg: float = DEFAULT_CELL_DEG,
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    max_cell_boxes: int = DEFAULT_MAX_CELL_BOXES,
 ) -> RegionIndex:
-    """Build the cell grid of ``regions`` and decide, by its measured size, whether to broadcast it."""
-    grid, broadcast = bounded_broadcast(
-        region_grid(regions, cell_deg), max_broadcast_rows, measured=cell_boxes(regions, cell_deg)
-    )
-    return RegionIndex(grid, broadcast, cell_deg)
+    """Spread ``regions`` over one grid, or over several if a cell holds more than ``max_cell_boxes``.
+
+    Grids are broadcast while they have at most ``max_broadcast_rows`` boxes.
+    """
+    per_cell = cell_boxes(regions, cell_deg).groupBy(_CELL_LAT, _CELL_LON).agg(F.count(F.lit(1)).alias("n"))
+    rows, most = per_cell.agg(F.sum("n"), F.max("n")).first()
+    if (most or 0) <= max_cell_boxes:
+        cells, small = region_grid(regions, cell_deg), (rows or 0) <= max_broadcast_rows
+        return RegionIndex((Grid(F.broadcast(cells) if small else cells, small, cell_deg),))
+    extent = F.greatest(F.col("max_lat") - F.col("min_lat"), F.col("max_lon") - F.col("min_lon"))
+    sizes = [cell_deg / GRID_STEP**level for level in range(1, FINER_GRIDS + 1)]
+    level = sum((extent <= size).cast("int") for size in sizes)  # finer grids whose cells are large enough
+    grids = []
+    for found in sorted(r[0] for r in regions.select(F.coalesce(level, F.lit(0))).distinct().collect()):
+        boxes, size = regions.where(F.coalesce(level, F.lit(0)) == found), cell_deg / GRID_STEP**found
+        cells, small = bounded_broadcast(region_grid(boxes, size), max_broadcast_rows, measured=cell_boxes(boxes, size))
+        grids.append(Grid(cells, small, size))
+    return RegionIndex(tuple(grids))
 
 
 def with_candidates(
@@ -115,27 +147,7 @@ def with_candidates(
     prepared ``RegionIndex``.
     """
     index = regions if isinstance(regions, RegionIndex) else prepare_regions(regions, cell_deg, max_broadcast_rows)
-    grid, broadcast, cell_deg = index.grid, index.broadcast, index.cell_deg
     plat, plon = F.col(lat), F.col(lon)
-    ok = _finite(plat) & _finite(plon)
-    if broadcast:
-        no_cell_lat, no_cell_lon = F.lit(None).cast("bigint"), F.lit(None).cast("bigint")
-    else:
-        # Shuffle join: rows without a usable point would all share the null key
-        # and land in one task, so they are spread over cell keys outside the grid.
-        no_cell_lat = F.lit(_NO_CELL).cast("bigint")
-        no_cell_lon = F.lit(_NO_CELL) - F.pmod(F.xxhash64(*points.columns), F.lit(_NO_CELL_SPREAD))
-    keyed = points.withColumns(
-        {
-            _CELL_LAT: F.when(ok, _cell(plat, cell_deg, 90.0)).otherwise(no_cell_lat),
-            _CELL_LON: F.when(ok, _cell(plon, cell_deg, 180.0)).otherwise(no_cell_lon),
-        }
-    )
-    joined = keyed.join(grid, [_CELL_LAT, _CELL_LON], "left")
-    inside = F.filter(
-        F.col(_BOXES),
-        lambda b: (b["min_lat"] <= plat) & (plat <= b["max_lat"]) & (b["min_lon"] <= plon) & (plon <= b["max_lon"]),
-    )
 
     def scored(b: Column) -> Column:
         dlat = b["centre_lat"] - plat
@@ -146,7 +158,36 @@ def with_candidates(
             b["code"].alias("code"),
         )
 
-    return joined.select(*points.columns, F.transform(inside, scored).alias(_CANDS))
+    inside = F.filter(
+        F.col(_BOXES),
+        lambda b: (b["min_lat"] <= plat) & (plat <= b["max_lat"]) & (b["min_lon"] <= plon) & (plon <= b["max_lon"]),
+    )
+    found, names = points, [f"{_CANDS}_{i}" for i in range(len(index.grids))]
+    for i, grid in enumerate(index.grids):
+        found = _join_cells(found, grid, plat, plon, points.columns).select(
+            *points.columns, *names[:i], F.transform(inside, scored).alias(names[i]))
+    if len(names) == 1:
+        return found.withColumnRenamed(names[0], _CANDS)
+    return found.select(*points.columns, F.flatten(F.filter(F.array(*names), lambda c: c.isNotNull())).alias(_CANDS))
+
+
+def _join_cells(points: DataFrame, grid: Grid, plat: Column, plon: Column, row: list[str]) -> DataFrame:
+    """Every point with the boxes of its cell, or null."""
+    ok = _finite(plat) & _finite(plon)
+    if grid.broadcast:
+        no_cell_lat, no_cell_lon = F.lit(None).cast("bigint"), F.lit(None).cast("bigint")
+    else:
+        # Shuffle join: rows without a usable point would all share the null key
+        # and land in one task, so they are spread over cell keys outside the grid.
+        no_cell_lat = F.lit(_NO_CELL).cast("bigint")
+        no_cell_lon = F.lit(_NO_CELL) - F.pmod(F.xxhash64(*row), F.lit(_NO_CELL_SPREAD))
+    keyed = points.withColumns(
+        {
+            _CELL_LAT: F.when(ok, _cell(plat, grid.cell_deg, 90.0)).otherwise(no_cell_lat),
+            _CELL_LON: F.when(ok, _cell(plon, grid.cell_deg, 180.0)).otherwise(no_cell_lon),
+        }
+    )
+    return keyed.join(grid.cells, [_CELL_LAT, _CELL_LON], "left")
 
 
 def assign_region(

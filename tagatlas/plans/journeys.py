@@ -1,14 +1,14 @@
-"""Where photos gather and how their owners move: a catalogue of photos, hotspots, and moves between regions."""
+"""Where photos gather and how their owners move: a catalogue of photos, hotspots, moves, trips and visitors."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagatlas.operators.components import connected_components
-from tagatlas.operators.geo import locate
+from tagatlas.operators.geo import assign_region, locate
 from tagatlas.operators.joins import bounded_broadcast
-from tagatlas.operators.sequences import with_previous
+from tagatlas.operators.sequences import cut_sequences, previous_value, running_max, with_previous
 from tagatlas.plans.geocode import REVERSE_GEOCODE_SQL, country_boxes
 from tagatlas.plans.photos import VALID_PHOTO_LINES_SQL, photo_lines
 from tagatlas.schemas import PHOTO_COLUMNS
@@ -57,6 +57,35 @@ FROM area JOIN p USING (y, x) GROUP BY first_cell
 """
 
 
+_LOCATED_CATALOG_SQL = f"""
+SELECT p.*, g.country FROM ({PHOTO_CATALOG_SQL}) p
+JOIN ({REVERSE_GEOCODE_SQL}) g ON p.file_name = g.file_name AND p.line_offset = g.line_offset
+"""
+PHOTO_TRIPS_SQL = f"""
+WITH p AS (
+  SELECT user_id, photo_id, country, date_taken[1:19] AS taken,
+         try_strptime(date_taken[1:19], '%Y-%m-%d %H:%M:%S') AS t FROM ({_LOCATED_CATALOG_SQL}) c
+), s AS (
+  SELECT *, CASE WHEN t - lag(t) OVER w <= INTERVAL 24 HOUR THEN 0 ELSE 1 END AS starts
+  FROM p WHERE t IS NOT NULL WINDOW w AS (PARTITION BY user_id ORDER BY t, photo_id)
+), n AS (SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY t, photo_id) AS trip FROM s)
+SELECT user_id, min(taken) AS started, max(taken) AS ended, count(*) AS n_photos,
+       coalesce(string_agg(DISTINCT country, ',' ORDER BY country), '') AS countries
+FROM n GROUP BY user_id, trip
+"""
+REGION_VISITORS_SQL = f"""
+WITH d AS (
+  SELECT user_id, country, count(DISTINCT date_taken[1:10]) AS days, count(*) AS photos
+  FROM ({_LOCATED_CATALOG_SQL}) c WHERE country IS NOT NULL GROUP BY ALL
+), k AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY days DESC, country) = 1 AS local FROM d)
+SELECT country, count(*) FILTER (local) AS local_owners, count(*) FILTER (NOT local) AS visitor_owners,
+       CAST(coalesce(sum(photos) FILTER (local), 0) AS BIGINT) AS local_photos,
+       CAST(coalesce(sum(photos) FILTER (NOT local), 0) AS BIGINT) AS visitor_photos
+FROM k GROUP BY country
+"""
+WRITTEN_TIME = "^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+
+
 def photo_catalog_merge_job(spark: SparkSession, lines: DataFrame, catalog_dir: str) -> DataFrame:
     """Merge photo lines into the catalogue in ``catalog_dir`` and return it: one typed record per photo.
 
@@ -121,6 +150,52 @@ def photo_hotspots(lines: DataFrame, min_photos: int = 5, *, cells_per_degree: i
                     "n_cells", "n_photos", "n_owners"))
 
 
+def _written_seconds(text: Column) -> Column:
+    """Seconds since 1970 of a time as written, free of time zones; null unless it is a real date and time."""
+    day = F.unix_date(F.substring(text, 1, 10).try_cast("date")).cast("bigint")
+    hours, minutes, seconds = (F.substring(text, at, 2).try_cast("bigint") for at in (12, 15, 18))
+    return F.when(text.rlike(WRITTEN_TIME), day * 86400 + hours * 3600 + minutes * 60 + seconds)
+
+
+def photo_trips(photos: DataFrame, regions: DataFrame, pause_hours: float = 24) -> DataFrame:
+    """``user_id, started, ended, n_photos, countries``: each owner's photos split wherever they paused for longer.
+
+    ``photos`` is a catalogue, one row per photo. Photos whose date_taken does not
+    begin with a real date and time are left out. A gap of exactly ``pause_hours``
+    does not split. ``countries`` lists the trip's regions in order, '' if none.
+    """
+    taken = F.substring("date_taken", 1, 19)
+    timed = photos.select("user_id", "photo_id", "lat", "lon", taken.alias("taken"), _written_seconds(taken).alias("at"))
+    placed = assign_region(timed.where("at IS NOT NULL"), regions).select("user_id", "photo_id", "taken", "at", "country")
+    order = ["at", "photo_id"]
+    cut = previous_value(cut_sequences(placed, "user_id", order), "user_id", order, "at", "before")
+    begins = F.col("before").isNull() | (F.col("at") - F.col("before") > pause_hours * 3600)
+    trips = running_max(cut.withColumn("begin", F.when(begins, F.col("at"))), "user_id", order, "begin", "trip")
+    return trips.groupBy("user_id", "trip").agg(
+        F.min("taken").alias("started"), F.max("taken").alias("ended"), F.count(F.lit(1)).alias("n_photos"),
+        F.array_join(F.array_sort(F.collect_set("country")), ",").alias("countries")).drop("trip")
+
+
+def region_visitors(photos: DataFrame, regions: DataFrame) -> DataFrame:
+    """``country, local_owners, visitor_owners, local_photos, visitor_photos`` over a catalogue of photos.
+
+    An owner is a local of the region where their photos cover the most days, the
+    lowest code if several do, and a visitor in all others. Unlocated photos play no part.
+    """
+    located = locate(photos.select("user_id", "lat", "lon", F.substring("date_taken", 1, 10).alias("day")), regions)
+    stays = located.groupBy("user_id", "country").agg(F.count_distinct("day").alias("days"), F.count(F.lit(1)).alias("photos"))
+    # One row per region that an owner has been to.
+    home = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("days"), F.asc("country"))) == 1
+    kinds = stays.withColumn("local", home)
+
+    def total(value: Column, local: bool) -> Column:
+        return F.sum(F.when(F.col("local") == local, value).otherwise(F.lit(0))).cast("bigint")
+
+    return kinds.groupBy("country").agg(*[
+        total(value, local).alias(f"{kind}_{what}") for what, value in (("owners", F.lit(1)), ("photos", F.col("photos")))
+        for kind, local in (("local", True), ("visitor", False))])
+
+
 # Runs over a folder of tables, with default options.
 
 def photo_catalog_merge_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,3 +211,13 @@ def region_moves_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 def photo_hotspots_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Areas of half-degree cells with at least 5 photos each."""
     return photo_hotspots(photo_lines(spark, tables_dir))
+
+
+def photo_trips_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips of every owner in the photo catalogue, split at pauses of over a day."""
+    return photo_trips(photo_catalog_merge_from_tables(spark, tables_dir), country_boxes(spark, tables_dir))
+
+
+def region_visitors_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Locals and visitors of each region in the photo catalogue."""
+    return region_visitors(photo_catalog_merge_from_tables(spark, tables_dir), country_boxes(spark, tables_dir))

@@ -6,11 +6,14 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
+
 from tagatlas.operators.geo import (
     ambiguous_points,
     assign_region,
     containing_regions,
     locate,
+    prepare_regions,
     with_region_id,
 )
 from tagatlas.schemas import REGION_SCHEMA
@@ -125,3 +128,30 @@ def test_only_located_filters_geocoded_rows(spark):
     pts = points_df(spark, [(p, lat, lon) for p, lon, lat, _, _ in PHOTOS])
     got = {r["pid"] for r in only_located(assign_region(pts, regions_df(spark))).collect()}
     assert got == {p for p, _, _, _, c in PHOTOS if c is not None}
+
+
+def test_a_hundred_thousand_boxes_in_one_place(spark):
+    """Small boxes side by side, one large box over all of them, and boxes of a single point."""
+    side = 316
+    step = 1.0 / side
+    n = F.col("id")
+    row, col = F.floor(n / side), n % side
+    small = spark.range(side * side).select(
+        n.cast("int").alias("region_id"), F.concat(F.lit("S"), n).alias("code"),
+        (col * step).alias("min_lon"), (row * step).alias("min_lat"),
+        ((col + 1) * step).alias("max_lon"), ((row + 1) * step).alias("max_lat"),
+        ((col + 0.5) * step).alias("centre_lon"), ((row + 0.5) * step).alias("centre_lat"))
+    large = spark.createDataFrame([(900_000, "ALL", -20.0, -20.0, 20.0, 20.0, 15.0, 15.0),
+                                   (900_001, "DOT", 0.25, 0.25, 0.25, 0.25, 0.25, 0.25)], REGION_SCHEMA)
+    index = prepare_regions(small.unionByName(large))
+    assert len(index.grids) > 1
+    assert index.grids[-1].cells.agg(F.max(F.size("_tg_boxes"))).first()[0] < 500
+    spots = [(i, (7 * i % side + 0.5) * step, (3 * i % side + 0.5) * step) for i in range(1000)]
+    extra = [(5000, 10.0, 10.0), (5001, 0.25, 0.25), (5002, 50.0, 50.0), (5003, None, 1.0)]
+    points = spark.createDataFrame(spots + extra, "id int, lat double, lon double")
+    got = {r["id"]: r["country"] for r in assign_region(points, index).collect()}
+    assert len(got) == 1004
+    assert all(got[i] == f"S{(7 * i % side) * side + 3 * i % side}" for i in range(1000))
+    assert [got[i] for i in range(5000, 5004)] == ["ALL", "DOT", None, None]
+    within = containing_regions(points.where("id = 5001"), index).select("code").collect()
+    assert {"ALL", "DOT"} < {r["code"] for r in within}

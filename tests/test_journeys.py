@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tagatlas.operators.components import connected_components
 from tagatlas.operators.sequences import with_previous
-from tagatlas.plans.journeys import photo_hotspots, region_moves
+from tagatlas.plans.journeys import photo_hotspots, photo_trips, region_moves
 from tests.fixtures import record, regions_df
 
 LINES = "file_name string, line_offset bigint, line string"
@@ -92,3 +92,22 @@ def test_a_winding_area_of_hundreds_of_cells_is_one(spark):
     assert sorted(map(tuple, got)) == sorted([
         (*min(cells), len(cells), 2 * len(cells), 2), (100, 200, 2, 4, 2), (120, -300, 1, 2, 2)])
     assert photo_hotspots(spark.createDataFrame([], LINES)).collect() == []
+
+
+def test_trips_split_after_a_longer_pause_only(spark):
+    times = ["2020-02-28 12:00:00.0", "2020-02-29 12:00:00", "2020-03-01 12:00:01", "2020-03-01 12:00:01",
+             "2021-02-29 10:00:00", "2020-03-01 24:00:00", "", "2020-03-01", "2020-03-02 x2:00:00"]
+    photos = [(i, "u1", taken, lat, lon) for i, (taken, lat, lon) in enumerate(zip(
+        times, [5.0, 5.0, 50.0, 5.0, 5.0, 5.0, 5.0, 5.0, 5.0], [14.0, 2.0, 50.0, 14.0, 2.0, 2.0, 2.0, 2.0, 2.0]))]
+    photos += [(100 + i, "busy", f"2020-01-{1 + i % 28:02} 00:00:00", None, None) for i in range(500)]
+    photos += [(900, "busy", "2020-02-03 00:00:00", 5.0, 2.0)]
+    table = spark.createDataFrame(photos, "photo_id bigint, user_id string, date_taken string, lat double, lon double")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # the busy owner spans several tasks
+    try:
+        got = sorted(map(tuple, photo_trips(table, regions_df(spark)).collect()))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert got == [("busy", "2020-01-01 00:00:00", "2020-01-28 00:00:00", 500, ""),
+                   ("busy", "2020-02-03 00:00:00", "2020-02-03 00:00:00", 1, "WEST"),
+                   ("u1", "2020-02-28 12:00:00", "2020-02-29 12:00:00", 2, "EAST,WEST"),
+                   ("u1", "2020-03-01 12:00:01", "2020-03-01 12:00:01", 2, "EAST")]

@@ -7,7 +7,7 @@ import urllib.parse
 
 import pytest
 
-from tagatlas.plans import associations, geocode, journeys, photos, stored, tags, words
+from tagatlas.plans import associations, geocode, journeys, photos, search, stored, tags, words
 from tests.conftest import as_multiset, duck_for
 
 CHECKS = {
@@ -67,6 +67,9 @@ CHECKS = {
     "photo_catalog_merge_job": (journeys.photo_catalog_merge_from_tables, journeys.PHOTO_CATALOG_SQL),
     "region_moves": (journeys.region_moves_from_tables, journeys.REGION_MOVES_SQL),
     "photo_hotspots": (journeys.photo_hotspots_from_tables, journeys.PHOTO_HOTSPOTS_SQL),
+    "photo_trips": (journeys.photo_trips_from_tables, journeys.PHOTO_TRIPS_SQL),
+    "region_visitors": (journeys.region_visitors_from_tables, journeys.REGION_VISITORS_SQL),
+    "text_phrases": (search.text_phrases_from_tables, search.TEXT_PHRASES_SQL),
     "related_tags": (associations.related_tags_from_tables, associations.RELATED_TAGS_SQL),
     "distinctive_tags": (associations.distinctive_tags_from_tables, associations.DISTINCTIVE_TAGS_SQL),
     "tag_trends": (associations.tag_trends_from_tables, associations.TAG_TRENDS_SQL),

@@ -26,7 +26,8 @@ SAMPLE_ROWS = 20_000
 CALIBRATION_ROWS = 200
 BRANCHES, LEAF_ROWS = 8, 40  # children of a node, and sample rows that are not split further
 RECALL = 0.98
-BLOCK_ROWS = 4096  # vectors, and likewise queries, of one leaf that a task compares at once
+LIMBS = 32  # parts of the tree, of about as many leaves each, whose rows are compared together
+BLOCK_ROWS = 4096  # vectors, and likewise queries, of one limb that a task compares at once
 _TIE = 1e-9
 
 
@@ -97,13 +98,19 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return np.stack(column.to_numpy(zero_copy_only=False)) if len(column) else np.empty((0, 0))
 
 
-def _best(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> pd.DataFrame:
-    """The k nearest rows of each query, its own row aside; equal scores go to the smaller id."""
+def _best(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int,
+          visited: np.ndarray | None = None, leaf: np.ndarray | None = None) -> pd.DataFrame:
+    """The k nearest rows of each query, its own row aside; equal scores go to the smaller id.
+
+    With ``visited`` (query by leaf) only rows whose ``leaf`` the query visited are compared.
+    """
     units, found = unit(vectors), []
     for at in range(0, len(queries), 256):
         q = unit(queries[at:at + 256])
         scores = q @ units.T
         scores[query_ids[at:at + 256, None] == ids] = -np.inf
+        if visited is not None:
+            scores[~visited[at:at + 256, leaf]] = -np.inf
         last = np.partition(scores, -min(k, len(ids)), axis=1)[:, -min(k, len(ids))]
         row, col = np.nonzero((scores >= last[:, None] - _TIE) & np.isfinite(scores))
         a, b = queries[at + row].astype(np.float64), vectors[col].astype(np.float64)
@@ -157,7 +164,10 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, recall: float = RE
     # Of equal vectors only the k + 1 smallest ids can be among anyone's k nearest.
     copies = Window.partitionBy("vector").orderBy("vec_id")
     different = usable.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1)
-    sample = different.where("copy = 1").orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).collect()
+    path = new_run_dir(spark, "vector-sample")  # stored first, or every task would send the driver that many rows
+    different.where("copy = 1").orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).write.parquet(path)
+    sample = sorted(spark.read.parquet(path).collect(), key=lambda r: r["vec_id"])
+    np.random.default_rng(5).shuffle(sample)
     ids, rows = np.array([r["vec_id"] for r in sample]), np.array([r["vector"] for r in sample])
     held_out = min(CALIBRATION_ROWS, len(rows) // 5)
     tree = KMeansTree(unit(rows[held_out:]))
@@ -182,39 +192,53 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, recall: float = RE
         sizes, visits = plan.value
         for b in batches:
             if b.num_rows:
-                row, leaf = [], []
+                row, branch, leaves = [], [], []
                 for i, q in enumerate(unit(_matrix(b.column(1)))):
-                    seen = 0
+                    seen, visited = 0, []
                     for n, at in enumerate(shared.value.visits(q)):
                         if n >= visits and seen > k:  # enough leaves, and enough rows besides the query's own
                             break
                         if sizes[at]:
-                            row.append(i), leaf.append(at)
+                            visited.append(at)
                             seen += sizes[at]
-                yield pa.RecordBatch.from_arrays([*b.take(pa.array(row, pa.int64())).columns, pa.array(leaf, pa.int32())],
-                                                 ["vec_id", "vector", "leaf"])
-
-    queries = usable.where(is_query).mapInArrow(walk, f"vec_id bigint, vector {kind}, leaf int")
+                    visited = np.sort(np.array(visited, np.int64))
+                    limbs, starts = np.unique(visited * LIMBS // len(sizes), return_index=True)
+                    row += [i] * len(limbs)
+                    branch += limbs.tolist()
+                    leaves += np.split(visited, starts[1:]) if len(limbs) else []
+                yield pa.RecordBatch.from_arrays(
+                    [*b.take(pa.array(row, pa.int64())).columns, pa.array(branch, pa.int64()),
+                     pa.array(leaves, pa.list_(pa.int64()))], ["vec_id", "vector", "limb", "leaves"])
+
+    # One row for each limb of the tree that a query enters, however many leaves it visits there.
+    queries = (usable.where(is_query).repartition(2 * spark.sparkContext.defaultParallelism)
+               .mapInArrow(walk, f"vec_id bigint, vector {kind}, limb bigint, leaves array<bigint>"))
     path = new_run_dir(spark, "query-visits")
     queries.write.parquet(path)
     queries = spark.read.parquet(path)
-    # Both sides of a leaf are dealt into blocks, and each task compares one block with one other.
-    blocks = (index.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("row_blocks"))
-              .join(queries.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("query_blocks")), "leaf"))
+    index = index.withColumn("limb", F.floor(F.col("leaf").cast("bigint") * LIMBS / tree.n_leaves)).withColumn(
+        "leaves", F.array(F.col("leaf").cast("bigint")))
+    # Both sides of a limb are dealt into blocks, and each task compares one block with one other.
+    blocks = (index.groupBy("limb").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("row_blocks"))
+              .join(queries.groupBy("limb").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("query_blocks")), "limb"))
 
     def dealt(side: DataFrame, own: str, other: str, own_count: str, other_count: str) -> DataFrame:
-        return (side.join(F.broadcast(blocks), "leaf").withColumn(own, F.pmod(F.xxhash64("vec_id"), F.col(own_count)))
+        return (side.join(F.broadcast(blocks), "limb").withColumn(own, F.pmod(F.xxhash64("vec_id"), F.col(own_count)))
                 .withColumn(other, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(other_count) - 1)))
-                .select("leaf", "i", "j", "vec_id", "vector"))
+                .select("limb", "i", "j", "vec_id", "vector", "leaves"))
 
     def compare(rows: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         if rows.empty or asked.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        leaf = np.concatenate(rows["leaves"].to_numpy())
+        visited = np.zeros((len(asked), int(leaf.max()) + 1), bool)
+        for seen, leaves in zip(visited, asked["leaves"]):
+            seen[leaves[leaves < len(seen)]] = True
         return _best(asked["vec_id"].to_numpy(), np.stack(asked["vector"]), rows["vec_id"].to_numpy(),
-                     np.stack(rows["vector"]), k)
+                     np.stack(rows["vector"]), k, visited, leaf)
 
-    found = (dealt(index, "i", "j", "row_blocks", "query_blocks").groupBy("leaf", "i", "j")
-             .cogroup(dealt(queries, "j", "i", "query_blocks", "row_blocks").groupBy("leaf", "i", "j"))
+    found = (dealt(index, "i", "j", "row_blocks", "query_blocks").groupBy("limb", "i", "j")
+             .cogroup(dealt(queries, "j", "i", "query_blocks", "row_blocks").groupBy("limb", "i", "j"))
              .applyInPandas(compare, "query_id bigint, vec_id bigint, score double"))
     return _ranked(found, k).select("query_id", "rank", "vec_id", "score")
 

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagatlas.functions.numbers import finite_or_null
-from tagatlas.functions.split import TAB
+from tagatlas.functions.split import COMMA, TAB, split_nonempty
 from tagatlas.operators.geo import ambiguous_points, assign_region, containing_regions, locate
 from tagatlas.plans.photos import VALID_PHOTO_LINES_SQL, photo_lines
 from tagatlas.session import read_table, table_path
-from tagatlas.sources.photos import select_photo_fields
+from tagatlas.sources.photos import select_photo_fields, type_all_lines
 
 KEY = ["file_name", "line_offset", "photo_id"]
 
@@ -238,31 +238,18 @@ FROM lines LEFT JOIN valid ON lines.file_name = valid.file_name
 def ingest_quality_per_file(lines: DataFrame, regions: DataFrame) -> DataFrame:
     """Per source file: lines, valid records, located records and tag occurrences on located records.
 
-    One pass over the lines: validity is a column rather than a filter, only
-    valid lines are geocoded, and everything is summed per file with partial
-    aggregation, so a file holding most of the lines costs one partial row per
-    task.
+    One pass over the lines: malformed ones stay, without fields, and everything is
+    summed per file with partial aggregation, so a file holding most of the lines
+    costs one partial row per task.
     """
-    from tagatlas.functions.split import COMMA, has_width, split_nonempty
-    from tagatlas.schemas import PHOTO_FIELD_COUNT
-
-    marked = lines.select("file_name", "line_offset", "line",
-                          has_width(F.col("line"), PHOTO_FIELD_COUNT).alias("_valid"))
-    fields = select_photo_fields(marked.filter("_valid"), ["lat", "lon", "user_tags"], keep=("file_name",))
-    located = assign_region(fields, regions).select(
-        "file_name",
-        F.col("country").isNotNull().alias("_located"),
-        F.when(F.col("country").isNotNull(), F.size(split_nonempty("user_tags", COMMA))).otherwise(0).alias("_tags"),
-    )
-    valid = located.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("n_valid"),
-        F.count(F.when(F.col("_located"), 1)).alias("n_located"),
-        F.sum("_tags").cast("bigint").alias("n_tags"),
-    )
-    per_file = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_lines"))
-    return per_file.join(valid, "file_name", "left").select(
-        "file_name", "n_lines",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("n_valid", "n_located", "n_tags")],
+    typed = type_all_lines(lines).select("file_name", "user_id", "lat", "lon", "user_tags")
+    placed = assign_region(typed, regions)
+    tags = F.when(F.col("country").isNotNull(), F.size(split_nonempty("user_tags", COMMA))).otherwise(F.lit(0))
+    return placed.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count("user_id").alias("n_valid"),  # every valid line has this field, if only an empty one
+        F.count("country").alias("n_located"),
+        F.sum(tags).cast("bigint").alias("n_tags"),
     )
 
 

@@ -1,6 +1,7 @@
 """Exact token counts of whole texts, huge ones in overlapping chunks.
 
-A huge document is encoded chunk by chunk. Neighbouring chunks overlap, and are
+Each different word is encoded once, and a text's count is the sum over its words.
+A huge document is taken chunk by chunk. Neighbouring chunks overlap, and are
 spliced at a word start that both encodings found and that white space precedes:
 the vocabulary drops white space and never joins words across it, so the tokens
 on either side of such a place do not depend on each other. Where an overlap

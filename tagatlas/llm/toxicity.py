@@ -3,7 +3,8 @@
 A word is the bag of its character n-grams, each with an embedding in a hashed
 table, so a misspelt or inflected insult shares most vectors with the forms seen
 in training. The words of a short block are averaged and a linear softmax over
-the two classes, trained together with the embeddings, scores the block. A
+the two classes scores the block. Embeddings start from how often each n-gram
+occurs in either class and are trained with the softmax, which hardly moves. A
 document scores as its most toxic block, so a single insult in a long text counts.
 """
 

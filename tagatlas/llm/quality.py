@@ -24,7 +24,7 @@ REACH = 48  # a repetition counts when it starts at most so many bytes earlier
 ROWS_PER_CLASS = 500
 MAX_TRAINING_CHARS = 20_000
 KEEP_FROM = 0.7
-_PART = 1 << 20
+_PART = 1 << 20  # bytes of a text handled at once; a multiple of STEP * STRIDE
 
 
 def symbols(data: bytes) -> np.ndarray:
@@ -55,23 +55,29 @@ class QualityNet:
             total += self.filters[j].take(sym[j:j + (n - 1) * STRIDE + 1:STRIDE], axis=0)
         return np.maximum(total, 0, out=total)
 
-    def pooled(self, data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    def step_sums(self, data: bytes, part: int = _PART) -> np.ndarray:
+        """Summed responses of every ``STEP`` filter positions, computed ``part`` bytes at a time.
+
+        Each part sees the bytes around it that its symbols depend on, so its size leaves no trace.
+        """
+        positions, sums = (len(data) - WIDTH) // STRIDE + 1, []
+        for first in range(0, positions, part // STRIDE):
+            n, start = min(part // STRIDE, positions - first), first * STRIDE
+            before, size = min(start, REACH), (n - 1) * STRIDE + WIDTH
+            sym = symbols(data[start - before:start + size + 3])[before:before + size]
+            sums.append(np.add.reduceat(self.responses(sym), np.arange(0, n, STEP), axis=0))
+        return np.concatenate(sums)
+
+    def pooled(self, data: bytes, part: int = _PART) -> tuple[np.ndarray, np.ndarray]:
         """The highest chunk mean of each filter over the whole text, and the chunk where it stands."""
-        best, where = np.full(FILTERS, -1, np.float32), np.zeros(FILTERS, np.int64)
-        span = CHUNK * STRIDE
-        for start in range(0, max(1, len(data)), _PART):  # long texts part by part, overlapping by a chunk
-            sym = symbols(data[start:start + _PART + span].ljust(WIDTH, b" "))
-            r = self.responses(sym)
-            sums = np.add.reduceat(r, np.arange(0, len(r), STEP), axis=0)
-            sizes = np.diff(np.append(np.arange(0, len(r), STEP), len(r)))[:, None]
-            if len(sums) > 1:
-                sums, sizes = sums[:-1] + sums[1:], sizes[:-1] + sizes[1:]
-            means = sums / sizes
-            top = means.argmax(0)
-            high = means[top, np.arange(FILTERS)]
-            better = high > best
-            best[better], where[better] = high[better], top[better] * STEP + start // STRIDE
-        return best, where
+        data = data.ljust(WIDTH, b" ")
+        sums, positions = self.step_sums(data, part), (len(data) - WIDTH) // STRIDE + 1
+        sizes = np.diff(np.append(np.arange(0, positions, STEP), positions))[:, None]
+        if len(sums) > 1:
+            sums, sizes = sums[:-1] + sums[1:], sizes[:-1] + sizes[1:]
+        means = sums / sizes
+        top = means.argmax(0)
+        return means[top, np.arange(FILTERS)].astype(np.float32), top * STEP
 
     def score(self, texts: list[str]) -> np.ndarray:
         """The probability of good quality of each text."""

@@ -109,8 +109,12 @@ class RecurrentModel:
             states[t] = h
         return states, h
 
-    def log_likelihood(self, states: np.ndarray, targets: np.ndarray, grads: dict | None = None) -> tuple:
-        """Natural log probability of each target after its state; with ``grads``, also the slope by state."""
+    def log_likelihood(self, states: np.ndarray, targets: np.ndarray, grads: dict | None = None,
+                       real: np.ndarray | None = None) -> tuple:
+        """Natural log probability of each target after its state; with ``grads``, also the slope by state.
+
+        Targets that are not ``real`` are padding and have no slope.
+        """
         p, group = self.p, np.minimum(targets // PER_CLASS, CLASSES)
         prob = _softmax(states @ p["wc"] + p["bc"])
         rows = np.arange(len(targets))
@@ -129,6 +133,8 @@ class RecurrentModel:
         if grads is not None:
             prob[rows, group] -= 1
             inner[own] -= 1
+            prob *= real[:, None]
+            inner *= real[order, None]
             grads["wc"], grads["bc"] = states.T @ prob, prob.sum(0)
             grads["ww"], grads["bw"] = np.zeros_like(p["ww"]), np.zeros_like(p["bw"])
             slope, back = prob @ p["wc"].T, np.empty_like(ordered)
@@ -139,17 +145,28 @@ class RecurrentModel:
         return out, slope
 
     def train(self, ids: np.ndarray, rate: float = 0.01) -> None:
-        """One pass of truncated backpropagation over a row of ids, cut into parallel streams."""
-        streams = min(STREAMS, len(ids) // (WINDOW + 1))
-        if not streams:
+        """One pass of truncated backpropagation over a row of ids, cut into parallel streams.
+
+        Every id is predicted once, from the one before it. Streams are filled up to whole windows.
+        """
+        if not len(ids):
             return
-        rows = ids[:len(ids) // streams * streams].reshape(streams, -1)
+        streams = max(1, min(STREAMS, len(ids) // WINDOW))
+        length = -(-len(ids) // streams)
+
+        def in_windows(row: np.ndarray) -> np.ndarray:
+            rows = np.pad(row, (0, streams * length - len(row))).reshape(streams, length)
+            return np.pad(rows, ((0, 0), (0, -length % WINDOW)))
+
+        previous, targets = in_windows(np.append(0, ids[:-1])), in_windows(ids)
+        real = in_windows(np.ones(len(ids), np.float32))
         h, k = np.zeros((streams, HIDDEN), np.float32), HIDDEN
         moments = {n: [np.zeros_like(v), np.zeros_like(v)] for n, v in self.p.items()}
-        for step, at in enumerate(range(0, rows.shape[1] - WINDOW, WINDOW), 1):
-            x, y, kept, grads = rows[:, at:at + WINDOW], rows[:, at + 1:at + WINDOW + 1], [], {}
+        for step, at in enumerate(range(0, targets.shape[1], WINDOW), 1):
+            now, kept, grads = slice(at, at + WINDOW), [], {}
+            x, y = previous[:, now], targets[:, now]
             states, last = self.run(x, h, kept)
-            _, slope = self.log_likelihood(states.reshape(-1, k), y.T.ravel(), grads)
+            _, slope = self.log_likelihood(states.reshape(-1, k), y.T.ravel(), grads, real[:, now].T.ravel())
             slope = slope.reshape(WINDOW, streams, k)
             before, z, r, new, gn = map(np.stack, zip(*kept))
             to_z, to_new, to_r = (before - new) * z * (1 - z), (1 - z) * (1 - new * new), gn * r * (1 - r)
@@ -245,7 +262,10 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     count_words(learn).write.parquet(path)
     counts = spark.read.parquet(path)
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.col("key") != word_key(END), F.desc("n"), "key").limit(LISTED).collect()
+    # Stored first: a collected limit would send as many rows from every task to the driver.
+    top_path = new_run_dir(spark, "frequent-words")
+    counts.orderBy(F.col("key") != word_key(END), F.desc("n"), "key").limit(LISTED).write.parquet(top_path)
+    top = sorted(spark.read.parquet(top_path).collect(), key=lambda r: (r["key"] != word_key(END), -r["n"], r["key"]))
     keys, n = np.array([r["key"] for r in top], np.int64), np.array([r["n"] for r in top], np.int64)
     rest_tokens, rest_words = total - int(n[:REST].sum()), distinct - min(REST, len(n))
     shared = spark.sparkContext.broadcast((keys, n))

@@ -1,8 +1,8 @@
 """Exact token counts of whole texts, huge ones in overlapping chunks.
 
-Each different word is encoded once, and a text's count is the sum over its words.
-A huge document is taken chunk by chunk. Neighbouring chunks overlap, and are
-spliced at a word start that both encodings found and that white space precedes:
+In texts of ordinary size each different word is encoded once, and the count is the
+sum over the words. A huge text is encoded chunk by chunk. Neighbouring chunks overlap, and
+are spliced at a token start that both encodings found and that white space precedes:
 the vocabulary drops white space and never joins words across it, so the tokens
 on either side of such a place do not depend on each other. Where an overlap
 holds no such place it is widened until one is found or the document ends.
@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-import re
 from collections.abc import Callable
 
 import numpy as np
@@ -22,12 +21,10 @@ from tokenizers import Tokenizer
 from tagatlas.llm.encoding import once_per_worker
 from tagatlas.llm.rows import map_texts, read_texts, read_vocabulary
 
-CHUNK_BYTES = 1 << 18
-OVERLAP_BYTES = 1 << 10
+CHUNK, OVERLAP = 1 << 18, 1 << 10  # in characters
 TOKEN_LIMIT = 2048
 
-# Words as bytes.split() cuts them: at ASCII white space only, which is never inside a UTF-8 sequence.
-_WORD = re.compile(rb"[^ \t-\r]+")
+_SPACE = " \t\n\v\f\r"
 
 
 class WordCounter(dict):
@@ -46,35 +43,26 @@ class WordCounter(dict):
         return n
 
 
-def encode_chunk(data: bytes, start: int, end: int, count: WordCounter) -> tuple[np.ndarray, np.ndarray]:
-    """Word offsets and their token counts in data[start:end]; the words at its ends may be cut."""
-    found = [(m.start(), count[m[0]]) for m in _WORD.finditer(data, start, end)]
-    table = np.array(found, np.int64).reshape(-1, 2)
-    return table[:, 0], table[:, 1]
-
-
-def count_tokens(data: bytes, count: WordCounter, chunk: int = CHUNK_BYTES, overlap: int = OVERLAP_BYTES) -> int:
-    """Tokens of a whole text given as UTF-8."""
-    if len(data) <= chunk:
-        return sum(map(count.__getitem__, data.split()))
-    total, start, end = 0, 0, chunk
-    offsets, tokens = encode_chunk(data, start, end, count)
-    while end < len(data):
+def count_chunks(text: str, starts: Callable[[str], np.ndarray], chunk: int = CHUNK, overlap: int = OVERLAP) -> int:
+    """Tokens of a text encoded in overlapping chunks; ``starts`` gives where each token of a string starts."""
+    total, start, end = 0, 0, min(chunk, len(text))
+    tokens = starts(text[:end])
+    while end < len(text):
         width = overlap
         while True:
-            again, stop = max(start, end - width), min(len(data), end + max(chunk, width))
-            after, after_tokens = encode_chunk(data, again, stop, count)
-            # A word at the very start of a chunk may be the rest of a cut one, so it proves nothing.
-            common = np.intersect1d(offsets[offsets > start], after[after > again])
-            if len(common) or again == start:
+            again, stop = max(start, end - width), min(len(text), end + max(chunk, width))
+            after = again + starts(text[again:stop])
+            # Where a chunk begins, a word may be cut, so only later places prove anything.
+            common = np.intersect1d(tokens[tokens > start], after[after > again])
+            splice = next((p for p in common[::-1].tolist() if text[p - 1] in _SPACE), None)
+            if splice is not None or again == start:
                 break
             width *= 2
         # Without a common place one word fills the chunk, and the longer encoding from start replaces it.
-        splice = int(common[-1]) if len(common) else start
-        total += int(tokens[offsets < splice].sum())
-        rest = after >= splice
-        offsets, tokens, start, end = after[rest], after_tokens[rest], splice, stop
-    return total + int(tokens.sum())
+        splice = start if splice is None else splice
+        total += int((tokens < splice).sum())
+        tokens, start, end = after[after >= splice], splice, stop
+    return total + len(tokens)
 
 
 def count_texts(docs: DataFrame, vocabulary: bytes, limit: int = TOKEN_LIMIT) -> DataFrame:
@@ -87,18 +75,23 @@ def count_texts(docs: DataFrame, vocabulary: bytes, limit: int = TOKEN_LIMIT) ->
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     key = ("token counts", hashlib.sha256(vocabulary).hexdigest())
 
-    def build() -> WordCounter:
+    def build() -> tuple[WordCounter, Callable[[str], np.ndarray]]:
         tokenizer = Tokenizer.from_buffer(shared.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return WordCounter(lambda word: len(tokenizer.encode(word, add_special_tokens=False).ids))
+
+        def starts(part: str) -> np.ndarray:
+            return np.array([a for a, _ in tokenizer.encode(part, add_special_tokens=False).offsets], np.int64)
+
+        return WordCounter(lambda word: len(tokenizer.encode(word, add_special_tokens=False).ids)), starts
 
     def measure():
-        count = once_per_worker(key, build)
+        count, starts = once_per_worker(key, build)
 
         def find(texts: list[str]) -> dict:
             data = [t.encode() for t in texts]
-            n = np.array([count_tokens(d, count) for d in data], np.int64)
+            n = np.array([count_chunks(t, starts) if len(t) > CHUNK else sum(map(count.__getitem__, d.split()))
+                          for t, d in zip(texts, data)], np.int64)
             return {"n_bytes": np.array([len(d) for d in data], np.int64), "n_tokens": n, "over_limit": n > limit}
 
         return find

@@ -76,9 +76,41 @@ def test_token_counts_equal_the_library(docs):
 
 @pytest.mark.parametrize("chunk,overlap", [(7, 2), (40, 5), (300, 1)])
 def test_chunks_are_spliced_without_loss(chunk, overlap):
-    count = token_counts.WordCounter(len)  # one token per character shows any cut word
-    text = (prose(random.Random(2), 300) + " " + "y" * 500 + "  end").encode()
-    assert token_counts.count_tokens(text, count, chunk, overlap) == sum(map(len, text.split()))
+    own = Tokenizer.from_buffer(vocabulary("word_bpe_49k.json"))
+    # Whole, a word has other tokens than in two parts, so any cut word shows.
+    text = prose(random.Random(2), 300) + " " + "unbelievably" * 40 + "  Caf\u00e9s\U0001f600 end"
+
+    def starts(part):
+        return np.array([a for a, _ in own.encode(part, add_special_tokens=False).offsets], np.int64)
+
+    assert token_counts.count_chunks(text, starts, chunk, overlap) == len(own.encode(text, add_special_tokens=False).ids)
+
+
+def test_quality_of_a_long_text_does_not_depend_on_its_parts():
+    rng = np.random.default_rng(9)
+    net = quality.QualityNet(rng.standard_normal((quality.WIDTH, 512, quality.FILTERS)).astype(np.float32),
+                             np.zeros(quality.FILTERS, np.float32), np.ones(quality.FILTERS, np.float32), 0.0)
+    for size in (0, 3, 8, 1024, 1030, 4096 + 131, 9000):
+        data = prose(random.Random(size), 2000).encode()[:size]
+        whole, at = net.pooled(data)
+        for part in (128, 1024):
+            again, place = net.pooled(data, part)
+            assert np.allclose(whole, again, atol=1e-5) and (at == place).all()
+
+
+def test_every_training_token_is_predicted_once(monkeypatch):
+    seen = []
+    real = recurrent.RecurrentModel.log_likelihood
+
+    def watch(self, states, targets, grads=None, mask=None):
+        seen.extend(targets[mask > 0].tolist())
+        return real(self, states, targets, grads, mask)
+
+    monkeypatch.setattr(recurrent.RecurrentModel, "log_likelihood", watch)
+    for n in (0, 1, 17, 2100):
+        seen.clear()
+        recurrent.RecurrentModel.from_counts(np.ones(2000), 1).train(np.arange(n) % 2000)
+        assert sorted(seen) == sorted((np.arange(n) % 2000).tolist())
 
 
 def test_token_store_gives_back_all_ids(spark, docs, scratch):
@@ -171,6 +203,14 @@ def test_license_notices_across_line_breaks_and_punctuation(spark):
         0: ("bsd", 1.0), 1: ("gpl", 1.0), 2: ("bsd,gpl", 1.0), 3: ("bsd,gpl", 1.0), 4: ("bsd,gpl", 1.0), 5: ("", 0.0)}
 
 
+def test_words_of_a_notice_that_stand_apart_or_in_another_order_give_no_label(spark):
+    texts = ["The license office released a report. It was written under pressure at the MIT campus",
+             "All visitors have rights. The copyright office reserved a room", "the license released under mit",
+             "You may not use this file, except in strict compliance with the License."]
+    got = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    assert {r["doc_id"]: r["labels"] for r in got} == {0: "", 1: "", 2: "", 3: "apache"}
+
+
 def test_training_sample_is_full_when_most_labelled_texts_are_absent(spark):
     docs = spark.createDataFrame([(i, "long " * 9 if i < 20 else "short") for i in range(40)], "doc_id bigint, text string")
     labels = spark.createDataFrame([(i, i % 2) for i in range(5000)], "doc_id bigint, quality int")

@@ -7,7 +7,7 @@ import urllib.parse
 
 import pytest
 
-from tagatlas.plans import associations, geocode, journeys, photos, search, stored, tags, words
+from tagatlas.plans import associations, geocode, journeys, photos, places, search, stored, tags, words
 from tests.conftest import as_multiset, duck_for
 
 CHECKS = {
@@ -69,6 +69,7 @@ CHECKS = {
     "photo_hotspots": (journeys.photo_hotspots_from_tables, journeys.PHOTO_HOTSPOTS_SQL),
     "photo_trips": (journeys.photo_trips_from_tables, journeys.PHOTO_TRIPS_SQL),
     "region_visitors": (journeys.region_visitors_from_tables, journeys.REGION_VISITORS_SQL),
+    "nearest_place": (places.nearest_place_from_tables, places.NEAREST_PLACE_SQL),
     "text_phrases": (search.text_phrases_from_tables, search.TEXT_PHRASES_SQL),
     "related_tags": (associations.related_tags_from_tables, associations.RELATED_TAGS_SQL),
     "distinctive_tags": (associations.distinctive_tags_from_tables, associations.DISTINCTIVE_TAGS_SQL),

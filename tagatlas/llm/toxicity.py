@@ -3,9 +3,10 @@
 A word is the bag of its character n-grams, each with an embedding in a hashed
 table, so a misspelt or inflected insult shares most vectors with the forms seen
 in training. The words of a short block are averaged and a linear softmax over
-the two classes scores the block. Embeddings start from how often each n-gram
-occurs in either class and are trained with the softmax, which hardly moves. A
-document scores as its most toxic block, so a single insult in a long text counts.
+the two classes scores the block. Embeddings and softmax are trained together from
+random values, to which each embedding adds how much more often toxic texts hold its
+n-gram: with few labelled texts that start is worth much. A document scores as its
+most toxic block, so a single insult in a long text counts.
 """
 
 from __future__ import annotations
@@ -23,8 +24,8 @@ BUCKETS = 1 << 17
 DIMENSIONS = 8
 SHORTEST, LONGEST = 4, 5  # n-gram lengths in characters, word borders included
 BLOCK = 2  # words averaged together
-RARE_TEXTS = 5
-START_SCALE = 20.0
+RARE_TEXTS = 5  # n-grams of about as many texts or fewer start low and learn slowly
+START_SCALE = 10.0  # how strongly class frequencies count at the start
 PRIOR = 3.0  # log-odds by which a block of unknown words counts as clean
 ROWS_PER_CLASS = 1000
 MAX_TRAINING_CHARS = 20_000
@@ -85,15 +86,16 @@ class ToxicityModel:
         return score
 
 
-def train(texts: list[str], toxic: np.ndarray, steps: int = 20, rate: float = 5e-4, seed: int = 5) -> ToxicityModel:
+def train(texts: list[str], toxic: np.ndarray, steps: int = 60, rate: float = 1.0, softmax_rate: float = 0.05,
+          seed: int = 5) -> ToxicityModel:
     """Fit embeddings and softmax together; without both classes every text scores as their common label.
 
     The blocks of a document share its error: evenly at first, then more and
     more by their own score, until the most toxic block carries it.
     """
     rng = np.random.default_rng(seed)
-    table = (rng.standard_normal((BUCKETS, DIMENSIONS)) * 0.01).astype(np.float32)
-    softmax = np.stack([-np.ones(DIMENSIONS), np.ones(DIMENSIONS)], 1).astype(np.float32) * 0.5
+    table = (rng.standard_normal((BUCKETS, DIMENSIONS)) * 0.02).astype(np.float32)
+    softmax = rng.standard_normal((DIMENSIONS, 2)).astype(np.float32)
     if len(set(toxic.tolist())) < 2:
         always = len(toxic) and toxic[0]
         return ToxicityModel(table * 0, softmax, np.array([0, 4 if always else -4], np.float32))
@@ -121,13 +123,12 @@ def train(texts: list[str], toxic: np.ndarray, steps: int = 20, rate: float = 5e
     del parts, ids
     starts = np.concatenate(([0], np.cumsum(sizes.astype(int))[:-1]))
     weight = np.where(toxic == 1, 0.5 / toxic.mean(), 0.5 / (1 - toxic.mean())) / len(texts)
-    # Start each n-gram from how much more often toxic texts hold it, held back where few texts do.
-    with_clean, with_toxic = texts_with
-    lean = np.log((with_toxic + 1) / (toxic.sum() + 2)) - np.log((with_clean + 1) / ((1 - toxic).sum() + 2))
+    lean = np.log((texts_with[1] + 1) / (toxic.sum() + 2)) - np.log((texts_with[0] + 1) / ((1 - toxic).sum() + 2))
     lean *= texts_with.sum(0) / (texts_with.sum(0) + RARE_TEXTS)
-    table += (lean[:, None] * 0.5 / DIMENSIONS).astype(np.float32)
-    softmax *= 2 * START_SCALE
+    direction = softmax[:, 1] - softmax[:, 0]
+    table += (START_SCALE * lean[:, None] * direction / (direction @ direction)).astype(np.float32)
     seen = np.zeros((BUCKETS, 1), np.float32)
+    drift, spread = np.zeros(DIMENSIONS), np.zeros(DIMENSIONS)  # running mean and mean square of the softmax gradient
     floor = RARE_TEXTS / (len(texts) * BLOCK * sizes.mean())
     for step in range(steps):
         direction = softmax[:, 1] - softmax[:, 0]
@@ -143,8 +144,11 @@ def train(texts: list[str], toxic: np.ndarray, steps: int = 20, rate: float = 5e
         turn = (table * per_gram).sum(0)
         # Steps shrink as a bucket learns; n-grams of fewer than about RARE_TEXTS texts hardly move at all.
         seen += per_gram**2
-        table -= rate * (1 - step / steps) * direction * (per_gram / (np.sqrt(seen) + floor))
-        softmax += rate * np.clip(np.stack([turn, -turn], 1), -0.05, 0.05)
+        left = 1 - step / steps
+        table -= rate * left * direction / np.linalg.norm(direction) * (per_gram / (np.sqrt(seen) + floor))
+        drift, spread = 0.9 * drift + 0.1 * turn, 0.99 * spread + 0.01 * turn**2
+        move = softmax_rate * left * drift / (1 - 0.9**(step + 1)) / (np.sqrt(spread / (1 - 0.99**(step + 1))) + 1e-8)
+        softmax += np.stack([move, -move], 1).astype(np.float32)
     # Last the bias: midway between the highest clean and the lowest toxic texts, outliers aside.
     words = np.append(np.add.reduceat((table @ (softmax[:, 1] - softmax[:, 0]))[flat], starts) / sizes, 0)
     highest = np.maximum.reduceat(words[blocks].mean(1), first)

@@ -232,6 +232,18 @@ def test_classifiers_on_held_out_texts():
         assert ((0 <= model(["", "\n", "x"])) & (model(["", "\n", "x"]) <= 1)).all()
 
 
+def test_toxicity_trains_embeddings_and_softmax_together():
+    rng = random.Random(4)
+    texts = [prose(rng, 60) for _ in range(80)]
+    texts += [t.replace("quiet", "snorfwit", 1) + " snorfwit" for t in texts[:40]]  # a made-up insult
+    marks = np.array([0] * 80 + [1] * 40, np.float32)
+    start, end = (toxicity.train(texts, marks, steps=n) for n in (0, 60))
+    assert np.abs(end.softmax - start.softmax).min() > 0.05
+    assert np.abs(end.embeddings - start.embeddings).max(0).min() > 0.05  # in every dimension
+    used = end.embeddings[toxicity.grams("snorfwit")].mean(0)
+    assert len(np.unique(used.round(3))) == toxicity.DIMENSIONS
+
+
 def test_language_model_base_scores(docs):
     known = F.coalesce(F.col("doc_id") % 2 == 0, F.lit(False))
     got = recurrent.score_texts(docs, known).collect()

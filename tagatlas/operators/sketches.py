@@ -1,90 +1,42 @@
-"""Approximate frequent items with a guaranteed error bound.
-
-Each task summarizes its own rows with a Misra-Gries summary of ``m`` counters
-per group: it counts its items, and when a group has more than ``m`` distinct
-items it subtracts the (m+1)-th largest count from all of them and keeps the
-positive rest. Summaries are mergeable by adding them, which Spark does with an
-ordinary ``groupBy().sum()`` after a shuffle of at most ``m`` rows per group per
-task, instead of one row per distinct item.
-
-Guarantee: with ``m >= ceil(1/eps)`` every estimate ``est`` of an item with true
-count ``n`` in a group of ``N`` occurrences satisfies ``n - eps*N <= est <= n``,
-whatever the partitioning. Groups with at most ``m`` distinct items per task are
-counted exactly.
+"""Approximate frequent items with a guaranteed error bound, for inputs with too many distinct items to count all.
+
+Counting is left to Spark's ``approx_top_k`` aggregate: each task keeps a bounded
+sketch per group, and only sketches are shuffled and merged, instead of one row
+per distinct item.
+
+Guarantee: with ``N`` occurrences in a group, the estimate ``est`` of an item with
+true count ``n`` satisfies ``n <= est <= n + eps*N``, whatever the partitioning.
+Groups with at most ``1/eps`` distinct items are counted exactly.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagatlas.operators.ranking import check_k, top_k
 
-
-def counters_for(eps: float) -> int:
-    if not 0 < eps < 1:
-        raise ValueError(f"eps must lie in (0, 1), got {eps}")
-    return int(math.ceil(1.0 / eps))
+# A sketch of t tracked items is off by at most 2.625 / t of its rows. Twice as many are tracked, because it
+# withholds items whose count may lie within its error.
+_TRACKED_PER_EPS = 5.25
+_MOST_TRACKED = 1_000_000
 
 
-def _reduce_counts(counts: pd.DataFrame, item: str, m: int) -> pd.DataFrame:
-    """Misra-Gries reduction of one group's exact local counts to at most m counters."""
-    if len(counts) <= m:
-        return counts
-    ordered = counts.sort_values("est", ascending=False, kind="mergesort")
-    cut = int(ordered["est"].iloc[m])
-    kept = ordered.iloc[:m].copy()
-    kept["est"] = kept["est"] - cut
-    return kept[kept["est"] > 0]
+def _largest(item: str, eps: float, share: float) -> Column:
+    """An array of (item, count) structs holding every item above ``share`` of the group's rows, and maybe others."""
+    tracked = math.ceil(_TRACKED_PER_EPS / eps)
+    if not 0 < eps < 1 or tracked > _MOST_TRACKED:
+        raise ValueError(f"eps must lie in [{_TRACKED_PER_EPS / _MOST_TRACKED}, 1), got {eps}")
+    # Estimates are at most eps/2 too high, so no more items than this can come before one above the share.
+    most = min(tracked, math.ceil(1 / (share - eps / 2)))
+    return F.call_function("approx_top_k", F.col(item), F.lit(most), F.lit(tracked))
 
 
-def _summaries(group_cols: list[str], item: str, m: int, with_total: bool = False):
-    """Per-task function for ``mapInPandas``: the task's Misra-Gries summary per group.
-
-    With ``with_total`` one extra row (``_tg_total`` true, null item) carries the
-    task's row count, so the exact total comes out of the same pass.
-    """
-    keys = group_cols + [item]
-
-    def shrink(local: pd.DataFrame) -> pd.DataFrame:
-        if group_cols:
-            parts = [_reduce_counts(g, item, m) for _, g in local.groupby(group_cols, dropna=False, sort=False)]
-            return pd.concat(parts) if parts else local.iloc[0:0]
-        return _reduce_counts(local, item, m)
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        local = None
-        rows = 0
-        limit = 4 * m
-        for pdf in batches:
-            rows += len(pdf)
-            if pdf.empty:
-                continue
-            part = pdf.groupby(keys, dropna=False, sort=False).size().rename("est").reset_index()
-            local = part if local is None else (
-                pd.concat([local, part]).groupby(keys, dropna=False, sort=False)["est"].sum().reset_index()
-            )
-            # Reducing along the way keeps a task near m counters per group; the
-            # error bound holds however often the reduction runs.
-            if len(local) > limit:
-                local = shrink(local)
-                limit = max(4 * m, 2 * len(local))
-        if local is not None:
-            frame = shrink(local)[keys + ["est"]]
-        else:
-            frame = pd.DataFrame(columns=keys + ["est"])
-        if with_total:
-            frame = frame.assign(_tg_total=False)
-            total = pd.DataFrame({**{c: [None] for c in group_cols + [item]}, "est": [rows], "_tg_total": [True]})
-            frame = pd.concat([frame, total], ignore_index=True) if len(frame) else total
-        if len(frame):
-            yield frame
-
-    return summarize
+def _items(found: DataFrame, item: str, *keep: str) -> DataFrame:
+    return found.select(*keep, F.explode("__found").alias("__one")).select(
+        *keep, F.col("__one.item").alias(item), F.col("__one.count").alias("est"))
 
 
 def frequent_items(
@@ -94,34 +46,23 @@ def frequent_items(
     eps: float,
     by: list[str] | tuple[str, ...] = (),
 ) -> DataFrame:
-    """``by..., item, est`` with ``n - eps*N_group <= est <= n`` for every item kept.
+    """``by..., item, est`` with ``n <= est <= n + eps*N_group``, at most ``2/eps`` items per group.
 
     Items absent from the result have ``n <= eps*N_group``.
     """
-    m = counters_for(eps)
-    by = list(by)
-    fields = [df.schema[c] for c in by + [item]]
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields) + ", est bigint"
-    sketches = df.select(*by, item).mapInPandas(_summaries(by, item, m), schema)
-    return sketches.groupBy(*by, item).agg(F.sum("est").cast("bigint").alias("est"))
+    return _items(df.groupBy(*by).agg(_largest(item, eps, eps).alias("__found")), item, *by)
 
 
 def heavy_hitters(df: DataFrame, item: str, *, phi: float, eps: float) -> DataFrame:
     """Items making up at least a share ``phi`` of all rows, with estimates ``est``.
 
     Every item with ``n >= phi*N`` is reported and none with ``n < (phi-eps)*N``;
-    ``n - eps*N <= est <= n``. The exact total ``N`` travels with the summaries
-    (one row per task) and is read back as a scalar subquery of the merged table.
+    ``n <= est <= n + eps*N``. ``N`` is counted in the same pass.
     """
     if not 0 < eps < phi <= 1:
         raise ValueError(f"need 0 < eps < phi <= 1, got phi={phi}, eps={eps}")
-    m = counters_for(eps)
-    field = df.schema[item]
-    schema = f"`{field.name}` {field.dataType.simpleString()}, est bigint, _tg_total boolean"
-    sketches = df.select(item).mapInPandas(_summaries([], item, m, with_total=True), schema)
-    merged = sketches.groupBy("_tg_total", item).agg(F.sum("est").cast("bigint").alias("est"))
-    total = merged.filter(F.col("_tg_total")).agg(F.sum("est")).scalar()
-    return merged.filter(~F.col("_tg_total") & (F.col("est") >= F.lit(phi - eps) * total)).select(item, "est")
+    found = df.agg(F.count(F.lit(1)).alias("__total"), _largest(item, eps, phi).alias("__found"))
+    return _items(found, item, "__total").where(F.col("est") >= phi * F.col("__total")).select(item, "est")
 
 
 def approx_top_k(
@@ -139,7 +80,7 @@ def approx_top_k(
     ``n < m_k - 2*eps*N``, where ``m_k`` is the group's k-th largest true count.
     """
     check_k(k)
-    if counters_for(eps) < k:
-        raise ValueError("eps too large for k: need ceil(1/eps) >= k")
+    if k * eps > 1:
+        raise ValueError("eps too large for k: need 1/eps >= k")
     est = frequent_items(df, item, eps=eps, by=[by])
     return top_k(est, k, by=[by], key=item, value="est", pos_col=pos_col)

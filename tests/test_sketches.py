@@ -23,8 +23,7 @@ def test_frequent_item_bounds(spark):
     total = len(items)
     est = {r["w"]: r["est"] for r in frequent_items(df, "w", eps=eps).collect()}
     for w, n in exact.items():
-        e = est.get(w, 0)
-        assert n - eps * total <= e <= n
+        assert n <= est[w] <= n + eps * total if w in est else n <= eps * total
 
 
 def test_heavy_hitter_bounds(spark):
@@ -40,7 +39,7 @@ def test_heavy_hitter_bounds(spark):
         if n < (phi - eps) * total:
             assert w not in got
     for w, e in got.items():
-        assert exact[w] - eps * total <= e <= exact[w]
+        assert exact[w] <= e <= exact[w] + eps * total
 
 
 def test_approx_top_k_bounds_per_group(spark):
@@ -64,17 +63,18 @@ def test_approx_top_k_bounds_per_group(spark):
             assert abs(e - exact[item]) <= eps * total
 
 
-def test_bounds_hold_with_many_reductions_in_one_task(spark):
-    # One partition and many Arrow batches force repeated reductions within a task.
-    items = skewed_items(30000, seed=2)
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
-    try:
-        df = spark.createDataFrame([(w,) for w in items], "w string").coalesce(1)
-        eps = 0.005
-        est = {r["w"]: r["est"] for r in frequent_items(df, "w", eps=eps).collect()}
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
-    exact = Counter(items)
-    assert len(est) <= 200
-    for w, n in exact.items():
-        assert n - eps * len(items) <= est.get(w, 0) <= n
+def test_bounds_hold_when_one_task_sees_far_more_items_than_it_tracks(spark):
+    items = skewed_items(30000, seed=2) + [f"once{i}" for i in range(20000)]
+    eps = 0.005
+    df = spark.createDataFrame([(w,) for w in items], "w string").coalesce(1)
+    est = {r["w"]: r["est"] for r in frequent_items(df, "w", eps=eps).collect()}
+    assert len(est) <= 2 / eps
+    for w, n in Counter(items).items():
+        assert n <= est[w] <= n + eps * len(items) if w in est else n <= eps * len(items)
+
+
+def test_small_groups_are_counted_exactly_and_empty_input_has_no_items(spark):
+    df = spark.createDataFrame([("a", w) for w in "xxyzz"] + [("b", "x"), (None, "y")], "g string, w string")
+    got = {tuple(r) for r in frequent_items(df, "w", eps=0.1, by=["g"]).collect()}
+    assert got == {("a", "x", 2), ("a", "y", 1), ("a", "z", 2), ("b", "x", 1), (None, "y", 1)}
+    assert heavy_hitters(df.limit(0), "w", phi=0.1, eps=0.01).collect() == []

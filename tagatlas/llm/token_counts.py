@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 from tagatlas.llm.encoding import once_per_worker
 from tagatlas.llm.rows import map_texts, read_texts, read_vocabulary
 
-CHUNK, OVERLAP = 1 << 18, 1 << 10  # in characters
+CHUNK, OVERLAP = 1 << 16, 1 << 10  # in characters
 TOKEN_LIMIT = 2048
 
 _SPACE = " \t\n\v\f\r"

@@ -19,6 +19,8 @@ from tagatlas.sources.photos import select_photo_fields
 
 # Tags of one line that are paired within one row; longer lists are cut into blocks of this size.
 BLOCK_TAGS = 64
+# Tags whose gains in all regions are copied to every executor, and tags of unlocated photos that one task scores.
+MAX_BROADCAST_TAGS, TASK_TAGS = 20_000, 50_000
 UPLOAD_SECONDS = "^[0-9]{1,11}$"
 
 _TAGS = "list_filter(string_split(user_tags, ','), lambda x: x <> '')"
@@ -158,9 +160,8 @@ def region_guess(lines: DataFrame, regions: DataFrame) -> DataFrame:
     of the region's share of lines, plus for each known tag the log of its smoothed
     frequency there. Ties go to the lowest code. Lines without a known tag have no row.
 
-    A tag only joins the regions that use it. The others differ by their sizes alone,
-    so the best of them depends on nothing but the number of known tags, and is found
-    once for each such number. Equal tag fields are scored once.
+    Equal tag fields are scored once. Each tag carries its gains in all regions as one
+    array, so a field is a single row with one array per tag and never a row per region.
     """
     spark = lines.sparkSession
     fields = select_photo_fields(lines, ["photo_id", "lat", "lon", "user_tags"]).where("user_tags <> ''")
@@ -175,30 +176,32 @@ def region_guess(lines: DataFrame, regions: DataFrame) -> DataFrame:
     vocabulary, n_lines = known.select("tag").distinct().count(), F.sum("lines").over(Window.partitionBy())
     sizes = counts.groupBy("country").agg(F.sum(F.when(F.col("tag").isNull(), F.col("n"))).alias("lines"),
                                           F.sum(F.when(F.col("tag").isNotNull(), F.col("n"))).alias("tags"))
-    sizes, _ = bounded_broadcast(sizes.select("country", F.log(F.col("lines") / n_lines).alias("share"),
-                                              F.log(F.col("tags") + F.lit(vocabulary)).alias("size")))
+    sizes = sizes.select(F.struct(F.col("country").alias("code"), F.log(F.col("lines") / n_lines).alias("share"),
+                                  F.log(F.col("tags") + F.lit(vocabulary)).alias("size")).alias("region"))
+    every = F.broadcast(sizes.agg(F.array_sort(F.collect_list("region")).alias("regions")))  # one row
+
+    used = known.groupBy("tag").agg(F.map_from_entries(F.collect_list(F.struct("country", "n"))).alias("n"))
+    gains = used.crossJoin(every).select("tag", F.transform(
+        "regions", lambda r: F.log(F.coalesce(F.col("n")[r["code"]], F.lit(0)) + F.lit(1))).alias("gains"))
+    gains, _ = bounded_broadcast(gains, MAX_BROADCAST_TAGS)
 
     unlocated = fields.where("lat IS NULL OR lon IS NULL").select("file_name", "line_offset", "photo_id", "user_tags")
-    asked = unlocated.select("user_tags").distinct()
-    words = asked.select("user_tags", F.explode(tags).alias("tag")).groupBy("user_tags", "tag").agg(F.count(F.lit(1)).alias("times"))
-    # Each tag has a row per region that uses it, and one without a region that counts known tags.
-    gains = known.select("tag", "country", F.log(F.col("n") + F.lit(1)).alias("gain")).unionByName(
-        known.select("tag", F.lit(None).cast("string").alias("country"), F.lit(1.0).alias("gain")).distinct())
-    sums = words.join(gains, "tag").groupBy("user_tags", "country").agg(F.sum(F.col("times") * F.col("gain")).alias("gain"))
-    own_tags = F.max(F.when(F.col("country").isNull(), F.col("gain"))).over(Window.partitionBy("user_tags"))
-    path = new_run_dir(spark, "tag-sums")
-    sums.withColumn("known", own_tags).write.parquet(path)
-    sums = spark.read.parquet(path)
-
-    def best(score: Column) -> Column:
-        return F.min(F.struct((-F.round(score, 6)).alias("cost"), F.col("country").alias("code"))).alias("best")
-
-    plain = F.col("share") - F.col("known") * F.col("size")
-    using = sums.join(sizes, "country").groupBy("user_tags").agg(best(plain + F.col("gain")))
-    # As many rows as lines differ in their number of known tags, times the regions.
-    lengths = sums.select("known").distinct().join(sizes).groupBy("known").agg(best(plain))
-    others = sums.where(F.col("country").isNull()).join(lengths, "known").select("user_tags", "best")
-    guesses = using.unionByName(others).groupBy("user_tags").agg(F.min("best").alias("best"))
+    path = new_run_dir(spark, "tag-fields")
+    unlocated.select("user_tags").distinct().select("user_tags", F.size(tags).alias("length")).write.parquet(path)
+    asked = spark.read.schema("user_tags string, length int").parquet(path)
+    # The fields are short but their arrays are not, so the tasks are measured by the number of arrays.
+    tasks = (asked.agg(F.sum("length")).first()[0] or 0) // TASK_TAGS + 1
+    words = asked.repartition(tasks, "user_tags").select("user_tags", F.explode(tags).alias("tag"))
+    times = words.groupBy("user_tags", "tag").agg(F.count(F.lit(1)).alias("times"))
+    found = times.join(gains, "tag").groupBy("user_tags").agg(
+        F.sum("times").alias("known"), F.collect_list(F.struct("times", "gains")).alias("found"))
+
+    total = F.aggregate("found", F.transform("regions", lambda r: F.lit(0.0)), lambda so_far, tag: F.zip_with(
+        so_far, tag["gains"], lambda a, gain: a + tag["times"] * gain))
+    costs = F.zip_with("regions", "total", lambda r, gain: F.struct(
+        (-F.round(r["share"] - F.col("known") * r["size"] + gain, 6)).alias("cost"), r["code"].alias("code")))
+    guesses = (found.crossJoin(every).select("user_tags", "known", "regions", total.alias("total"))
+               .select("user_tags", F.array_min(costs).alias("best")))
     return unlocated.join(guesses, "user_tags").select(
         "file_name", "line_offset", "photo_id", F.col("best.code").alias("guess"), (-F.col("best.cost")).alias("score"))
 

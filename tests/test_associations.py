@@ -7,9 +7,11 @@ import random
 from collections import Counter, defaultdict
 from itertools import permutations
 
+from tagatlas.plans import associations
 from tagatlas.plans.associations import distinctive_tags, region_guess, related_tags, tag_trends
 from tagatlas.plans.stored import check_stored_counts
 from tagatlas.plans.tags import tag_counts_per_country
+from tagatlas.session import new_run_dir
 from tests.fixtures import photo_lines_df, record, regions_df
 
 LINES = "file_name string, line_offset bigint, line string"
@@ -55,6 +57,25 @@ def test_trends_compare_with_the_calendar_year_before(spark):
     assert sorted(map(tuple, got)) == [("WEST", 2017, "sea", 1, 0, 1), ("WEST", 2018, "sea", 3, 1, 1), ("WEST", 2021, "sea", 1, 0, 1)]
 
 
+def test_guesses_store_no_row_per_region(spark, monkeypatch):
+    stored = {}
+
+    def remember(session, name):
+        return stored.setdefault(name, new_run_dir(session, name))
+
+    monkeypatch.setattr(associations, "new_run_dir", remember)
+    fields = [f"sea,zoo,t{i}" for i in range(50)]
+    records = [record(f8="sea,zoo", **place) for place in (WEST, EAST)] + [record(f8=f, f10="", f11="5") for f in fields]
+    results = []
+    for most in (20_000, 0):  # gains copied to all tasks, and joined by tag
+        stored.clear()
+        monkeypatch.setattr(associations, "MAX_BROADCAST_TAGS", most, raising=False)
+        results.append(sorted(map(tuple, region_guess(lines_of(spark, records), regions_df(spark)).collect())))
+        rows = sum(spark.read.parquet(path).count() for name, path in stored.items() if name != "tag-model")
+        assert rows <= len(fields)
+    assert len(results[0]) == len(fields) and results[0] == results[1]
+
+
 def test_guesses_equal_a_plain_model(spark):
     rng = random.Random(8)
     fields = lambda: ",".join(rng.choices(["sea", "zoo", "art", "snow", "x"], k=rng.randint(0, 5)))

@@ -11,6 +11,8 @@ from tagatlas.plans.journeys import photo_catalog_merge_from_tables
 from tagatlas.session import new_run_dir, read_table
 
 INDEX_COLUMNS = ["word", "photo_id", "n_title", "n_description", "n_tags"]
+# Photos whose words one task counts, and rows of the index that one task sorts and writes.
+TASK_PHOTOS, TASK_ROWS = 25_000, 500_000
 
 _WORDS = r"list_filter(regexp_split_to_array(value, '[ \t\n\x0B\f\r]+'), lambda x: x <> '')"
 TEXT_PHRASES_SQL = f"""
@@ -36,8 +38,10 @@ def photo_search_index_job(photos: DataFrame, index_dir: str) -> DataFrame:
     lower case; punctuation stays with its word. One row per word and photo says how
     often the word occurs in each kind of text. Files hold ranges of words in order,
     and a frequent word spreads over several, so that looking up one word reads few
-    of them and no task writes all of a common one.
+    of them and no task writes all of a common one. The number of tasks follows the
+    number of photos and of rows, so that each needs the same memory however many there are.
     """
+    spark = photos.sparkSession
     tags = F.transform(split_nonempty("user_tags", COMMA), url_decode_or_raw)
     texts = {"n_title": url_decode_or_raw("title"), "n_description": url_decode_or_raw("description"),
              "n_tags": F.array_join(tags, " ")}
@@ -46,11 +50,17 @@ def photo_search_index_job(photos: DataFrame, index_dir: str) -> DataFrame:
         return F.transform(_words(text), lambda w: F.struct(w.alias("word"), F.lit(kind).alias("kind")))
 
     found = F.concat(*[labelled(kind, text) for kind, text in texts.items()])
-    counts = photos.select("photo_id", F.explode(found).alias("found")).groupBy("found.word", "photo_id").agg(
+    # Dealt out by photo, all words of a photo are counted where its texts are.
+    dealt = photos.select("photo_id", "title", "description", "user_tags").repartition(
+        photos.count() // TASK_PHOTOS + 1, "photo_id")
+    counts = dealt.select("photo_id", F.explode(found).alias("found")).groupBy("found.word", "photo_id").agg(
         *[F.count(F.when(F.col("found.kind") == kind, 1)).alias(kind) for kind in texts])
-    (counts.select(*INDEX_COLUMNS).repartitionByRange("word", "photo_id").sortWithinPartitions("word", "photo_id")
+    path = new_run_dir(spark, "photo-words")
+    counts.select(*INDEX_COLUMNS).write.parquet(path)  # finding the ranges reads its input once more
+    rows = spark.read.schema(counts.select(*INDEX_COLUMNS).schema).parquet(path)
+    (rows.repartitionByRange(rows.count() // TASK_ROWS + 1, "word", "photo_id").sortWithinPartitions("word", "photo_id")
      .write.parquet(index_dir))
-    return photos.sparkSession.read.parquet(index_dir)
+    return spark.read.parquet(index_dir)
 
 
 def find_photos(spark: SparkSession, index_dir: str, word: str) -> DataFrame:

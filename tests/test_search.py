@@ -9,6 +9,7 @@ from collections import Counter
 
 import pytest
 
+from tagatlas.plans import search
 from tagatlas.plans.journeys import photo_catalog_merge_from_tables
 from tagatlas.plans.search import INDEX_COLUMNS, find_photos, photo_search_index_job, text_phrases
 
@@ -39,6 +40,16 @@ def test_index_equals_a_plain_model(spark, data_root, scratch, tables):
     assert {r["photo_id"] for r in found.collect()} == {photo for w, photo in want if w == word}
 
 
+def test_no_task_of_the_index_grows_with_the_photos(spark, scratch, monkeypatch):
+    monkeypatch.setattr(search, "TASK_PHOTOS", 100, raising=False)
+    monkeypatch.setattr(search, "TASK_ROWS", 200, raising=False)
+    photos = spark.range(2000).selectExpr("id AS photo_id", "'Red+house' AS title", "'' AS description", "'red' AS user_tags")
+    index = photo_search_index_job(photos, f"{scratch}/even-index")
+    files = [r["count"] for r in index.groupBy("_metadata.file_path").count().collect()]
+    assert sum(files) == 4000 and max(files) < 600
+    assert index.where("word = 'red' AND n_title = 1 AND n_description = 0 AND n_tags = 1").count() == 2000
+
+
 def test_phrases_of_empty_and_one_word_lines(spark):
     assert text_phrases(spark.createDataFrame([], "value string")).collect() == []
     lines = spark.createDataFrame([("a",), ("",), (None,), ("a a a",)] + [("new  york",)] * 6, "value string")

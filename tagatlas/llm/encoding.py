@@ -59,15 +59,15 @@ class PieceEncoder(dict):
 
     def ids(self, text: str) -> bytes:
         try:
-            return b"".join(b"".join(map(self.__getitem__, _PIECE.findall(part))) for part in _parts(text))
+            return b"".join(b"".join(map(self.__getitem__, _PIECE.findall(part))) for part in text_parts(text))
         except _WholeTextNeeded:
             return self.encode(text)
 
 
-def _parts(text: str) -> Iterator[str]:
-    """The text in parts of about a million characters, cut only where pieces meet."""
+def text_parts(text: str, border: re.Pattern = _BORDER) -> Iterator[str]:
+    """The text in parts of about a million characters, cut only behind a match of ``border``."""
     start = 0
-    while len(text) - start > _LONG_TEXT and (cut := _BORDER.search(text, start + _LONG_TEXT)):
+    while len(text) - start > _LONG_TEXT and (cut := border.search(text, start + _LONG_TEXT)):
         yield text[start:cut.end()]
         start = cut.end()
     yield text[start:] if start else text

@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import struct
 import zlib
 from collections.abc import Iterator
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tagatlas.llm.encoding import SPLIT_PATTERN, PieceEncoder, as_bytes, byte_names, once_per_worker
+from tagatlas.llm.encoding import SPLIT_PATTERN, as_bytes, byte_names, once_per_worker, text_parts
 from tagatlas.llm.rows import read_texts, read_vocabulary, sliced
 from tagatlas.session import new_run_dir
 
@@ -32,6 +34,8 @@ SHARD_TOKENS = 1 << 20
 ROUNDS = 5
 MIN_COUNT = 8  # a rule costs two symbols and a length, so rarer pairs do not pay
 _SLOTS = 18  # bits of the table that finds the rule of a pair
+# A single space before a word always belongs to the word, whatever stands before it.
+_BEFORE_WORD = re.compile(r".(?= \S)", re.DOTALL)
 
 
 def _frequent_pairs(codes: np.ndarray, room: int) -> np.ndarray:
@@ -113,39 +117,121 @@ class Grammar:
             parts.append(np.frombuffer(data, kind, n, at))
             at += parts[-1].nbytes
         self.alphabet, spans, self.first, self.second, self.seq = parts
-        self.ends = np.cumsum(np.concatenate((np.ones(n_ids, np.int64), spans))[self.seq])
+        self.spans = np.concatenate((np.ones(n_ids, np.int64), spans))
+        self.ends = np.cumsum(self.spans[self.seq])
 
-    def ids(self, start: int, stop: int) -> np.ndarray:
-        """The ids from offset ``start`` to before ``stop``."""
-        if stop <= start:
-            return np.empty(0, "<u4")
-        a, b = np.searchsorted(self.ends, [start, stop - 1], side="right")
-        skipped = int(self.ends[a - 1]) if a else 0
-        seq, n = self.seq[a:b + 1], len(self.alphabet)
+    def _expand(self, seq: np.ndarray) -> np.ndarray:
+        """A sequence of symbols with all rules applied."""
+        n = len(self.alphabet)
         while (rule := seq >= n).any():
             size = 1 + rule
             at = np.cumsum(size)[rule] - 2
             used = seq[rule] - n
             seq = np.repeat(seq, size)
             seq[at], seq[at + 1] = self.first[used], self.second[used]
+        return seq
+
+    def ids(self, start: int, stop: int) -> np.ndarray:
+        """The ids from offset ``start`` to before ``stop``."""
+        if stop <= start:
+            return np.empty(0, "<u4")
+        a, b = np.searchsorted(self.ends, [start, stop - 1], side="right")
+        skipped = int(self.ends[a - 1]) if a else 0
+        seq = self.seq[a:b + 1]
+        if len(seq) > len(self.spans):  # each symbol is expanded once and then copied to its places
+            symbols = self._expand(np.arange(len(self.spans), dtype=seq.dtype))
+            sizes = self.spans[seq]
+            shifts = (np.cumsum(self.spans) - self.spans)[seq] - (np.cumsum(sizes) - sizes)
+            seq = symbols[np.repeat(shifts, sizes) + np.arange(int(sizes.sum()))]
+        else:
+            seq = self._expand(seq)
         return self.alphabet[seq[start - skipped:stop - skipped]]
 
 
-def _encoder(vocabulary: bytes) -> PieceEncoder:
-    """Ids of texts as the tokenizers library gives them, for a byte-level BPE vocabulary."""
-    tokenizer = Tokenizer.from_buffer(vocabulary)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    split, merge, names = regex.compile(SPLIT_PATTERN).findall, tokenizer.model.tokenize, byte_names()
-    special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+class _SpaceRun(Exception):
+    pass
+
 
-    def encode(text: str) -> bytes:
-        if any(s in text for s in special):
-            return as_bytes(tokenizer.encode(text, add_special_tokens=False).ids)
-        return as_bytes([t.id for piece in split(text)
-                         for t in merge(piece.encode().decode("latin-1").translate(names))])
+class WordEncoder(dict):
+    """Ids of texts as the tokenizers library gives them, for a byte-level BPE vocabulary.
+
+    Holds the ids of words that follow a space, at most ``max_words`` of them. Such a
+    vocabulary never merges letters with the marks after them, so a word is merged
+    once for all marks that follow it.
+    """
 
-    return PieceEncoder(encode)
+    def __init__(self, vocabulary: bytes, max_words: int = 800_000):
+        self.tokenizer = Tokenizer.from_buffer(vocabulary)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.split, self.merge = regex.compile(SPLIT_PATTERN).findall, self.tokenizer.model.tokenize
+        self.names = byte_names()
+        self.space = chr(self.names[0x20])
+        self.line_break = self._merged("\n")
+        self.marks: dict[str, bytes] = {}
+        self.max_words = max_words
+
+    def _merged(self, piece: str) -> bytes:
+        """Ids of one match of the split pattern."""
+        return as_bytes([t.id for t in self.merge(piece.encode().decode("latin-1").translate(self.names))])
+
+    def _marks(self, marks: str) -> bytes:
+        if len(marks) > 64:
+            return self._merged(marks)
+        if marks not in self.marks:
+            if len(self.marks) >= 10_000:
+                self.marks.clear()
+            self.marks[marks] = self._merged(marks)
+        return self.marks[marks]
+
+    def _alone(self, word: str) -> bytes:
+        """Ids of a word that no space precedes."""
+        stem = word.rstrip(punctuation)
+        if stem.isalpha():
+            return self._merged(stem) + (self._marks(word[len(stem):]) if len(stem) < len(word) else b"")
+        return b"".join(map(self._merged, self.split(word)))
+
+    def __missing__(self, word: str) -> bytes:
+        stem = word.rstrip(punctuation)
+        if stem.isalpha():
+            if len(stem) < len(word):
+                ids = self[stem] + self._marks(word[len(stem):])
+            elif word.isascii():
+                ids = as_bytes([t.id for t in self.merge(self.space + word)])
+            else:
+                ids = self._merged(" " + word)
+        elif not word or word[0].isspace():
+            raise _SpaceRun
+        elif len(lines := word.split()) > 1 or lines[0] != word:  # words around a line break seldom meet again
+            if lines == word.split("\n"):
+                return self[lines[0]] + b"".join([self.line_break + self._alone(w) for w in lines[1:]])
+            return b"".join(map(self._merged, self.split(" " + word)))
+        else:
+            ids = b"".join(map(self._merged, self.split(" " + word)))
+        if len(word) <= 64:
+            if len(self) >= self.max_words:
+                self.clear()
+            self[word] = ids
+        return ids
+
+    def _pieces(self, text: str) -> bytes:
+        """Ids of a text by the matches of the split pattern, whatever white space it holds."""
+        return b"".join([self[p[1:]] if p[0] == " " and not p[1:2].isspace() and len(p) > 1 else self._merged(p)
+                         for p in self.split(text)])
+
+    def ids(self, text: str) -> bytes:
+        """The ids of a text as little-endian 32-bit numbers."""
+        if any(s in text for s in self.special):
+            return as_bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        found = []
+        for part in text_parts(text, _BEFORE_WORD):
+            first, *words = part.split(" ")
+            try:
+                found.append(self._pieces(first) + b"".join(map(self.__getitem__, words)))
+            except _SpaceRun:
+                found.append(self._pieces(part))
+        return b"".join(found)
 
 
 def write_token_store(docs: DataFrame, vocabulary: bytes, path: str, end_id: int = 0,
@@ -162,7 +248,7 @@ def write_token_store(docs: DataFrame, vocabulary: bytes, path: str, end_id: int
     end = as_bytes([end_id])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = once_per_worker(key, lambda: _encoder(shared.value))
+        encoder = once_per_worker(key, lambda: WordEncoder(shared.value))
         part, offset, doc_ids, data = TaskContext.get().partitionId(), 0, [], []
 
         def shard() -> pa.RecordBatch:

@@ -126,6 +126,21 @@ def test_token_store_gives_back_all_ids(spark, docs, scratch):
         start += len(ids)
 
 
+def test_store_encoder_equals_the_library_and_merges_each_word_once():
+    data = vocabulary("byte_bpe_50k.json")
+    own, encoder = Tokenizer.from_buffer(data), grammar.WordEncoder(data)
+    rng, merged, real = random.Random(8), [], encoder.merge
+    encoder.merge = lambda piece: merged.append(piece) or real(piece)
+    encoder.ids("a" + "".join(f" riverboat{mark}" for mark in ("", ",", ".", "!?", ")", ",")))
+    assert sum("riverboat" in piece for piece in merged) == 1
+    # Made up for the test: parts that meet in every way, with white space of all kinds.
+    parts = ["a", "bc", " ab", "a,", "\u00e9", "\u00b2", "3", "'", "s", " ", " ", "\n", "\n", "!", "<|endoftext|>", "_", "\u3000",
+             "\x1c", "\u6f22", "\u0301", "\U0001f600", "\t", "don't"]
+    for _ in range(5000):
+        text = "".join(rng.choices(parts, k=rng.randint(0, 9)))
+        assert encoder.ids(text) == np.array(own.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), text
+
+
 def test_grammar_decodes_any_range():
     ids = np.array([random.Random(3).choice([5, 5, 5, 9, 70_000]) for _ in range(4000)], np.uint32)
     stored = grammar.Grammar(grammar.compress(ids, np.array([1, 1999, 2000])))

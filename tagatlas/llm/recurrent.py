@@ -204,7 +204,8 @@ class RecurrentModel:
         sizes = np.array([len(t) for t in texts], np.int64)
         order = np.argsort(-sizes, kind="stable")
         sizes = sizes[order]
-        flat = np.concatenate([np.append(0, texts[i]) for i in order]) if len(texts) else np.empty(0, np.int64)
+        first = np.zeros(1, np.int16)
+        flat = np.concatenate([first, *(x for i in order for x in (texts[i], first))])
         starts = np.concatenate(([0], np.cumsum(sizes + 1)[:-1]))
         total, h = np.zeros(len(texts)), np.zeros((len(texts), HIDDEN), np.float32)
         for at in range(0, int(sizes[0]) if len(texts) else 0, WINDOW):
@@ -235,6 +236,14 @@ class _Words(dict):
             self[word] = rank
         return rank
 
+    def of(self, words: list[bytes]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, words), np.int32, len(words))
+
+
+def _network_ids(ranks: np.ndarray) -> np.ndarray:
+    """Ranks as the network knows them; 16 bits each, because a task holds them for thousands of texts."""
+    return np.where((ranks < 0) | (ranks > REST), REST, ranks).astype(np.int16)
+
 
 def _average(copies: DataFrame) -> dict[str, np.ndarray] | None:
     """The element-wise mean of the tasks' networks, weighted by the tokens each has seen."""
@@ -249,6 +258,30 @@ def _average(copies: DataFrame) -> dict[str, np.ndarray] | None:
     return params
 
 
+def measure_texts(texts: list[str], words: _Words, logs: np.ndarray, model: RecurrentModel) -> dict:
+    """Columns of numbers about each text; ``logs`` holds log10(n + 1) of the listed words.
+
+    Only one text at a time is held as words, which take far more memory than their ranks.
+    """
+    ids, sums, others = [], [], []
+    for text in texts:
+        split = tokens(text)
+        r = words.of(split)
+        if not len(logs):
+            r[-1] = 0  # nothing was learned: the end is still the first word
+        listed = r[(r >= 0) & (r < len(logs))]
+        sums.append((len(r), len(listed), ((r < 0) | (r >= REST)).sum(), logs[listed].sum(),
+                     logs[listed[listed >= REST]].sum()))
+        others.append(np.array([word_key(split[i]) for i in np.flatnonzero(r < 0).tolist()], np.int64))
+        ids.append(_network_ids(r))
+    n_tokens, n_listed, outside, listed_log, outside_log = zip(*sums) if sums else [()] * 5
+    return {
+        "n_tokens": np.array(n_tokens, np.int64), "listed": np.array(n_listed, np.int64),
+        "listed_log": np.array(listed_log, np.float64), "outside_log": np.array(outside_log, np.float64),
+        "outside": np.array(outside, np.int64), "network": model.score(ids) / np.log(10),
+        "others": pa.array(others, pa.list_(pa.int64()))}
+
+
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     """Per document: n_tokens, n_known, train_tokens, base_score and score.
 
@@ -275,8 +308,8 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     def teach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, model, seen = _Words(shared.value[0]), RecurrentModel({k: v.copy() for k, v in first.value.items()}), 0
         for batch in batches:
-            ids = np.fromiter((words[w] for t in batch.column(0).to_pylist() for w in tokens(t or "")), np.int64)
-            ids[(ids < 0) | (ids > REST)] = REST
+            texts = (t or "" for part in sliced(batch) for t in part.column(0).to_pylist())
+            ids = np.concatenate([np.empty(0, np.int16), *(_network_ids(words.of(tokens(t))) for t in texts)])
             model.train(ids)
             seen += len(ids)
         if seen:
@@ -291,24 +324,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
         (keys, n), model = shared.value, RecurrentModel(params.value)
         words, logs = _Words(keys), np.log10(n + 1.0)
 
-        def find(texts: list[str]) -> dict:
-            split = [tokens(t) for t in texts]
-            ranks = [np.fromiter(map(words.__getitem__, s), np.int64, len(s)) for s in split]
-            for r in ranks:
-                if not len(keys):
-                    r[-1] = 0  # nothing was learned: the end is still the first word
-            listed = [r[(r >= 0) & (r < len(keys))] for r in ranks]
-            return {
-                "n_tokens": np.array([len(r) for r in ranks], np.int64),
-                "listed": np.array([len(r) for r in listed], np.int64),
-                "listed_log": np.array([logs[r].sum() for r in listed]),
-                "outside_log": np.array([logs[r[r >= REST]].sum() for r in listed]),
-                "outside": np.array([((r < 0) | (r >= REST)).sum() for r in ranks], np.int64),
-                "network": model.score([np.where((r < 0) | (r > REST), REST, r) for r in ranks]) / np.log(10),
-                "others": pa.array([[word_key(w) for w, k in zip(s, r.tolist()) if k < 0] for s, r in zip(split, ranks)],
-                                   pa.list_(pa.int64()))}
-
-        return find
+        return lambda texts: measure_texts(texts, words, logs, model)
 
     fields = ("n_tokens bigint, listed bigint, listed_log double, outside_log double, outside bigint, network double, "
               "others array<bigint>")

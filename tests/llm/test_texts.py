@@ -6,6 +6,7 @@ import base64
 import hashlib
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -280,6 +281,18 @@ def test_language_model_learns_from_every_training_text(spark):
     assert row["score"] > 0.8 * row["base_score"]  # the order of the words is learned, not only their counts
 
 
+def test_language_model_holds_few_bytes_per_word():
+    texts = [f"word{i} " * 5000 for i in range(100)]
+    words = recurrent._Words(np.array([recurrent.word_key(w) for w in (recurrent.END, b"word0")], np.int64))
+    model = recurrent.RecurrentModel.from_counts(np.array([9, 5]), 3)
+    tracemalloc.start()
+    found = recurrent.measure_texts(texts, words, np.log10([10.0, 6.0]), model)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found["n_tokens"].tolist() == [5001] * 100 and found["listed"].tolist() == [5001] + [1] * 99
+    assert peak < 20 * 100 * 5001  # a word as an object takes over 40
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(7)
     rows = [(i, v.tolist()) for i, v in enumerate(rng.standard_normal((400, 8)))]

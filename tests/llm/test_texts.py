@@ -275,6 +275,35 @@ def test_language_model_base_scores(docs):
     assert all(r["train_tokens"] == total and np.isfinite(r["score"]) and r["score"] < 0 for r in got)
 
 
+def test_language_model_looks_up_each_distinct_word_once():
+    texts = ["", " \n", "b  A b\tc\x0bd\x0ce\r\n", "\x1c x\x85y z \u00c9 q \x00", "b a", ""]
+    words, places = recurrent.distinct_tokens(texts)
+    assert len(set(words)) == len(words) and words[0] == recurrent.END
+    assert [[words[i] for i in p] for p in places] == [recurrent.tokens(t) for t in texts]
+
+
+def test_slopes_of_the_language_model():
+    rng = np.random.default_rng(5)
+    model = recurrent.RecurrentModel((rng.standard_normal(recurrent._SIZE) * 0.3).astype(np.float32))
+    states = recurrent.with_one(rng.uniform(-1, 1, (1, recurrent.HIDDEN, 200)).astype(np.float32))[0]
+    targets, real, grads = np.append(np.arange(100) % 60, rng.integers(0, 2001, 100)), np.ones(200, np.float32), {}
+    real[::7] = 0
+    _, slope = model.log_likelihood(states, targets, grads, real)
+
+    def loss():
+        return -(model.log_likelihood(states, targets)[0] * real).sum(dtype=np.float64)
+
+    for array, slopes in ((model.p["wc"], grads["wc"]), (model.p["ww"][0], grads["ww"][0]),
+                          (model.p["ww"][1], grads["ww"][1]), (states[:, :-1], slope)):
+        way, start = rng.standard_normal(array.shape).astype(np.float32) * 0.01, array.copy()
+        array[:] = start + way
+        rise = loss()
+        array[:] = start - way
+        rise -= loss()
+        array[:] = start
+        assert abs(rise / 2 - (slopes * way).sum()) < 0.01 * np.linalg.norm(slopes) * np.linalg.norm(way) + 1e-3
+
+
 def test_language_model_learns_from_every_training_text(spark):
     docs = spark.createDataFrame([(1, "tick tock " * 30_000)], "doc_id bigint, text string")
     row = recurrent.score_texts(docs, F.lit(True)).first()

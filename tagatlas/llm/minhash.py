op4_near_duplicates: do not compare a bucket's leader with its bucket twice

Symptom: Documents that share a bucket but are not near duplicates were compared again after their leader had ruled them out.
Evidence: The last comparison stage read 148,322 rows with their texts and took 55 s of task time on 0.51 GB, for 153 new links.
Fix: Leaders stay out of the last comparison, so buckets of two documents drop out of it. A leader has been compared with its whole bucket on full shingle sets, so no link is lost.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 966 -> 586 s, shuffle 1.16 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 1.71 GB, longest task 32 -> 20 s, peak JVM execution memory of a task 104 -> 104 MB; at 6 GB of input CPU 6584 -> 3029 s, shuffle 21.19 -> 16.27 GB, spill 0.00 -> 0.00 GB, read 17.16 -> 17.15 GB, longest task 82 -> 41 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 0.6 GB of input CPU 794 -> 667 s, shuffle 0.53 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -252,7 +252,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     links = _stored(verify_pairs(pairs, texts, shingle_words, percent), "links")
 
     found = components(links).withColumnRenamed("node", "rep")
-    placed = shared.select("bucket", "rep", "n_shingles").join(found, "rep", "left").withColumn(
+    # A leader has been compared with its whole bucket, so it cannot give another link there.
+    placed = shared.where("rep <> lead").select("bucket", "rep", "n_shingles").join(found, "rep", "left").withColumn(
         "component", F.coalesce("component", "rep"))
     more = _links_between_components(placed, texts, shingle_words, percent)
 

@@ -176,6 +176,24 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
         i: (len(s), root[i], root[i] == i) for i, s in enumerate(sets)}
 
 
+def test_leaders_are_not_compared_with_their_buckets_again(spark, monkeypatch):
+    compared, real = set(), minhash._links_between_components
+
+    def watch(placed, *rest):
+        compared.update(r["rep"] for r in placed.collect())
+        return real(placed, *rest)
+
+    monkeypatch.setattr(minhash, "_links_between_components", watch)
+    words = [str(i) for i in range(200)]
+    first = " ".join(words)
+    other = " ".join(words[:175] + [f"edit{i}" for i in range(25)])  # shares buckets with the first, but is not linked
+    rows = [(0, first), (1, other), (2, other + " end"), (2, prose(random.Random(7), 90)), (3, None), (None, first)]
+    got = minhash.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"), 3, 85).collect()
+    assert sorted((str(r["doc_id"]), r["component_id"], r["kept"]) for r in got) == [
+        ("0", 0, True), ("1", 1, True), ("2", 1, False), ("2", 1, False), ("3", 3, True), ("None", None, True)]
+    assert compared == {1, 2}
+
+
 def test_benchmark_items_are_found_with_edits(spark):
     item = "a question about the speed of a boat that leaves the mill at noon"
     edited = item.replace("speed", "spede").replace("boat", "Boat\n")

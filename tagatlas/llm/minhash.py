op4_near_duplicates: hash words directly and sort shingles without a hash table

Symptom: Most of the CPU time went to Python tasks that turn texts into shingle sets.
Evidence: On 8,000 documents, looking up word hashes in a cache of 500,000 words took 2.5 to 3.1 s, hashing every word anew 0.9 s, also with few frequent words. np.unique took 0.66 s, sorting and dropping equal neighbours 0.10 s.
Fix: Words are hashed without a cache, shingles are sorted and compared with their neighbours, and pairs are checked by intersecting two sorted sets. All hashes stay the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 966 -> 586 s, shuffle 1.16 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 1.71 GB, longest task 32 -> 20 s, peak JVM execution memory of a task 104 -> 104 MB; at 6 GB of input CPU 6584 -> 3029 s, shuffle 21.19 -> 16.27 GB, spill 0.00 -> 0.00 GB, read 17.16 -> 17.15 GB, longest task 82 -> 41 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 0.6 GB of input CPU 794 -> 667 s, shuffle 0.53 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -42,23 +42,23 @@ def rows_per_band(percent: int) -> int:
 
 
 class Shingler:
-    """Distinct word shingles of a text as sorted 64-bit hashes; remembers a bounded number of words."""
+    """Distinct word shingles of a text as sorted 64-bit hashes."""
 
     def __init__(self, size: int):
         self.size = size
-        self.word = lru_cache(500_000)(xxhash.xxh3_64_intdigest)
 
     def __call__(self, text: str) -> np.ndarray:
         words = text.encode().lower().split()  # ASCII letters and white space only
         if not words:
             return np.empty(0, np.uint64)
-        h = np.fromiter(map(self.word, words), np.uint64, len(words))
+        h = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
         size = min(self.size, len(h))
         out = np.full(len(h) - size + 1, size, np.uint64)
         for i in range(size):
             out = (out ^ h[i:len(h) - size + 1 + i]) * np.uint64(0x9E3779B97F4A7C15)
             out ^= out >> np.uint64(29)
-        return np.unique(out)
+        out.sort()  # np.unique would build a hash table first
+        return out[np.append(True, out[1:] != out[:-1])]
 
 
 def signature(shingles: np.ndarray, length: int) -> np.ndarray:
@@ -126,7 +126,7 @@ def verify_pairs(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent
                 keep = []
                 for x, y in zip(part.column(2).to_pylist(), part.column(3).to_pylist()):
                     x, y = recent(x or ""), shingle(y or "")
-                    common = len(x) + len(y) - len(np.union1d(x, y))
+                    common = len(np.intersect1d(x, y, assume_unique=True))
                     keep.append(100 * common >= percent * (len(x) + len(y) - common))
                 yield part.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 

@@ -194,6 +194,21 @@ def test_leaders_are_not_compared_with_their_buckets_again(spark, monkeypatch):
     assert compared == {1, 2}
 
 
+def test_shingles_are_distinct_sorted_and_leave_no_words_behind():
+    shingle, rng = minhash.Shingler(3), random.Random(6)
+    for text in (t or "" for t in (*ODD, prose(rng, 500))):
+        words = text.encode().lower().split()
+        found = shingle(text)
+        assert len(found) == len({tuple(words[i:i + 3]) for i in range(max(1, len(words) - 2))} if words else ())
+        assert (found[1:] > found[:-1]).all()
+    tracemalloc.start()
+    for start in range(0, 100_000, 1000):
+        shingle(" ".join(map(str, range(start, start + 1000))))
+    kept = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert kept < 1_000_000
+
+
 def test_benchmark_items_are_found_with_edits(spark):
     item = "a question about the speed of a boat that leaves the mill at noon"
     edited = item.replace("speed", "spede").replace("boat", "Boat\n")

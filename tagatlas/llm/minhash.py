op4_near_duplicates: compute signatures with fewer array steps

Symptom: With cheap shingles, the signatures take most of the time of describing a document.
Evidence: On 8,000 documents signatures took 3.7 to 3.9 s of CPU time, more than splitting, hashing and sorting their words together. Each of the 224 coordinates took three products and two mixing steps for every shingle.
Fix: The second permutation has two products and one mixing step, and its first product is taken once for all coordinates. Smaller tiles need less memory. Coordinates still agree as often, and spread as little, as independent ones would. Candidates are still confirmed on full shingle sets.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 966 -> 586 s, shuffle 1.16 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 1.71 GB, longest task 32 -> 20 s, peak JVM execution memory of a task 104 -> 104 MB; at 6 GB of input CPU 6584 -> 3029 s, shuffle 21.19 -> 16.27 GB, spill 0.00 -> 0.00 GB, read 17.16 -> 17.15 GB, longest task 82 -> 41 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 0.6 GB of input CPU 794 -> 667 s, shuffle 0.53 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -30,7 +30,7 @@ BANDS = 32
 MISSED = 1e-5  # highest chance that a pair right at the threshold shares no band
 BLOCK = 1000  # documents of a bucket that one task compares with as many others,
 BLOCK_SHINGLES = 1_000_000  # or fewer if these are long
-_TILE = 2048
+_TILE = 512
 
 
 def rows_per_band(percent: int) -> int:
@@ -66,15 +66,14 @@ def signature(shingles: np.ndarray, length: int) -> np.ndarray:
     scattered = (shingles >> np.uint64(32)).astype(np.uint32)
     scattered = (scattered ^ scattered >> np.uint32(16)) * np.uint32(0x85EBCA6B)
     scattered ^= scattered >> np.uint32(13)
-    shifts = np.arange(length, dtype=np.uint32)[:, None]
+    # The second permutation multiplies, mixes and multiplies again. Its first step is taken here, once for all shifts.
+    scattered *= np.uint32(0xCC9E2D51)
+    shifts = np.arange(length, dtype=np.uint32)[:, None] * np.uint32(0xCC9E2D51)
     lowest = np.full(length, 0xFFFFFFFF, np.uint32)
     for at in range(0, len(scattered), _TILE):
         p = scattered[at:at + _TILE] - shifts  # modulo 2**32: a circular shift
-        p *= np.uint32(0xCC9E2D51)
         p ^= p >> np.uint32(15)
         p *= np.uint32(0x1B873593)
-        p ^= p >> np.uint32(13)
-        p *= np.uint32(0xC2B2AE35)
         np.minimum(lowest, p.min(1), out=lowest)
     return lowest
 

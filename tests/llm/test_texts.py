@@ -209,6 +209,18 @@ def test_shingles_are_distinct_sorted_and_leave_no_words_behind():
     assert kept < 1_000_000
 
 
+@pytest.mark.parametrize("size", [8, 60, 1000, 5000])
+def test_signatures_agree_as_often_as_sets_are_similar(size):
+    rng, length, similarity = np.random.default_rng(size), 224, 0.75
+    first, last, agreed = size * 7 // 8, size // 8, []  # two sets that share three quarters of their union
+    for _ in range(300):
+        union = rng.integers(0, 2**64, size, dtype=np.uint64)
+        agreed.append((minhash.signature(union[:first], length) == minhash.signature(union[last:], length)).mean())
+    # Coordinates that depended on each other would agree more or less often together, and spread wider.
+    assert abs(np.mean(agreed) - similarity) < 0.01
+    assert np.std(agreed) < 1.2 * (similarity * (1 - similarity) / length) ** 0.5
+
+
 def test_benchmark_items_are_found_with_edits(spark):
     item = "a question about the speed of a boat that leaves the mill at noon"
     edited = item.replace("speed", "spede").replace("boat", "Boat\n")
